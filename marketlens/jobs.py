@@ -8,7 +8,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.operators import customers, executive, filters, services, workforce
+from marketlens.operators import (
+    correlation,
+    customers,
+    executive,
+    filters,
+    forecast,
+    kpis,
+    market,
+    ranking,
+    services,
+    workforce,
+)
 from marketlens.sources.tables import load_marketplace
 
 
@@ -180,3 +191,59 @@ def acceptance_by_profession(spark: SparkSession, root: str) -> DataFrame:
 
 def experience_vs_rating(spark: SparkSession, root: str) -> DataFrame:
     return workforce.experience_vs_rating(_ds(spark, root, "workers"))
+
+
+# KPIs ----------------------------------------------------------------------
+
+def exec_kpis(spark: SparkSession, root: str) -> DataFrame:
+    return kpis.exec_kpis(_ds(spark, root, "orders", "workers", "reviews", "members"))
+
+
+def workforce_kpis(spark: SparkSession, root: str) -> DataFrame:
+    return kpis.workforce_kpis(_ds(spark, root, "orders", "workers", "reviews"))
+
+
+def customer_kpis(spark: SparkSession, root: str) -> DataFrame:
+    return kpis.customer_kpis(_ds(spark, root, "orders", "members"))
+
+
+def approx_active_workers(spark: SparkSession, root: str) -> DataFrame:
+    return kpis.approx_active_workers(_ds(spark, root, "orders", "workers"))
+
+
+# Correlations, forecast, pricing, geography, ranking -----------------------
+
+def order_correlations(spark: SparkSession, root: str) -> DataFrame:
+    return correlation.order_correlations(_ds(spark, root, "orders"))
+
+
+def rating_correlations(spark: SparkSession, root: str) -> DataFrame:
+    return correlation.rating_correlations(_ds(spark, root, "orders", "reviews"))
+
+
+def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.demand_forecast(_ds(spark, root, "orders"))
+
+
+def demand_history(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.demand_history(_ds(spark, root, "orders"))
+
+
+def optimal_pricing_zones(spark: SparkSession, root: str) -> DataFrame:
+    return market.optimal_pricing_zones(_ds(spark, root, "workers"))
+
+
+def geographic_opportunity(spark: SparkSession, root: str) -> DataFrame:
+    return market.geographic_opportunity(_ds(spark, root, "orders", "members", "workers"))
+
+
+def approx_rate_quartiles(spark: SparkSession, root: str) -> DataFrame:
+    return market.approx_rate_quartiles(_ds(spark, root, "workers"))
+
+
+def worker_match_scores(spark: SparkSession, root: str) -> DataFrame:
+    return ranking.worker_match_scores(_ds(spark, root, "workers"))
+
+
+def worker_recommender(spark: SparkSession, root: str) -> DataFrame:
+    return ranking.worker_recommender(_ds(spark, root, "workers"), k=10)
