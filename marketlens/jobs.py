@@ -9,17 +9,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators import (
+    cleaning,
+    clustering,
     correlation,
     customers,
     executive,
+    features,
     filters,
     forecast,
     kpis,
     market,
+    models,
     ranking,
+    recommendations,
     services,
     workforce,
 )
+from marketlens.plans import training
+from marketlens.session import source_tag
 from marketlens.sources.tables import load_marketplace
 
 
@@ -247,3 +254,128 @@ def worker_match_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def worker_recommender(spark: SparkSession, root: str) -> DataFrame:
     return ranking.worker_recommender(_ds(spark, root, "workers"), k=10)
+
+
+# Cleaning and features -----------------------------------------------------
+
+def drop_empty_columns(spark: SparkSession, root: str) -> DataFrame:
+    return cleaning.drop_empty_columns(_ds(spark, root, "categories").categories)
+
+
+def drop_null_target(spark: SparkSession, root: str) -> DataFrame:
+    return cleaning.drop_null_target(_ds(spark, root, "workers").workers, "average_rating")
+
+
+def impute_medians(spark: SparkSession, root: str) -> DataFrame:
+    return cleaning.impute_medians(_ds(spark, root, "workers"))
+
+
+def impute_modes(spark: SparkSession, root: str) -> DataFrame:
+    return cleaning.impute_modes(_ds(spark, root, "workers"))
+
+
+def remove_outliers(spark: SparkSession, root: str) -> DataFrame:
+    return cleaning.remove_outliers(_ds(spark, root, "workers"))
+
+
+def winsorize_features(spark: SparkSession, root: str) -> DataFrame:
+    return cleaning.winsorize_features(_ds(spark, root, "workers"))
+
+
+def standardize_features(spark: SparkSession, root: str) -> DataFrame:
+    return cleaning.standardize_features(_ds(spark, root, "workers"))
+
+
+def clean_worker_features(spark: SparkSession, root: str) -> DataFrame:
+    _, audit, _ = cleaning.clean_worker_features(_ds(spark, root, "workers"))
+    return audit
+
+
+def category_codes(spark: SparkSession, root: str) -> DataFrame:
+    return features.category_codes(_ds(spark, root, "orders"))
+
+
+def order_features(spark: SparkSession, root: str) -> DataFrame:
+    return features.order_features(_ds(spark, root, "orders", "workers", "categories"))
+
+
+def rating_features(spark: SparkSession, root: str) -> DataFrame:
+    return features.rating_features(_ds(spark, root, "orders", "reviews", "workers"))
+
+
+def client_features(spark: SparkSession, root: str) -> DataFrame:
+    return features.client_features(_ds(spark, root, "orders", "members"))
+
+
+def holdout_split(spark: SparkSession, root: str) -> DataFrame:
+    return features.client_holdout(_ds(spark, root, "orders", "members"), seed=42, test_fraction=0.2)
+
+
+# Models --------------------------------------------------------------------
+
+def _tag(root: str) -> str:
+    return source_tag(root)
+
+
+def commission_predictor(spark: SparkSession, root: str) -> DataFrame:
+    return models.commission_predictor(_ds(spark, root, "orders", "workers", "categories"), tag=_tag(root)).items
+
+
+def completion_classifier(spark: SparkSession, root: str) -> DataFrame:
+    return models.completion_classifier(_ds(spark, root, "orders", "workers", "categories"), tag=_tag(root)).items
+
+
+def rating_predictor(spark: SparkSession, root: str) -> DataFrame:
+    return models.rating_predictor(_ds(spark, root, "orders", "workers", "reviews"), tag=_tag(root)).items
+
+
+def churn_predictor(spark: SparkSession, root: str) -> DataFrame:
+    return models.churn_predictor(_ds(spark, root, "orders", "members"), tag=_tag(root)).items
+
+
+def worker_clustering(spark: SparkSession, root: str) -> DataFrame:
+    return clustering.worker_clustering(_ds(spark, root, "workers"))
+
+
+def cluster_centroids(spark: SparkSession, root: str) -> DataFrame:
+    return clustering.cluster_centroids(_ds(spark, root, "workers"))
+
+
+# Recommendations -----------------------------------------------------------
+
+def rec_expansion(spark: SparkSession, root: str) -> DataFrame:
+    return recommendations.rec_expansion(_ds(spark, root, "orders", "members", "workers"))
+
+
+def rec_workforce(spark: SparkSession, root: str) -> DataFrame:
+    return recommendations.rec_workforce(_ds(spark, root, "orders", "workers"))
+
+
+def rec_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return recommendations.rec_revenue(_ds(spark, root, "orders"))
+
+
+def rec_cancellation_risk(spark: SparkSession, root: str) -> DataFrame:
+    return recommendations.rec_cancellation_risk(_ds(spark, root, "orders"))
+
+
+def rec_rating_risk(spark: SparkSession, root: str) -> DataFrame:
+    return recommendations.rec_rating_risk(_ds(spark, root, "reviews"))
+
+
+def rec_category_risk(spark: SparkSession, root: str) -> DataFrame:
+    return recommendations.rec_category_risk(_ds(spark, root, "orders"))
+
+
+def rec_future_demand(spark: SparkSession, root: str) -> DataFrame:
+    return recommendations.rec_future_demand(_ds(spark, root, "orders"))
+
+
+def rec_advisor(spark: SparkSession, root: str) -> DataFrame:
+    ds = _ds(spark, root)
+    return recommendations.rec_advisor(training.advisor_inputs(ds, tag=_tag(root)))
+
+
+def recommendations_report(spark: SparkSession, root: str) -> DataFrame:
+    ds = _ds(spark, root)
+    return recommendations.recommendations(ds, training.advisor_inputs(ds, tag=_tag(root)), cap=25)
