@@ -25,13 +25,15 @@ from marketlens.operators import (
     services,
     workforce,
 )
-from marketlens.plans import training
-from marketlens.session import source_tag
+from marketlens.plans import reports, training
+from marketlens.session import source_tag, work_dir
+from marketlens.sources import snapshot, uploads
+from marketlens.streaming import running
 from marketlens.sources.tables import load_marketplace
 
 
 def _ds(spark: SparkSession, root: str, *tables: str):
-    return load_marketplace(spark, root, tables)
+    return load_marketplace(spark, root, tables or None)
 
 
 # Filters -------------------------------------------------------------------
@@ -379,3 +381,79 @@ def rec_advisor(spark: SparkSession, root: str) -> DataFrame:
 def recommendations_report(spark: SparkSession, root: str) -> DataFrame:
     ds = _ds(spark, root)
     return recommendations.recommendations(ds, training.advisor_inputs(ds, tag=_tag(root)), cap=25)
+
+
+# Uploads, snapshots, streams and composite reports -------------------------
+
+def _state(spark: SparkSession, kind: str, root: str) -> str:
+    return f"{work_dir(spark)}/{kind}/{source_tag(root)}"
+
+
+def ingest_order_uploads(spark: SparkSession, root: str) -> DataFrame:
+    rows = uploads.ingest_order_uploads(_ds(spark, root, "uploads").uploads)
+    return uploads.write_table(rows, f"{_state(spark, 'ingested', root)}/orders")
+
+
+def ingest_member_uploads(spark: SparkSession, root: str) -> DataFrame:
+    rows = uploads.ingest_member_uploads(_ds(spark, root, "uploads").uploads)
+    return uploads.write_table(rows, f"{_state(spark, 'ingested', root)}/members")
+
+
+def snapshot_save_restore(spark: SparkSession, root: str) -> DataFrame:
+    ds = _ds(spark, root)
+    location = _state(spark, "snapshots", root)
+    tables = dict(ds.tables())
+    tables.update({"exec_kpis": kpis.exec_kpis(ds), "workforce_kpis": kpis.workforce_kpis(ds),
+                   "customer_kpis": kpis.customer_kpis(ds)})
+    clusters = clustering.fit_worker_clusters(ds)
+    models_ = {"worker_clustering": clusters.model} if clusters.ran else {}
+    snapshot.save_snapshot(spark, location, tables, models_)
+    return snapshot.snapshot_counts(snapshot.load_snapshot(spark, location))
+
+
+def batch_analysis(spark: SparkSession, root: str) -> DataFrame:
+    return reports.batch_analysis(_ds(spark, root), _state(spark, "batch", root), tag=_tag(root))
+
+
+def executive_report(spark: SparkSession, root: str) -> DataFrame:
+    ds = _ds(spark, root, "orders", "members", "workers", "reviews")
+    return reports.report_rows(reports.executive_page(ds, "2025-01-01", "2025-06-30"))
+
+
+def workforce_report(spark: SparkSession, root: str) -> DataFrame:
+    ds = _ds(spark, root, "orders", "workers", "reviews")
+    return reports.report_rows(reports.workforce_page(ds, "2025-01-01", "2025-06-30", "سباكة", 4))
+
+
+def customer_report(spark: SparkSession, root: str) -> DataFrame:
+    ds = _ds(spark, root, "orders", "members", "reviews")
+    return reports.report_rows(reports.customer_page(ds, "2025-01-01", "2025-06-30", "All", "nakhla"))
+
+
+def model_training_run(spark: SparkSession, root: str) -> DataFrame:
+    run = training.train_models(_ds(spark, root), tag=_tag(root))
+    return reports.report_rows(run.tables)
+
+
+def _stream_root(spark: SparkSession, name: str, root: str) -> running.StreamPaths:
+    return running.StreamPaths.under(_state(spark, f"streams/{name}", root))
+
+
+def stream_service_revenue(spark: SparkSession, root: str) -> DataFrame:
+    orders = running.table_stream(spark, root, "service_orders.parquet")
+    return running.stream_service_revenue(spark, orders, _stream_root(spark, "service_revenue", root))
+
+
+def stream_status_counts(spark: SparkSession, root: str) -> DataFrame:
+    orders = running.table_stream(spark, root, "service_orders.parquet")
+    return running.stream_status_counts(spark, orders, _stream_root(spark, "status_counts", root))
+
+
+def stream_monthly_satisfaction(spark: SparkSession, root: str) -> DataFrame:
+    reviews = running.table_stream(spark, root, "reviews.parquet")
+    return running.stream_monthly_satisfaction(spark, reviews, _stream_root(spark, "monthly_satisfaction", root))
+
+
+def stream_upload_ingest(spark: SparkSession, root: str) -> DataFrame:
+    files = running.table_stream(spark, root, "upload_batches.parquet")
+    return running.stream_upload_ingest(spark, files, _stream_root(spark, "upload_ingest", root))
