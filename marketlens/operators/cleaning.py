@@ -308,7 +308,8 @@ REMOVE_OUTLIERS_SQL = _outlier_chain_sql()
 WINSORIZE_FEATURES_SQL = f"""
 WITH r AS (SELECT user_id, username, {_FEATS_SQL} FROM worker_profiles),
 b AS (SELECT {', '.join(f'quantile_cont({c}, 0.01) AS {c}_lo, quantile_cont({c}, 0.99) AS {c}_hi' for c in WORKER_FEATURES)} FROM r)
-SELECT user_id, username, {', '.join(f'least(greatest({c}, {c}_lo), {c}_hi) AS {c}' for c in WORKER_FEATURES)}
+SELECT user_id, username,
+       {', '.join(f'CASE WHEN {c} IS NOT NULL THEN least(greatest({c}, {c}_lo), {c}_hi) END AS {c}' for c in WORKER_FEATURES)}
 FROM r CROSS JOIN b
 """
 

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from marketlens.functions import round_half_even
 from marketlens.operators.cleaning import clean_for_ml
 from marketlens.operators.features import client_features, holdout_split, order_features, rating_features
-from marketlens.session import work_dir
+from marketlens.session import ensure_checkpoint_dir, work_dir
 from marketlens.sources.tables import Marketplace
 
 RESULT_SCHEMA = "item string, value double"
@@ -76,12 +76,6 @@ class ForestResult:
         return self.model is not None
 
 
-def _ensure_checkpoint_dir(spark: SparkSession) -> None:
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(f"{work_dir(spark)}/rdd-checkpoints")
-
-
 def _empty(spark: SparkSession, spec: ForestSpec, reason: str) -> ForestResult:
     return ForestResult(spec, spark.createDataFrame([], RESULT_SCHEMA), None, reason)
 
@@ -112,7 +106,7 @@ def train_forest(spec: ForestSpec, rows: DataFrame, model_path: str | None = Non
     whose features coincide (for example two reviews of the same worker).
     """
     spark = rows.sparkSession
-    _ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(spark)
     data = rows.select(*spec.keys, spec.target, *spec.features).checkpoint(eager=True)
     cleaned, _, cleaner = clean_for_ml(data, target=spec.target, features=list(spec.features),
                                        impute_text=False)

@@ -25,17 +25,28 @@ def local_session(cores: int = 8, app: str = "marketlens") -> SparkSession:
 
 
 def work_dir(spark: SparkSession, override: str | None = None) -> str:
-    """The shared folder for job state: ``override``, else ``spark.checkpoint.dir``."""
+    """The shared folder for job state.
+
+    In order: ``override``, the cluster's ``spark.checkpoint.dir``, the
+    context's checkpoint folder, and finally a folder under the session's
+    table warehouse (``spark.sql.warehouse.dir``), which a cluster also keeps
+    on shared storage.
+    """
     if override:
         return override.rstrip("/")
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not configured:
-        raise ValueError("set spark.checkpoint.dir to a shared folder (or pass a work folder)")
+        configured = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/marketlens-work"
     return configured.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Point ``DataFrame.checkpoint`` at the shared work folder when the context has no folder yet."""
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{work_dir(spark)}/rdd-checkpoints")
+
+
 def source_tag(*parts: str) -> str:
     """A short stable tag naming the input a piece of state belongs to."""
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:12]
