@@ -52,3 +52,18 @@ def pearson(x: Column | str, y: Column | str) -> Column:
     yc = F.col(y) if isinstance(y, str) else y
     sxy, sxx, syy = F.regr_sxy(yc, xc), F.regr_sxx(yc, xc), F.regr_syy(yc, xc)
     return F.when((sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
+
+
+def feature_quantiles(df: DataFrame, features: Sequence[str], probs: Mapping[str, float]) -> dict[str, dict]:
+    """Exact quantiles of several columns in one job, as {column: {name: value}}.
+
+    The columns are unpivoted into (feature, value) pairs so that one
+    histogram pass serves all of them; the result is a few numbers per column.
+    """
+    if not features:
+        return {}
+    long = (df.select(*[F.col(c).cast("double").alias(c) for c in features])
+            .unpivot([], list(features), "_feature", "_value"))
+    rows = exact_quantiles(long, "_value", probs, by=["_feature"]).collect()
+    found = {r["_feature"]: {k: r[k] for k in probs} for r in rows}
+    return {c: found.get(c, {k: None for k in probs}) for c in features}

@@ -32,7 +32,7 @@ from pyspark.sql.types import NumericType, StringType
 
 from marketlens.functions import clean
 from marketlens.functions import sql as q
-from marketlens.functions.stats import exact_quantiles
+from marketlens.functions.stats import exact_quantiles, feature_quantiles
 from marketlens.sources.tables import Marketplace
 
 # Numeric worker-profile features cleaned by the stand-alone steps, in order.
@@ -55,17 +55,6 @@ def non_empty_columns(df: DataFrame) -> list[str]:
     return [c for i, c in enumerate(df.columns) if counts[f"_{i}"] > 0]
 
 
-def feature_quantiles(df: DataFrame, features: Sequence[str], probs: dict[str, float]) -> dict[str, dict]:
-    """Exact quantiles of several features in one job: {feature: {name: value}}."""
-    if not features:
-        return {}
-    long = (df.select(*[F.col(c).cast("double").alias(c) for c in features])
-            .unpivot([], list(features), "_feature", "_value"))
-    rows = exact_quantiles(long, "_value", probs, by=["_feature"]).collect()
-    found = {r["_feature"]: {k: r[k] for k in probs} for r in rows}
-    return {c: found.get(c, {k: None for k in probs}) for c in features}
-
-
 def feature_modes(df: DataFrame, columns: Sequence[str]) -> dict[str, str | None]:
     """Most frequent trimmed non-null value per text column, smallest on ties, in one job."""
     if not columns:
