@@ -1,49 +1,65 @@
 """Exact statistics built from Spark aggregates.
 
 ``exact_quantiles`` gives linearly interpolated quantiles (the definition
-NumPy, pandas and DuckDB use) that return a repeated value exactly.  It first
-reduces the data to a histogram of distinct values per group, so its memory
-is bounded by the number of distinct values, as with Spark's own
-``percentile``; the running counts are a window over that histogram only.
-For near-unique values at very large scale use ``percentile_approx`` instead.
+NumPy, pandas and DuckDB use) that return a repeated value exactly.  It
+reduces the data to a histogram of distinct values per group, range-partitions
+that histogram by (group, value) and takes running counts inside each range
+partition; a small table of per-partition totals supplies each partition's
+offset.  No task ever holds more than one range partition, so near-unique
+values (ids, per-client totals) scale like a sort.  The histogram is persisted
+while the quantiles are computed, so both uses see the same range partitioning,
+and the result (a few numbers per group) is returned as a small DataFrame.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def exact_quantiles(df: DataFrame, value: Column | str, probs: Mapping[str, float],
                     by: Sequence[str] = ()) -> DataFrame:
-    """Linearly interpolated quantiles of ``value`` per group ``by``.
+    """Linearly interpolated quantiles of ``value`` per group ``by`` (computed now).
 
     Returns one row per group (one row in all when ``by`` is empty) with a
     column per entry of ``probs`` plus ``_n``, the number of non-null values.
-    A group without values gets NULL quantiles.
+    A group without values gets NULL quantiles (and no row when grouped).
     """
     v = F.col(value) if isinstance(value, str) else value
     keys = list(by)
+    spark = df.sparkSession
     hist = (df.select(*keys, v.cast("double").alias("_v")).where(F.col("_v").isNotNull())
             .groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c")))
-    running = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    hist = (hist.withColumn("_cum", F.sum("_c").over(running))
-            .withColumn("_n", F.sum("_c").over(Window.partitionBy(*keys))))
-    aggs = [F.first("_n").alias("_n")]
-    for name, p in probs.items():
-        pos = (F.col("_n") - 1).cast("double") * F.lit(float(p))
-        lo_rank = F.floor(pos)
-        aggs += [F.min(F.when(F.col("_cum") > lo_rank, F.col("_v"))).alias(f"_{name}_lo"),
-                 F.min(F.when(F.col("_cum") > F.ceil(pos), F.col("_v"))).alias(f"_{name}_hi"),
-                 F.first(pos - lo_rank).alias(f"_{name}_f")]
-    grouped = hist.groupBy(*keys).agg(*aggs) if keys else hist.agg(*aggs)
-    out = [F.col(k) for k in keys] + [F.col("_n")]
-    for name in probs:
-        lo, hi, frac = F.col(f"_{name}_lo"), F.col(f"_{name}_hi"), F.col(f"_{name}_f")
-        out.append((lo + (hi - lo) * frac).alias(name))
-    return grouped.select(*out)
+    ranged = (hist.repartitionByRange(*[F.col(k) for k in keys], F.col("_v"))
+              .withColumn("_p", F.spark_partition_id()).persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        blocks = ranged.groupBy(*keys, "_p").agg(F.sum("_c").alias("_s"))
+        before = Window.partitionBy(*keys).orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+        blocks = (blocks.withColumn("_off", F.coalesce(F.sum("_s").over(before), F.lit(0)))
+                  .withColumn("_n", F.sum("_s").over(Window.partitionBy(*keys))).drop("_s"))
+        local = Window.partitionBy(*keys, "_p").orderBy("_v").rowsBetween(Window.unboundedPreceding,
+                                                                           Window.currentRow)
+        cum = (ranged.withColumn("_local", F.sum("_c").over(local)).join(blocks, keys + ["_p"])
+               .withColumn("_cum", F.col("_off") + F.col("_local")))
+        aggs = [F.first("_n").alias("_n")]
+        for name, p in probs.items():
+            pos = (F.col("_n") - 1).cast("double") * F.lit(float(p))
+            aggs += [F.min(F.when(F.col("_cum") > F.floor(pos), F.col("_v"))).alias(f"_{name}_lo"),
+                     F.min(F.when(F.col("_cum") > F.ceil(pos), F.col("_v"))).alias(f"_{name}_hi"),
+                     F.first(pos - F.floor(pos)).alias(f"_{name}_f")]
+        grouped = cum.groupBy(*keys).agg(*aggs) if keys else cum.agg(*aggs)
+        out = [F.col(k) for k in keys] + [F.col("_n")]
+        for name in probs:
+            lo, hi, frac = F.col(f"_{name}_lo"), F.col(f"_{name}_hi"), F.col(f"_{name}_f")
+            out.append((lo + (hi - lo) * frac).alias(name))
+        result = grouped.select(*out)
+        rows, schema = result.collect(), result.schema
+    finally:
+        ranged.unpersist()
+    return spark.createDataFrame(rows, schema)
 
 
 def pearson(x: Column | str, y: Column | str) -> Column:

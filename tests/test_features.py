@@ -103,3 +103,24 @@ def test_holdout_split_separates_duplicates(spark):
     rows = features.holdout_split(df, label="label").collect()
     _split_laws(rows, lambda r: r.label)
     assert {r.split for r in rows if r.v == 1} == {"train", "test"}
+
+
+def test_exact_quantiles_match_numpy_across_partitions(spark):
+    import numpy as np
+
+    from marketlens.functions.stats import exact_quantiles
+    rng = np.random.default_rng(7)
+    values = np.concatenate([rng.integers(0, 50, 3000).astype(float), rng.normal(0, 1, 3000),
+                             np.full(500, 4.3)])
+    groups = rng.integers(0, 3, len(values))
+    df = spark.createDataFrame([(int(g), float(v)) for g, v in zip(groups, values)], "g int, v double") \
+        .repartition(13)
+    probs = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p66": 0.66, "p99": 0.99}
+    got = {r.g: r for r in exact_quantiles(df, "v", probs, by=["g"]).collect()}
+    for g in range(3):
+        sample = values[groups == g]
+        for name, p in probs.items():
+            assert got[g][name] == pytest.approx(float(np.quantile(sample, p)), rel=1e-12, abs=1e-12)
+        assert got[g]["_n"] == len(sample)
+    whole = exact_quantiles(df, "v", {"m": 0.5}).first()
+    assert whole["m"] == pytest.approx(float(np.median(values)))
