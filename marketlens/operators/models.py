@@ -116,6 +116,10 @@ def train_forest(spec: ForestSpec, rows: DataFrame, model_path: str | None = Non
         return _empty(spark, spec, f"fewer than {spec.min_rows} rows after cleaning")
     split = holdout_split(cleaned, label=spec.target if spec.classification else None,
                           test_fraction=spec.test_fraction, seed=spec.seed).checkpoint(eager=True)
+    # Forests make one pass per tree level; spread small inputs over every core.
+    parallelism = spark.sparkContext.defaultParallelism
+    if split.rdd.getNumPartitions() < parallelism:
+        split = split.repartition(parallelism)
     assembled = VectorAssembler(inputCols=features, outputCol="features").transform(split)
     train, test = assembled.where(F.col("split") == "train"), assembled.where(F.col("split") == "test")
     params = dict(featuresCol="features", labelCol=spec.target, numTrees=num_trees or spec.num_trees,

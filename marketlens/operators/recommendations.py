@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from marketlens.functions import clean, exact_avg, status_key
 from marketlens.functions import sql as q
 from marketlens.functions.frames import ranked
-from marketlens.operators.forecast import demand_forecast
-from marketlens.operators.market import geographic_opportunity
+from marketlens.operators.forecast import DEMAND_FORECAST_SQL, demand_forecast
+from marketlens.operators.market import GEOGRAPHIC_OPPORTUNITY_SQL, geographic_opportunity
 from marketlens.operators.services import service_counts
 from marketlens.sources.tables import Marketplace
 
@@ -76,7 +76,7 @@ def workforce_rows(ds: Marketplace, ratio_medium: float = 4.0, ratio_high: float
     demand = service_counts(ds).withColumnRenamed("orders", "d")
     both = demand.join(supply, "service", "full").select(
         "service", F.coalesce("d", F.lit(0)).alias("d"), F.coalesce("s", F.lit(0)).alias("s"))
-    per_order = F.col("d").cast("double") / F.col("s")
+    per_order = F.try_divide(F.col("d").cast("double"), F.col("s"))
     short = both.where((F.col("d") > 0) & ((F.col("s") == 0) | (per_order > ratio_medium)))
     home = (profiles.where(F.col("_g").isNotNull()).groupBy("service", "_g").agg(F.count(F.lit(1)).alias("_n"))
             .withColumn("_r", F.row_number().over(Window.partitionBy("service").orderBy(F.desc("_n"), F.asc("_g"))))
@@ -251,3 +251,90 @@ def recommendations(ds: Marketplace, model_results: DataFrame, cap: int = 25) ->
                         F.col("priority"))
     order = [prio, F.asc("_rule"), F.asc("_pos"), F.asc_nulls_first("subject")]
     return ranked(tagged.withColumn("_prio", prio), order, k=cap).select(*REC_COLUMNS, "rank")
+
+
+# Reference SQL ---------------------------------------------------------------
+
+def _sql_rec(type_, subject, region, priority, metric, title, detail):
+    return (f"SELECT '{type_}' AS type, {subject} AS subject, {region} AS region, {priority} AS priority, "
+            f"({metric})::DOUBLE AS metric, {title} AS title, {detail} AS detail")
+
+
+REC_EXPANSION_SQL = f"""
+WITH g AS ({GEOGRAPHIC_OPPORTUNITY_SQL}),
+top AS (SELECT *, row_number() OVER (ORDER BY gap DESC, governorate) AS r FROM g)
+{_sql_rec('expansion', 'governorate', 'NULL::VARCHAR', "CASE WHEN gap > 50 THEN 'high' ELSE 'medium' END", 'gap',
+          "'Recruit workers in ' || governorate",
+          "demand::VARCHAR || ' orders from clients in ' || governorate || ' against ' || workers::VARCHAR "
+          "|| ' workers; about ' || gap::VARCHAR || ' orders lack local supply.'")}
+FROM top WHERE r <= 5 AND gap > 0
+"""
+
+REC_WORKFORCE_SQL = f"""
+WITH p AS (SELECT {q.t('profession')} AS service, {q.t('governorate')} AS g FROM worker_profiles
+           WHERE profession IS NOT NULL),
+s AS (SELECT service, count(*) AS s FROM p GROUP BY 1),
+d AS (SELECT {q.t('category')} AS service, count(*) AS d FROM service_orders WHERE category IS NOT NULL GROUP BY 1),
+b AS (SELECT coalesce(d.service, s.service) AS service, coalesce(d.d, 0) AS d, coalesce(s.s, 0) AS s
+      FROM d FULL OUTER JOIN s ON d.service = s.service),
+home AS (SELECT service, g AS region FROM (
+             SELECT service, g, row_number() OVER (PARTITION BY service ORDER BY count(*) DESC, g) AS r
+             FROM p WHERE g IS NOT NULL GROUP BY service, g) WHERE r = 1),
+x AS (SELECT b.*, home.region, greatest(1, trunc(d / 3.0 - s)::BIGINT) AS hires
+      FROM b LEFT JOIN home ON b.service = home.service
+      WHERE d > 0 AND (s = 0 OR d::DOUBLE / nullif(s, 0) > 4))
+{_sql_rec('workforce', 'service', 'region', "CASE WHEN s = 0 OR d::DOUBLE / nullif(s, 0) > 6 THEN 'high' ELSE 'medium' END",
+          'hires', "'Hire ' || hires::VARCHAR || ' more workers for ' || service",
+          "d::VARCHAR || ' orders are served by ' || s::VARCHAR || ' workers' "
+          "|| CASE WHEN region IS NOT NULL THEN '; recruit around ' || region ELSE '' END || '.'")}
+FROM x
+"""
+
+REC_REVENUE_SQL = f"""
+WITH per AS (SELECT {q.t('category')} AS service, {q.xavg('commission')} AS m, count(commission) AS c
+             FROM service_orders WHERE category IS NOT NULL GROUP BY 1),
+base AS (SELECT avg(m) AS b FROM per)
+{_sql_rec('revenue', 'service', 'NULL::VARCHAR', "CASE WHEN m > 1.2 * b THEN 'medium' ELSE 'low' END", 'm',
+          "CASE WHEN m > 1.2 * b THEN 'Promote ' || service ELSE 'Review pricing of ' || service END",
+          "CASE WHEN m > 1.2 * b THEN 'Its average fee is well above the average of all services, over ' "
+          "ELSE 'Its average fee is well below the average of all services, over ' END "
+          "|| c::VARCHAR || ' priced orders.'")}
+FROM per CROSS JOIN base
+WHERE c >= 5 AND (m > 1.2 * b OR m < 0.7 * b) AND (SELECT count(*) FROM service_orders) >= 5
+"""
+
+REC_CANCELLATION_RISK_SQL = f"""
+WITH t AS (SELECT 100 * (count(*) FILTER (WHERE {q.st()} = 'CANCELLED'))::DOUBLE / count(*) AS rate
+           FROM service_orders HAVING count(*) > 0)
+{_sql_rec('risk', 'NULL::VARCHAR', 'NULL::VARCHAR', "'high'", 'rate', "'Reduce order cancellations'",
+          "'More than 20% of all orders are cancelled.'")}
+FROM t WHERE rate > 20
+"""
+
+REC_RATING_RISK_SQL = f"""
+WITH t AS (SELECT avg(stars) AS m FROM reviews)
+{_sql_rec('risk', 'NULL::VARCHAR', 'NULL::VARCHAR', "'high'", 'm', "'Raise service quality'",
+          "'Mean review rating is below 3.5 stars; aim for at least 4.'")}
+FROM t WHERE m < 3.5
+"""
+
+REC_CATEGORY_RISK_SQL = f"""
+WITH t AS (SELECT {q.t('category')} AS service,
+                  100 * (count(*) FILTER (WHERE {q.st()} = 'CANCELLED'))::DOUBLE / count(*) AS rate
+           FROM service_orders WHERE category IS NOT NULL GROUP BY 1)
+{_sql_rec('risk', 'service', 'NULL::VARCHAR', "'high'", 'rate', "'Investigate cancellations of ' || service",
+          "'More than 25% of ' || service || ' orders are cancelled.'")}
+FROM t WHERE rate > 25
+"""
+
+REC_FUTURE_DEMAND_SQL = f"""
+WITH fc AS ({DEMAND_FORECAST_SQL.replace('WITH m AS', 'WITH mm AS').replace('FROM m', 'FROM mm')}),
+r AS (SELECT *, row_number() OVER (PARTITION BY direction ORDER BY predicted DESC, service) AS r FROM fc)
+{_sql_rec('future_demand', 'service', 'NULL::VARCHAR', "CASE WHEN direction = 'up' THEN 'medium' ELSE 'low' END",
+          'predicted',
+          "CASE WHEN direction = 'up' THEN 'Prepare for growth in ' || service "
+          "ELSE 'Expect less demand for ' || service END",
+          "'About ' || predicted::VARCHAR || ' orders forecast next month against ' || current::VARCHAR "
+          "|| ' in the latest month.'")}
+FROM r WHERE (direction = 'up' AND r <= 5) OR (direction = 'down' AND r <= 3)
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from marketlens import jobs
-from marketlens.operators import correlation, forecast, kpis, market, ranking
+from marketlens.operators import correlation, forecast, kpis, market, ranking, recommendations
 from tests.conftest import check_against_sql
 
 CASES = [
@@ -20,6 +20,13 @@ CASES = [
     (jobs.geographic_opportunity, market.GEOGRAPHIC_OPPORTUNITY_SQL),
     (jobs.worker_match_scores, ranking.WORKER_MATCH_SCORES_SQL),
     (jobs.worker_recommender, ranking.WORKER_RECOMMENDER_SQL),
+    (jobs.rec_expansion, recommendations.REC_EXPANSION_SQL),
+    (jobs.rec_workforce, recommendations.REC_WORKFORCE_SQL),
+    (jobs.rec_revenue, recommendations.REC_REVENUE_SQL),
+    (jobs.rec_cancellation_risk, recommendations.REC_CANCELLATION_RISK_SQL),
+    (jobs.rec_rating_risk, recommendations.REC_RATING_RISK_SQL),
+    (jobs.rec_category_risk, recommendations.REC_CATEGORY_RISK_SQL),
+    (jobs.rec_future_demand, recommendations.REC_FUTURE_DEMAND_SQL),
 ]
 
 
