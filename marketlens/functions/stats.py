@@ -13,12 +13,21 @@ and the result (a few numbers per group) is returned as a small DataFrame.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Columns with more distinct values than this use the range-partitioned histogram
+# instead of a single aggregation buffer of distinct values.
+DISTINCT_LIMIT = 200_000
+
+
+# Grouped quantiles over at most this many groups take one aggregate pass.
+MAX_FAST_GROUPS = 64
+
 
 def exact_quantiles(df: DataFrame, value: Column | str, probs: Mapping[str, float],
                     by: Sequence[str] = ()) -> DataFrame:
@@ -27,9 +36,56 @@ def exact_quantiles(df: DataFrame, value: Column | str, probs: Mapping[str, floa
     Returns one row per group (one row in all when ``by`` is empty) with a
     column per entry of ``probs`` plus ``_n``, the number of non-null values.
     A group without values gets NULL quantiles (and no row when grouped).
+    Few groups with few distinct values each are served by one aggregate of
+    ``percentile_disc`` order statistics; otherwise by the range-partitioned
+    histogram.
     """
     v = F.col(value) if isinstance(value, str) else value
     keys = list(by)
+    if keys:
+        fast = _few_group_quantiles(df, v, probs, keys)
+        if fast is not None:
+            return fast
+    return _histogram_quantiles(df, v, probs, keys)
+
+
+def _few_group_quantiles(df: DataFrame, v: Column, probs: Mapping[str, float],
+                         keys: list[str]) -> DataFrame | None:
+    spark = df.sparkSession
+    sizes = (df.select(*keys, v.cast("double").alias("_v")).where(F.col("_v").isNotNull())
+             .groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.approx_count_distinct("_v", 0.05).alias("_d"))
+             .limit(MAX_FAST_GROUPS + 1).collect())
+    if len(sizes) > MAX_FAST_GROUPS or any(r["_d"] > DISTINCT_LIMIT for r in sizes):
+        return None
+    masked = df.select(*[F.when(_all_equal(keys, r), v.cast("double")).alias(f"_g{i}")
+                         for i, r in enumerate(sizes)])
+    exprs, plan = [], []
+    for i, r in enumerate(sizes):
+        n = r["_n"]
+        for name, p in probs.items():
+            pos = (n - 1) * float(p)
+            lo, hi = math.floor(pos), math.ceil(pos)
+            k = len(exprs)
+            exprs += [_order_statistic(f"_g{i}", lo, n).alias(f"o{k}"), _order_statistic(f"_g{i}", hi, n).alias(f"o{k + 1}")]
+            plan.append((i, name, pos - lo, f"o{k}", f"o{k + 1}"))
+    row = masked.agg(*exprs).first() if exprs else None
+    values = {(i, name): row[a] + (row[b] - row[a]) * frac for i, name, frac, a, b in plan}
+    key_types = {f.name: f.dataType.simpleString() for f in df.schema.fields if f.name in keys}
+    schema = ", ".join([f"`{k}` {key_types.get(k, 'string')}" for k in keys] + ["_n bigint"]
+                       + [f"`{name}` double" for name in probs])
+    data = [tuple(r[k] for k in keys) + (r["_n"],) + tuple(values[(i, name)] for name in probs)
+            for i, r in enumerate(sizes)]
+    return spark.createDataFrame(data, schema)
+
+
+def _all_equal(keys: list[str], row) -> Column:
+    test = F.lit(True)
+    for k in keys:
+        test = test & F.col(k).eqNullSafe(F.lit(row[k]))
+    return test
+
+
+def _histogram_quantiles(df: DataFrame, v: Column, probs: Mapping[str, float], keys: list[str]) -> DataFrame:
     spark = df.sparkSession
     hist = (df.select(*keys, v.cast("double").alias("_v")).where(F.col("_v").isNotNull())
             .groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c")))
@@ -71,15 +127,50 @@ def pearson(x: Column | str, y: Column | str) -> Column:
 
 
 def feature_quantiles(df: DataFrame, features: Sequence[str], probs: Mapping[str, float]) -> dict[str, dict]:
-    """Exact quantiles of several columns in one job, as {column: {name: value}}.
+    """Exact quantiles of several columns over all rows, as {column: {name: value}}.
 
-    The columns are unpivoted into (feature, value) pairs so that one
-    histogram pass serves all of them; the result is a few numbers per column.
+    One pass counts each column's values and estimates its distinct values.
+    Columns with at most ``DISTINCT_LIMIT`` distinct values take their two
+    bracketing order statistics from ``percentile_disc`` (whose buffer holds
+    the distinct values), all in one more pass; near-unique columns use the
+    range-partitioned histogram of :func:`exact_quantiles`.
     """
     if not features:
         return {}
-    long = (df.select(*[F.col(c).cast("double").alias(c) for c in features])
-            .unpivot([], list(features), "_feature", "_value"))
-    rows = exact_quantiles(long, "_value", probs, by=["_feature"]).collect()
-    found = {r["_feature"]: {k: r[k] for k in probs} for r in rows}
-    return {c: found.get(c, {k: None for k in probs}) for c in features}
+    cols = {c: F.col(f"`{c}`").cast("double") for c in features}
+    stats = df.agg(*[F.count(cols[c]).alias(f"n{i}") for i, c in enumerate(features)],
+                   *[F.approx_count_distinct(cols[c], 0.05).alias(f"d{i}") for i, c in enumerate(features)]).first()
+    result: dict[str, dict] = {}
+    exprs, plan = [], []
+    for i, c in enumerate(features):
+        n = stats[f"n{i}"]
+        if n == 0:
+            result[c] = {name: None for name in probs}
+        elif stats[f"d{i}"] > DISTINCT_LIMIT:
+            row = exact_quantiles(df, cols[c], probs).first()
+            result[c] = {name: row[name] for name in probs}
+        else:
+            for name, p in probs.items():
+                pos = (n - 1) * float(p)
+                lo, hi = math.floor(pos), math.ceil(pos)
+                k = len(exprs)
+                exprs += [_order_statistic(c, lo, n).alias(f"o{k}"),
+                          _order_statistic(c, hi, n).alias(f"o{k + 1}")]
+                plan.append((c, name, pos - lo, f"o{k}", f"o{k + 1}"))
+    if exprs:
+        row = df.agg(*exprs).first()
+        for c, name, frac, lo_name, hi_name in plan:
+            lo, hi = row[lo_name], row[hi_name]
+            result.setdefault(c, {})[name] = lo + (hi - lo) * frac
+    return {c: result[c] for c in features}
+
+
+def _order_statistic(column: str, rank: int, n: int) -> Column:
+    """The value at 0-based ``rank`` among ``n`` non-null values of ``column`` (a data value)."""
+    share = repr((rank + 0.5) / n)
+    return F.expr(f"percentile_disc({share}) WITHIN GROUP (ORDER BY CAST(`{column}` AS DOUBLE))")
+
+
+def column_quantiles(df: DataFrame, column: str, probs: Mapping[str, float]) -> dict:
+    """Exact quantiles of one column over all rows, as {name: value}."""
+    return feature_quantiles(df, [column], probs)[column]

@@ -32,7 +32,7 @@ from pyspark.sql.types import NumericType, StringType
 
 from marketlens.functions import clean
 from marketlens.functions import sql as q
-from marketlens.functions.stats import exact_quantiles, feature_quantiles
+from marketlens.functions.stats import column_quantiles, feature_quantiles
 from marketlens.sources.tables import Marketplace
 
 # Numeric worker-profile features cleaned by the stand-alone steps, in order.
@@ -162,8 +162,8 @@ class FeatureCleaner:
         cur = fill_values(cur, modes)
         bands = []
         for c in features:
-            qs = exact_quantiles(cur, c, {"p1": 0.01, "p99": 0.99}).first()
-            lo, hi = band_of(qs["p1"], qs["p99"], self.widen) if qs else (None, None)
+            qs = column_quantiles(cur, c, {"p1": 0.01, "p99": 0.99})
+            lo, hi = band_of(qs["p1"], qs["p99"], self.widen)
             bands.append((c, lo, hi))
             cur = cur.where(within_band(c, lo, hi))
         clips = {c: (v["p1"], v["p99"]) for c, v in
@@ -232,7 +232,7 @@ def remove_outliers(ds: Marketplace, widen: float = 1.5) -> DataFrame:
     """Worker features kept within widened 1st-99th percentile bands, feature by feature."""
     rows = _worker_features(ds)
     for c in WORKER_FEATURES:
-        qs = exact_quantiles(rows, c, {"p1": 0.01, "p99": 0.99}).first()
+        qs = column_quantiles(rows, c, {"p1": 0.01, "p99": 0.99})
         lo, hi = band_of(qs["p1"], qs["p99"], widen)
         rows = rows.where(within_band(c, lo, hi))
     return rows

@@ -124,3 +124,20 @@ def test_exact_quantiles_match_numpy_across_partitions(spark):
         assert got[g]["_n"] == len(sample)
     whole = exact_quantiles(df, "v", {"m": 0.5}).first()
     assert whole["m"] == pytest.approx(float(np.median(values)))
+
+
+def test_histogram_quantiles_match_numpy(spark):
+    import numpy as np
+
+    from marketlens.functions import stats
+    rng = np.random.default_rng(11)
+    values = np.concatenate([rng.integers(0, 40, 2000).astype(float), rng.normal(5, 2, 2000), np.full(300, 2.5)])
+    groups = rng.integers(0, 4, len(values))
+    df = spark.createDataFrame([(int(g), float(v)) for g, v in zip(groups, values)], "g int, v double").repartition(9)
+    probs = {"p01": 0.01, "p50": 0.5, "p66": 0.66, "p99": 0.99}
+    grouped = {r.g: r for r in stats._histogram_quantiles(df, F.col("v"), probs, ["g"]).collect()}
+    whole = stats._histogram_quantiles(df, F.col("v"), probs, []).first()
+    for name, p in probs.items():
+        assert whole[name] == pytest.approx(float(np.quantile(values, p)), rel=1e-12, abs=1e-12)
+        for g in range(4):
+            assert grouped[g][name] == pytest.approx(float(np.quantile(values[groups == g], p)), rel=1e-12, abs=1e-12)
