@@ -164,7 +164,7 @@ def fulfillment_by_service(ds: Marketplace) -> DataFrame:
     ds.require("orders")
     micros = F.timestamp_diff("MICROSECOND", F.col("created_at"), F.col("completed_at"))
     done = _with_category(ds.orders.where(status_key() == "COMPLETED")).withColumn("_us", micros)
-    mean = F.sum(F.col("_us").cast("decimal(38,0)")).cast("double") / F.count("_us") / F.lit(3.6e9)
+    mean = F.try_divide(F.sum(F.col("_us").cast("decimal(38,0)")).cast("double"), F.count("_us")) / F.lit(3.6e9)
     return done.groupBy("category").agg(round_half_even(mean, 1).alias("hours"))
 
 
