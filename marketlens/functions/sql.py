@@ -1,6 +1,6 @@
 """DuckDB spellings of the conventions in :mod:`marketlens.functions.expressions`.
 
-The reference SQL that tests compare each query with is written for DuckDB over
+The equivalent SQL that tests compare each query with is written for DuckDB over
 the raw tables; these helpers keep those statements short and consistent.
 """
 

@@ -258,7 +258,7 @@ def clean_worker_features(ds: Marketplace) -> tuple[DataFrame, DataFrame, Cleani
     return clean_for_ml(ds.workers, target="average_rating")
 
 
-# Reference SQL -------------------------------------------------------------------
+# Equivalent DuckDB SQL ----------------------------------------------------------
 
 _FEATS_SQL = ", ".join(f"{c}::DOUBLE AS {c}" for c in WORKER_FEATURES)
 

@@ -253,7 +253,7 @@ def recommendations(ds: Marketplace, model_results: DataFrame, cap: int = 25) ->
     return ranked(tagged.withColumn("_prio", prio), order, k=cap).select(*REC_COLUMNS, "rank")
 
 
-# Reference SQL ---------------------------------------------------------------
+# Equivalent DuckDB SQL ----------------------------------------------------------
 
 def _sql_rec(type_, subject, region, priority, metric, title, detail):
     return (f"SELECT '{type_}' AS type, {subject} AS subject, {region} AS region, {priority} AS priority, "

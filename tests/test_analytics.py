@@ -1,4 +1,4 @@
-"""KPI rows, correlations, forecast, pricing, geography and ranking against reference SQL."""
+"""KPI rows, correlations, forecast, pricing, geography and ranking against equivalent DuckDB SQL."""
 
 from __future__ import annotations
 
@@ -32,7 +32,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["sf0001", "odd"])
-def test_matches_reference_sql(spark, request, which, job, sql):
+def test_matches_duckdb_sql(spark, request, which, job, sql):
     root = request.getfixturevalue(which)
     check_against_sql(job(spark, root), root, sql)
 
