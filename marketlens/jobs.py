@@ -457,3 +457,13 @@ def stream_monthly_satisfaction(spark: SparkSession, root: str) -> DataFrame:
 def stream_upload_ingest(spark: SparkSession, root: str) -> DataFrame:
     files = running.table_stream(spark, root, "upload_batches.parquet")
     return running.stream_upload_ingest(spark, files, _stream_root(spark, "upload_ingest", root))
+
+
+# Added breakdowns ----------------------------------------------------------
+
+def monthly_service_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return services.monthly_service_revenue(_ds(spark, root, "orders"))
+
+
+def acceptance_latency(spark: SparkSession, root: str) -> DataFrame:
+    return services.acceptance_latency(_ds(spark, root, "orders"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions import clean, exact_sum, hours_between, pct, round_half_even, safe_ratio, status_key
+from marketlens.functions import clean, exact_sum, month_of, pct, round_half_even, safe_ratio, status_key
 from marketlens.functions import sql as q
 from marketlens.functions.frames import ranked
 from marketlens.operators.filters import filter_date_range
@@ -197,3 +197,51 @@ SELECT {q.t('o.category')} AS service, {q.r('avg(r.stars)', 2)} AS avg_rating
 FROM reviews r JOIN service_orders o ON r.order_id = o.id
 WHERE o.category IS NOT NULL GROUP BY 1
 """
+
+
+def monthly_service_revenue(ds: Marketplace) -> DataFrame:
+    """Per service and calendar month of creation: orders, cancellations, their rate and revenue.
+
+    The single-period breakdown hides trends; this is the same measure per
+    'yyyy-MM' month.  Orders without a creation time are left out.
+    """
+    ds.require("orders")
+    return (_with_category(ds.orders, "service").where(F.col("created_at").isNotNull())
+            .groupBy("service", month_of("created_at").alias("month"))
+            .agg(F.count(F.lit(1)).alias("total_orders"),
+                 F.count_if(status_key() == "CANCELLED").alias("cancelled"),
+                 F.coalesce(exact_sum("commission"), F.lit(0.0)).alias("revenue"))
+            .select("service", "month", "total_orders", "cancelled",
+                    pct("cancelled", "total_orders").alias("cancel_rate"), "revenue"))
+
+
+MONTHLY_SERVICE_REVENUE_SQL = f"""
+SELECT service, month, total_orders, cancelled, {q.pct('cancelled', 'total_orders')} AS cancel_rate, revenue
+FROM (
+    SELECT {q.t('category')} AS service, {q.month('created_at')} AS month, count(*)::BIGINT AS total_orders,
+           count(*) FILTER (WHERE {q.st()} = 'CANCELLED')::BIGINT AS cancelled,
+           coalesce({q.xsum('commission')}, 0.0) AS revenue
+    FROM service_orders WHERE category IS NOT NULL AND created_at IS NOT NULL GROUP BY 1, 2)
+"""
+
+
+def acceptance_latency(ds: Marketplace) -> DataFrame:
+    """Per service: accepted orders and the mean hours from creation to acceptance (1 place).
+
+    Only orders with both times count; a slow service points at too few
+    available workers before any cancellation shows it.
+    """
+    ds.require("orders")
+    micros = F.timestamp_diff("MICROSECOND", F.col("created_at"), F.col("accepted_at"))
+    rows = _with_category(ds.orders, "service").withColumn("_us", micros).where(F.col("_us").isNotNull())
+    mean = F.try_divide(F.sum(F.col("_us").cast("decimal(38,0)")).cast("double"), F.count("_us")) / F.lit(3.6e9)
+    return rows.groupBy("service").agg(F.count(F.lit(1)).alias("accepted_orders"),
+                                       round_half_even(mean, 1).alias("avg_accept_hours"))
+
+
+ACCEPTANCE_LATENCY_SQL = f"""
+SELECT {q.t('category')} AS service, count(*)::BIGINT AS accepted_orders,
+       {q.r("sum(date_diff('microsecond', created_at, accepted_at)::HUGEINT)::DOUBLE / count(*) / 3600000000.0", 1)} AS avg_accept_hours
+FROM service_orders
+WHERE category IS NOT NULL AND created_at IS NOT NULL AND accepted_at IS NOT NULL GROUP BY 1
+"""
