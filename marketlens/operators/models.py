@@ -76,6 +76,29 @@ class ForestResult:
         return self.model is not None
 
 
+def _memory_mb(text: str) -> float:
+    units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
+    text = text.strip().lower().rstrip("b")
+    return float(text[:-1]) * units[text[-1]] if text[-1] in units else float(text) / (1024 * 1024)
+
+
+def histogram_budget_mb(spark: SparkSession, share: float = 0.25, floor: int = 32, cap: int = 1024) -> int:
+    """Per-task memory for forest split statistics: a share of what one task's core has.
+
+    Forests aggregate split statistics for a group of tree nodes in every task,
+    so the budget must fit as many times as tasks run at once in one JVM.
+    """
+    sc = spark.sparkContext
+    conf = sc.getConf()
+    if sc.master.startswith("local"):
+        heap_mb = sc._jvm.java.lang.Runtime.getRuntime().maxMemory() / (1024 * 1024)
+        cores = max(sc.defaultParallelism, 1)
+    else:
+        heap_mb = _memory_mb(conf.get("spark.executor.memory", "1g"))
+        cores = max(int(conf.get("spark.executor.cores", "1")), 1)
+    return int(max(floor, min(cap, heap_mb * share / cores)))
+
+
 def _empty(spark: SparkSession, spec: ForestSpec, reason: str) -> ForestResult:
     return ForestResult(spec, spark.createDataFrame([], RESULT_SCHEMA), None, reason)
 
@@ -123,7 +146,8 @@ def train_forest(spec: ForestSpec, rows: DataFrame, model_path: str | None = Non
     assembled = VectorAssembler(inputCols=features, outputCol="features").transform(split)
     train, test = assembled.where(F.col("split") == "train"), assembled.where(F.col("split") == "test")
     params = dict(featuresCol="features", labelCol=spec.target, numTrees=num_trees or spec.num_trees,
-                  maxDepth=spec.max_depth, featureSubsetStrategy=spec.subset, seed=spec.seed)
+                  maxDepth=spec.max_depth, featureSubsetStrategy=spec.subset, seed=spec.seed,
+                  maxMemoryInMB=histogram_budget_mb(spark))
     estimator = RandomForestClassifier(**params) if spec.classification else RandomForestRegressor(**params)
     model = estimator.fit(train.withColumn(spec.target, F.col(spec.target).cast("double")))
     if model_path:
