@@ -141,3 +141,12 @@ def test_histogram_quantiles_match_numpy(spark):
         assert whole[name] == pytest.approx(float(np.quantile(values, p)), rel=1e-12, abs=1e-12)
         for g in range(4):
             assert grouped[g][name] == pytest.approx(float(np.quantile(values[groups == g], p)), rel=1e-12, abs=1e-12)
+
+
+def test_holdout_split_of_a_hot_group_of_copies(spark):
+    # Made-up rows: one row repeated far beyond the expansion chunk, plus unique rows.
+    df = spark.createDataFrame([(0, 0)] * 2500 + [(i, 1) for i in range(1, 501)], "v long, label int")
+    rows = features.holdout_split(df, label="label", chunk=300).collect()
+    assert len(rows) == 3000
+    _split_laws(rows, lambda r: r.label)
+    assert sum(1 for r in rows if r.v == 0 and r.split == "test") == 500
