@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions import clean, hours_between, status_key, weekday_index, weekday_name
+from marketlens.functions import clean, hours_between, status_key, weekday_index
 from marketlens.functions import sql as q
 from marketlens.functions.expressions import MONEY
 from marketlens.operators.filters import filter_date_range, filter_governorate, narrow_clients

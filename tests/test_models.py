@@ -6,9 +6,7 @@ import math
 import tempfile
 
 import numpy as np
-import pytest
 from pyspark.ml.regression import RandomForestRegressionModel
-from pyspark.sql import functions as F
 
 from marketlens import jobs
 from marketlens.operators import clustering, models
