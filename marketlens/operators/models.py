@@ -103,22 +103,39 @@ def _empty(spark: SparkSession, spec: ForestSpec, reason: str) -> ForestResult:
     return ForestResult(spec, spark.createDataFrame([], RESULT_SCHEMA), None, reason)
 
 
+def regression_metrics(scored: DataFrame, label: str, prediction: str = "prediction") -> DataFrame:
+    """One row: hold-out ``rmse`` (2 places) and ``r2`` (3 places) of scored rows."""
+    y, p = F.col(label).cast("double"), F.col(prediction)
+    mean_y = F.lit(scored.agg(F.avg(y)).first()[0])
+    return scored.agg(
+        round_half_even(F.sqrt(F.avg((y - p) * (y - p))), 2).alias("rmse"),
+        round_half_even(F.lit(1.0) - F.try_divide(F.sum((y - p) * (y - p)), F.sum((y - mean_y) * (y - mean_y))),
+                        3).alias("r2"))
+
+
+def classification_metrics(scored: DataFrame, label: str, prediction: str = "prediction",
+                           positive: float = 1.0) -> DataFrame:
+    """One row: ``accuracy`` and the F1 of class ``positive`` (3 places, 0 when undefined)."""
+    y, p = F.col(label).cast("double"), F.col(prediction)
+    tp = F.count_if((y == positive) & (p == positive))
+    fp = F.count_if((y != positive) & (p == positive))
+    fn = F.count_if((y == positive) & (p != positive))
+    return scored.agg(
+        round_half_even(F.count_if(y == p) / F.count(F.lit(1)), 3).alias("accuracy"),
+        F.coalesce(round_half_even(F.try_divide(2 * tp, 2 * tp + fp + fn), 3), F.lit(0.0)).alias("f1"))
+
+
+def feature_importances(model, features: list[str]) -> DataFrame:
+    """Impurity importance per feature, 4 places, as (feature, importance)."""
+    spark = SparkSession.getActiveSession()
+    values = model.featureImportances.toArray()
+    return spark.createDataFrame([(f, float(np.rint(v * 1e4) / 1e4)) for f, v in zip(features, values)],
+                                 "feature string, importance double")
+
+
 def _metrics(scored: DataFrame, spec: ForestSpec) -> dict[str, float]:
-    y, p = F.col(spec.target).cast("double"), F.col("prediction")
-    if spec.classification:
-        tp = F.count_if((y == 1) & (p == 1))
-        fp = F.count_if((y != 1) & (p == 1))
-        fn = F.count_if((y == 1) & (p != 1))
-        row = scored.agg(
-            round_half_even(F.count_if(y == p) / F.count(F.lit(1)), 3).alias("accuracy"),
-            F.coalesce(round_half_even(F.try_divide(2 * tp, 2 * tp + fp + fn), 3), F.lit(0.0)).alias("f1")).first()
-    else:
-        mean_y = F.lit(scored.agg(F.avg(y)).first()[0])
-        row = scored.agg(
-            round_half_even(F.sqrt(F.avg((y - p) * (y - p))), 2).alias("rmse"),
-            round_half_even(F.lit(1.0) - F.try_divide(F.sum((y - p) * (y - p)), F.sum((y - mean_y) * (y - mean_y))),
-                            3).alias("r2")).first()
-    return {k: (float(v) if v is not None else None) for k, v in row.asDict().items()}
+    metrics = (classification_metrics if spec.classification else regression_metrics)(scored, spec.target)
+    return {k: (float(v) if v is not None else None) for k, v in metrics.first().asDict().items()}
 
 
 def train_forest(spec: ForestSpec, rows: DataFrame, model_path: str | None = None,
@@ -155,10 +172,9 @@ def train_forest(spec: ForestSpec, rows: DataFrame, model_path: str | None = Non
     metrics = _metrics(model.transform(test), spec)
     sizes = split.groupBy("split").count().collect()
     counts = {r["split"]: float(r["count"]) for r in sizes}
-    importances = model.featureImportances.toArray()
     items = [("train", counts.get("train", 0.0)), ("test", counts.get("test", 0.0))]
     items += list(metrics.items())
-    items += [(f"importance_{f}", float(np.rint(v * 1e4) / 1e4)) for f, v in zip(features, importances)]
+    items += [(f"importance_{r.feature}", r.importance) for r in feature_importances(model, features).collect()]
     return ForestResult(spec, spark.createDataFrame(items, RESULT_SCHEMA), model)
 
 

@@ -22,6 +22,7 @@ from marketlens.operators import (
     workforce,
 )
 from marketlens.plans.training import train_models
+from marketlens.sources.csv_tables import load_csv_dataset
 from marketlens.sources.snapshot import load_snapshot, save_snapshot, snapshot_counts
 from marketlens.sources.tables import Marketplace
 
@@ -75,6 +76,29 @@ def customer_page(ds: Marketplace, start=None, end=None, status: str = ALL,
             "satisfaction_by_service": services.satisfaction_by_service(f)}
 
 
+def page_report(ds: Marketplace, page: str, **filters) -> dict[str, DataFrame]:
+    """The results of one page: 'executive', 'workforce', 'customer' or 'models'.
+
+    ``filters`` are the page's own: ``start`` and ``end`` everywhere, ``service``
+    and ``min_stars`` on the workforce page, ``status`` and ``governorate`` on
+    the customer page.  The models page filters by date, then runs every model.
+    """
+    if page == "executive":
+        return executive_page(ds, **filters)
+    if page == "workforce":
+        return workforce_page(ds, **filters)
+    if page == "customer":
+        return customer_page(ds, **filters)
+    if page == "models":
+        dated = filters_by_date(ds, filters.get("start"), filters.get("end"))
+        return train_models(dated, tag=filters.get("tag"), num_trees=filters.get("num_trees")).tables
+    raise ValueError(f"unknown page {page!r}")
+
+
+def filters_by_date(ds: Marketplace, start=None, end=None) -> Marketplace:
+    return filters.filter_date_range(ds, start, end)
+
+
 def analysis_results(ds: Marketplace) -> dict[str, DataFrame]:
     """Every KPI row, breakdown and correlation of the unfiltered data."""
     out = {}
@@ -99,3 +123,9 @@ def batch_analysis(ds: Marketplace, snapshot_root: str, tag: str | None = None,
     models = {name: r.model for name, r in run.forests.items() if r.ran}
     save_snapshot(ds.orders.sparkSession, snapshot_root, tables, models)
     return snapshot_counts(load_snapshot(ds.orders.sparkSession, snapshot_root))
+
+
+def analyze_csv_files(spark, paths: dict[str, str], snapshot_root: str, tag: str | None = None,
+                      num_trees: int | None = None) -> DataFrame:
+    """Batch job from uploaded CSV files: load them, analyse and model everything, save one snapshot."""
+    return batch_analysis(load_csv_dataset(spark, paths), snapshot_root, tag=tag, num_trees=num_trees)

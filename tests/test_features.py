@@ -150,3 +150,10 @@ def test_holdout_split_of_a_hot_group_of_copies(spark):
     assert len(rows) == 3000
     _split_laws(rows, lambda r: r.label)
     assert sum(1 for r in rows if r.v == 0 and r.split == "test") == 500
+
+
+def test_label_encode_codes_in_code_point_order(spark):
+    # Made-up values, padded and missing.
+    df = spark.createDataFrame([("b",), (" a",), (None,), ("b ",), ("Z",)], "g string")
+    got = {(r.g, r.g_enc) for r in features.label_encode(df, "g").collect()}
+    assert got == {("b", 3), (" a", 2), (None, 0), ("b ", 3), ("Z", 1)}

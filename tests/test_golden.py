@@ -97,3 +97,33 @@ def test_recommendations_in_priority_order(ds):
                    ("advisor", None, "medium")]
     assert [r.rank for r in recs] == [1, 2, 3, 4, 5]
     assert recs[0].metric == 1.0 and recs[1].metric == 50.0 and recs[4].metric == 0.0
+
+
+def test_page_report_dispatch(ds):
+    from marketlens.plans import reports
+    page = reports.page_report(ds, "customer", start="2024-01-01", end="2024-04-30", governorate="north")
+    assert page["customer_kpis"].first().total_clients == 2
+    assert set(reports.page_report(ds, "executive")) >= {"exec_kpis", "best_services", "status_distribution"}
+    with pytest.raises(ValueError):
+        reports.page_report(ds, "nowhere")
+
+
+def test_batch_job_from_csv_files(spark, tmp_path):
+    from marketlens.plans import reports
+    from tests.golden import MEMBERS, ORDERS, REVIEWS, WORKERS
+    # Made-up tables written as CSV files.
+    def write(name, header, rows):
+        path = tmp_path / f"{name}.csv"
+        path.write_text(header + "\n" + "\n".join(",".join("" if v is None else str(v) for v in r) for r in rows) + "\n")
+        return str(path)
+    paths = {
+        "users": write("users", "id,username,name,role,governorate,date_joined", MEMBERS),
+        "workers": write("workers", "user_id,username,name,governorate,profession,experience_years,average_rating,"
+                                    "completed_jobs,accept_rate,is_available,hourly_rate,minimum_charge", WORKERS),
+        "orders": write("orders", "id,status,category,client_username,worker_username,commission,created_at,"
+                                  "completed_at", ORDERS),
+        "ratings": write("ratings", "id,stars,order_id,client_username,worker_username,created_at", REVIEWS),
+        "categories": write("categories", "id,name", [(1, "plumbing"), (2, "electrical")]),
+    }
+    saved = {r.name: r.rows for r in reports.analyze_csv_files(spark, paths, str(tmp_path / "snap"), num_trees=3).collect()}
+    assert saved["service_orders"] == 7 and saved["exec_kpis"] == 1 and saved["recommendations"] == 5

@@ -77,3 +77,15 @@ def test_clusters_follow_their_laws(spark, odd):
 
 def test_clustering_needs_ten_rows(spark):
     assert clustering.worker_clustering(golden(spark)).count() == 0
+
+
+def test_metrics_by_hand(spark):
+    # Made-up scored rows.
+    reg = spark.createDataFrame([(1.0, 2.0), (3.0, 3.0), (5.0, 4.0)], "y double, prediction double")
+    r = models.regression_metrics(reg, "y").first()
+    assert r.rmse == round(math.sqrt(2 / 3), 2) and r.r2 == 0.75
+    cls = spark.createDataFrame([(1, 1.0), (1, 0.0), (0, 1.0), (0, 0.0), (1, 1.0)], "y int, prediction double")
+    c = models.classification_metrics(cls, "y").first()
+    assert c.accuracy == 0.6 and c.f1 == round(2 * 2 / (2 * 2 + 1 + 1), 3)
+    none = spark.createDataFrame([(0, 0.0)], "y int, prediction double")
+    assert models.classification_metrics(none, "y").first().f1 == 0.0
