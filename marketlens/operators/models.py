@@ -156,7 +156,8 @@ def train_forest(spec: ForestSpec, rows: DataFrame, model_path: str | None = Non
         return _empty(spark, spec, f"fewer than {spec.min_rows} rows after cleaning")
     split = holdout_split(cleaned, label=spec.target if spec.classification else None,
                           test_fraction=spec.test_fraction, seed=spec.seed).checkpoint(eager=True)
-    # Forests make one pass per tree level; spread small inputs over every core.
+    # Forests make one pass per group of tree nodes; spread small inputs over every core, and keep each
+    # row's node position between passes (cacheNodeIds) instead of re-descending every tree.
     parallelism = spark.sparkContext.defaultParallelism
     if split.rdd.getNumPartitions() < parallelism:
         split = split.repartition(parallelism)
@@ -164,7 +165,7 @@ def train_forest(spec: ForestSpec, rows: DataFrame, model_path: str | None = Non
     train, test = assembled.where(F.col("split") == "train"), assembled.where(F.col("split") == "test")
     params = dict(featuresCol="features", labelCol=spec.target, numTrees=num_trees or spec.num_trees,
                   maxDepth=spec.max_depth, featureSubsetStrategy=spec.subset, seed=spec.seed,
-                  maxMemoryInMB=histogram_budget_mb(spark))
+                  maxMemoryInMB=histogram_budget_mb(spark), cacheNodeIds=True)
     estimator = RandomForestClassifier(**params) if spec.classification else RandomForestRegressor(**params)
     model = estimator.fit(train.withColumn(spec.target, F.col(spec.target).cast("double")))
     if model_path:
