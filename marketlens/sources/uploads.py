@@ -13,11 +13,6 @@ read by one task.
 
 from __future__ import annotations
 
-import csv
-import io
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,36 +33,49 @@ MEMBER_COLUMNS = {"id": "bigint", "username": "string", "name": "string", "role"
 _CHUNK = 10000
 
 
-def _records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Split each file into (batch_id, line, header, cells); blank records are skipped."""
-    for pdf in batches:
-        out: dict[str, list] = {"batch_id": [], "line": [], "header": [], "cells": []}
-        for batch_id, content in zip(pdf["batch_id"], pdf["content"]):
-            if content is None:
-                continue
-            reader = csv.reader(io.StringIO(content, newline=""))
-            header = next(reader, None)
-            if header is None:
-                continue
-            line = 0
-            for record in reader:
-                if not any(cell.strip() for cell in record):
+def record_splitter(chunk: int = _CHUNK):
+    """The per-task helper that splits each file into (batch_id, line, header, cells).
+
+    It is built as a nested function so that it travels to the Python workers
+    by value: the workers need only the standard library and pandas, not this
+    package.  Blank records are skipped; output comes in chunks of ``chunk`` rows.
+    """
+    import csv as csv_module
+    import io as io_module
+
+    import pandas as pandas_module
+
+    def split(batches):
+        for pdf in batches:
+            out = {"batch_id": [], "line": [], "header": [], "cells": []}
+            for batch_id, content in zip(pdf["batch_id"], pdf["content"]):
+                if content is None:
+                    continue
+                reader = csv_module.reader(io_module.StringIO(content, newline=""))
+                header = next(reader, None)
+                if header is None:
                     continue
-                line += 1
-                out["batch_id"].append(int(batch_id))
-                out["line"].append(line)
-                out["header"].append(header)
-                out["cells"].append(record)
-                if len(out["line"]) >= _CHUNK:
-                    yield pd.DataFrame(out)
-                    out = {k: [] for k in out}
-        if out["line"]:
-            yield pd.DataFrame(out)
+                line = 0
+                for record in reader:
+                    if not any(cell.strip() for cell in record):
+                        continue
+                    line += 1
+                    out["batch_id"].append(int(batch_id))
+                    out["line"].append(line)
+                    out["header"].append(header)
+                    out["cells"].append(record)
+                    if len(out["line"]) >= chunk:
+                        yield pandas_module.DataFrame(out)
+                        out = {k: [] for k in out}
+            if out["line"]:
+                yield pandas_module.DataFrame(out)
+
+    return split
 
 
 def csv_records(uploads: DataFrame) -> DataFrame:
     """One row per non-blank record of every uploaded file: (batch_id, line, header, cells)."""
-    return uploads.select("batch_id", "content").mapInPandas(_records, RECORD_SCHEMA)
+    return uploads.select("batch_id", "content").mapInPandas(record_splitter(), RECORD_SCHEMA)
 
 
 def normalize_header(name: Column) -> Column:
