@@ -1,14 +1,18 @@
 """Exact statistics built from Spark aggregates.
 
-``exact_quantiles`` gives linearly interpolated quantiles (the definition
-NumPy, pandas and DuckDB use) that return a repeated value exactly.  It
-reduces the data to a histogram of distinct values per group, range-partitions
-that histogram by (group, value) and takes running counts inside each range
-partition; a small table of per-partition totals supplies each partition's
-offset.  No task ever holds more than one range partition, so near-unique
-values (ids, per-client totals) scale like a sort.  The histogram is persisted
-while the quantiles are computed, so both uses see the same range partitioning,
-and the result (a few numbers per group) is returned as a small DataFrame.
+``exact_quantiles`` gives linearly interpolated quantiles computed as
+``a + (b - a) * f`` from the two bracketing order statistics, the arithmetic
+NumPy, pandas and DuckDB use, so rounded quantiles agree with them to the
+last bit.  When a column (or each of a few groups) has few distinct values,
+the order statistics come from one ``percentile_disc`` aggregate.  Otherwise
+the data is reduced to a histogram of distinct values per group, the
+histogram is range-partitioned by (group, value), and running counts are taken
+inside each range partition, with a small table of per-partition totals
+supplying each partition's offset.  No task ever holds more than one range
+partition, so near-unique values (ids, per-client totals) scale like a sort.
+The histogram is persisted while the quantiles are computed, so both uses see
+the same range partitioning, and the result (a few numbers per group) is
+returned as a small DataFrame.
 """
 
 from __future__ import annotations
