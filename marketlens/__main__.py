@@ -32,7 +32,8 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
     found = available_jobs()
     if args.list or not args.job:
-        print("\n".join(sorted(found)))
+        for name in sorted(found):
+            print(f"{name:30} {(found[name].__doc__ or '').strip()}")
         return 0
     if args.job not in found or not args.root:
         parser.error(f"unknown job {args.job!r} or missing tables folder")
