@@ -529,25 +529,25 @@ def _stream_root(spark: SparkSession, name: str, root: str) -> running.StreamPat
 
 def stream_service_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Running per-service revenue kept by a restartable stream over the orders folder."""
-    orders = running.table_stream(spark, root, "service_orders.parquet")
+    orders = running.marketplace_stream(spark, root, "service_orders")
     return running.stream_service_revenue(spark, orders, _stream_root(spark, "service_revenue", root))
 
 
 def stream_status_counts(spark: SparkSession, root: str) -> DataFrame:
     """Running orders per status label kept by a restartable stream."""
-    orders = running.table_stream(spark, root, "service_orders.parquet")
+    orders = running.marketplace_stream(spark, root, "service_orders")
     return running.stream_status_counts(spark, orders, _stream_root(spark, "status_counts", root))
 
 
 def stream_monthly_satisfaction(spark: SparkSession, root: str) -> DataFrame:
     """Running mean stars per month kept by a restartable stream over reviews."""
-    reviews = running.table_stream(spark, root, "reviews.parquet")
+    reviews = running.marketplace_stream(spark, root, "reviews")
     return running.stream_monthly_satisfaction(spark, reviews, _stream_root(spark, "monthly_satisfaction", root))
 
 
 def stream_upload_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Exactly-once ingestion of newly uploaded orders files by a restartable stream."""
-    files = running.table_stream(spark, root, "upload_batches.parquet")
+    files = running.marketplace_stream(spark, root, "upload_batches")
     return running.stream_upload_ingest(spark, files, _stream_root(spark, "upload_ingest", root))
 
 

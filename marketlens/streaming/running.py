@@ -52,6 +52,22 @@ def table_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
     return stream.parquet(folder)
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names a folder on the session's file system."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return fs.exists(jvm_path) and fs.getFileStatus(jvm_path).isDirectory()
+
+
+def marketplace_stream(spark: SparkSession, root: str, table: str,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream ``<root>/<table>.parquet``: the folder's files when it is a folder, else that one file."""
+    path = f"{root.rstrip('/')}/{table}.parquet"
+    if is_directory(spark, path):
+        return table_stream(spark, path, max_files_per_trigger=max_files_per_trigger)
+    return table_stream(spark, root, f"{table}.parquet", max_files_per_trigger)
+
+
 def _versioned_sink(table: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("_batch", F.lit(batch_id).cast("bigint")) \
