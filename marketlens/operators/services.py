@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions import clean, exact_sum, month_of, pct, round_half_even, safe_ratio, status_key
+from marketlens.functions.expressions import MONEY
 from marketlens.functions import sql as q
 from marketlens.functions.frames import ranked
 from marketlens.operators.filters import filter_date_range
@@ -21,17 +22,31 @@ def _with_category(orders: DataFrame, name: str = "category") -> DataFrame:
     return orders.withColumn(name, clean("category")).where(F.col(name).isNotNull())
 
 
+def raw_cells(orders: DataFrame) -> DataFrame:
+    """Orders reduced to one row per raw (category, status) pair: row count and exact revenue.
+
+    Categories and statuses take few distinct raw values, so this partial
+    aggregate shrinks the data before any text rule runs; trimming, case
+    folding and labelling then apply to a handful of rows instead of every order.
+    """
+    return orders.groupBy("category", "status").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(F.col("commission").cast(MONEY)).alias("_rev"))
+
+
+def _cancelled(cells_count: str = "_n") -> F.Column:
+    return F.sum(F.when(status_key() == "CANCELLED", F.col(cells_count)).otherwise(F.lit(0))).cast("bigint")
+
+
 def service_revenue_cancel(ds: Marketplace) -> DataFrame:
     """Per service: orders, cancellations, cancellation rate and summed commission.
 
     Revenue counts orders of every status, cancelled and negative fees included.
     """
     ds.require("orders")
-    return (_with_category(ds.orders)
+    return (_with_category(raw_cells(ds.orders))
             .groupBy("category")
-            .agg(F.count(F.lit(1)).alias("total_orders"),
-                 F.count_if(status_key() == "CANCELLED").alias("cancelled"),
-                 F.coalesce(exact_sum("commission"), F.lit(0.0)).alias("revenue"))
+            .agg(F.sum("_n").cast("bigint").alias("total_orders"), _cancelled().alias("cancelled"),
+                 F.coalesce(F.sum("_rev").cast("double"), F.lit(0.0)).alias("revenue"))
             .select("category", "total_orders", "cancelled",
                     pct("cancelled", "total_orders").alias("cancel_rate"), "revenue"))
 
@@ -67,10 +82,9 @@ FROM (
 def cancelled_by_category(ds: Marketplace) -> DataFrame:
     """Per service: orders, cancellations and the cancellation rate."""
     ds.require("orders")
-    return (_with_category(ds.orders)
+    return (_with_category(raw_cells(ds.orders))
             .groupBy("category")
-            .agg(F.count(F.lit(1)).alias("total"),
-                 F.count_if(status_key() == "CANCELLED").alias("cancelled"))
+            .agg(F.sum("_n").cast("bigint").alias("total"), _cancelled().alias("cancelled"))
             .withColumn("cancel_rate", pct("cancelled", "total")))
 
 
@@ -85,8 +99,9 @@ SELECT category, total, cancelled, {q.pct('cancelled', 'total')} AS cancel_rate
 def service_counts(ds: Marketplace) -> DataFrame:
     """Order rows per trimmed service, as (service, orders)."""
     ds.require("orders")
-    return (_with_category(ds.orders, "service").groupBy("service")
-            .agg(F.count(F.lit(1)).alias("orders")))
+    raw = ds.orders.groupBy("category").agg(F.count(F.lit(1)).alias("_n"))
+    return (_with_category(raw, "service").groupBy("service")
+            .agg(F.sum("_n").cast("bigint").alias("orders")))
 
 
 def best_services(ds: Marketplace, k: int = 8) -> DataFrame:
