@@ -174,3 +174,12 @@ def test_stream_upload_ingest_equals_batch_and_is_exactly_once(spark, odd):
     expected = uploads.ingest_order_uploads(load_marketplace(spark, odd, ["uploads"]).uploads).collect()
     same_rows(first, expected)
     same_rows(again, expected)
+
+
+def test_stream_reads_tables_stored_as_folders(spark, sf0001):
+    root = tempfile.mkdtemp(prefix="folders-")
+    for table in ("service_orders", "reviews"):
+        spark.read.parquet(f"{sf0001}/{table}.parquet").repartition(3).write.parquet(f"{root}/{table}.parquet")
+    ds = load_marketplace(spark, sf0001)
+    same_rows(jobs.stream_service_revenue(spark, root).collect(), services.service_revenue_cancel(ds).collect())
+    same_rows(jobs.stream_monthly_satisfaction(spark, root).collect(), executive.satisfaction_trend(ds).collect())
