@@ -26,12 +26,14 @@ class ModelRun:
 
 
 def recommender_summary(ds: Marketplace) -> DataFrame:
-    """Long-form totals of the worker recommender: workers scored and professions covered."""
+    """Long-form totals of the worker recommender: workers scored, professions covered and score weights."""
     scored = ranking.worker_match_scores(ds)
+    weights = {f"weight_{c}": v for c, v in ranking.MATCH_WEIGHTS.items()}
     stats = scored.agg(F.count(F.lit(1)).cast("double").alias("workers_scored"),
-                       F.count_distinct("profession").cast("double").alias("professions"))
+                       F.count_distinct("profession").cast("double").alias("professions"),
+                       *[F.lit(v).alias(k) for k, v in weights.items()])
     return (stats.where(F.col("workers_scored") > 0)
-            .unpivot([], ["workers_scored", "professions"], "item", "value")
+            .unpivot([], ["workers_scored", "professions", *weights], "item", "value")
             .select(F.lit("worker_recommender").alias("model"), "item", "value"))
 
 
