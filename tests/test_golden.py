@@ -127,3 +127,17 @@ def test_batch_job_from_csv_files(spark, tmp_path):
     }
     saved = {r.name: r.rows for r in reports.analyze_csv_files(spark, paths, str(tmp_path / "snap"), num_trees=3).collect()}
     assert saved["service_orders"] == 7 and saved["exec_kpis"] == 1 and saved["recommendations"] == 5
+
+
+def test_global_risk_rules_fire_and_stay_silent(ds):
+    from pyspark.sql import functions as F
+    # Made-up variant: most orders cancelled and every review one star.
+    risky = ds.replace(orders=ds.orders.withColumn("status", F.when(F.col("id") <= 5, F.lit("cancelled "))
+                                                   .otherwise(F.col("status"))),
+                       reviews=ds.reviews.withColumn("stars", F.lit(1).cast("bigint")))
+    cancel = recommendations.rec_cancellation_risk(risky).collect()
+    assert len(cancel) == 1 and cancel[0].priority == "high" and cancel[0].metric == pytest.approx(600 / 7)
+    rating = recommendations.rec_rating_risk(risky).collect()
+    assert len(rating) == 1 and rating[0].metric == 1.0
+    assert recommendations.rec_cancellation_risk(ds).count() == 0
+    assert recommendations.rec_rating_risk(ds).count() == 0
