@@ -90,10 +90,13 @@ class WordHasher:
         begins[1:] &= ~inside[:-1] | edge[1:n]
         stops[:-1] &= ~inside[1:] | edge[1:n]
         starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
-        sums = np.zeros(n + 1, np.uint64)
-        np.cumsum(self.codes[data] * self.powers[:n], out=sums[1:])
-        names = mix((sums[ends] - sums[starts]) * self.inverse[starts])
-        return names, starts, ends, np.searchsorted(starts, offsets)
+        self.sums = np.zeros(n + 1, np.uint64)
+        np.cumsum(self.codes[data] * self.powers[:n], out=self.sums[1:])
+        return self.named(starts, ends), starts, ends, np.searchsorted(starts, offsets)
+
+    def named(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The hashes of byte ranges of the block that was hashed last."""
+        return mix((self.sums[ends] - self.sums[starts]) * self.inverse[starts])
 
 
 def shingles(names: np.ndarray, first: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
