@@ -245,6 +245,12 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
             .withColumn("kept", F.coalesce(F.col("id") == F.col("component_id"), F.lit(True))))
 
 
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with one document left of each group of near duplicates, all columns kept."""
+    extra = near_duplicate_groups(docs, id_col, text_col).where("not kept").select(F.col("id").alias("extra_id")).distinct()
+    return docs.join(extra, F.col(id_col) == F.col("extra_id"), "left_anti")
+
+
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Group the near-identical documents of the corpus and mark the one to keep from each group."""
     docs = spark.read.parquet(f"{root}/documents.parquet")

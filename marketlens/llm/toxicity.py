@@ -175,6 +175,11 @@ def fit_model(texts: pa.Array, toxic: np.ndarray, rounds: int = 50) -> ToxicityM
     return model
 
 
+def _chance(model: ToxicityModel, toxic: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """The score of each text from its tokens' probabilities."""
+    return 1 / (1 + np.exp(-np.clip(_document_features(toxic, words) @ model.document, -30, 30)))
+
+
 SCORE_SCHEMA = "id long, score double, spans array<struct<start:int,end:int,probability:double>>"
 
 
@@ -187,8 +192,6 @@ def _scorer(model: ToxicityModel):
             for first, end, data, offsets in text_blocks(batch.column(1)):
                 features, starts, ends, words = tokens(data, offsets)
                 toxic, _, _ = marginals(model.weights[features].sum(0), *_chains(words), model.transitions, model.start)
-                inputs = _document_features(toxic, words)
-                chance = 1 / (1 + np.exp(-np.clip(inputs @ model.document, -30, 30)))
                 hits = np.flatnonzero(toxic >= 0.5)
                 spans = [[] for _ in range(end - first)]
                 if len(hits):
@@ -198,7 +201,7 @@ def _scorer(model: ToxicityModel):
                     for k, a, b, p in zip(owner.tolist(), (characters[starts[hits]] - base).tolist(),
                                           (characters[ends[hits]] - base).tolist(), toxic[hits].tolist(), strict=True):
                         spans[k].append({"start": a, "end": b, "probability": p})
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, end - first), pa.array(chance),
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, end - first), pa.array(_chance(model, toxic, words)),
                                                   pa.array(spans, kind)], names=["id", "score", "spans"])
 
     return score
@@ -228,6 +231,19 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
     return source.mapInArrow(_scorer(model), SCORE_SCHEMA)
 
 
+def drop_toxic(docs: DataFrame, model: ToxicityModel, text_col: str = "text", threshold: float = THRESHOLD) -> DataFrame:
+    """``docs`` without the documents that score ``threshold`` or more, all columns kept."""
+    def score(texts: pa.Array) -> pa.Array:
+        tokens, parts = _Tokens(), [np.zeros(0)]
+        for _, _, data, offsets in text_blocks(texts):
+            features, _, _, words = tokens(data, offsets)
+            toxic, _, _ = marginals(model.weights[features].sum(0), *_chains(words), model.transitions, model.start)
+            parts.append(_chance(model, toxic, words))
+        return pa.array(np.concatenate(parts))
+
+    return docs.where(F.arrow_udf(score, "double")(F.col(text_col).cast("string")) < threshold)
+
+
 def held_out(doc_id: str = "doc_id") -> Column:
     """Whether a document's label is kept from training: one in four, by a checksum of its id."""
     return F.crc32(F.col(doc_id).cast("string")) % 4 == 2
