@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
 
 
 def pack(columns: Iterable[np.ndarray]) -> bytes:
@@ -33,3 +34,28 @@ def prime_from(n: int) -> int:
     while any(n % k == 0 for k in range(2, int(n ** 0.5) + 1)):
         n += 1
     return n
+
+
+def by_key(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[tuple]]]:
+    """The other columns' values for each key in the first column, from rows sorted by it."""
+    current, held = None, []
+    for batch in batches:
+        for key, *values in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            if key != current and held:
+                yield current, held
+                held = []
+            current = key
+            held.append(values)
+    if held:
+        yield current, held
+
+
+def by_home(columns: list[np.ndarray], homes: int) -> Iterator[tuple[int, bytes]]:
+    """Records whose first column is a document id, packed for the home group of each id."""
+    home = np.mod(columns[0], homes)
+    order = np.argsort(home, kind="stable")
+    home = home[order]
+    columns = [c[order] for c in columns]
+    cuts = np.concatenate([[0], np.flatnonzero(home[1:] != home[:-1]) + 1, [len(home)]]) if len(home) else [0]
+    for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+        yield int(home[a]), pack(c[a:b] for c in columns)

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.arrays import BASE, BLOCK, byte_codes, mix, text_blocks
-from marketlens.llm.packing import joined, pack, prime_from, unpack
+from marketlens.llm.packing import by_home, by_key, joined, pack, prime_from, unpack
 from marketlens.session import ensure_checkpoint_dir
 
 LENGTH = 50
@@ -124,33 +124,8 @@ def _run_maker(buckets: int):
     return make
 
 
-def _by_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[tuple]]]:
-    """The binary values of each bucket, from rows sorted by bucket."""
-    current, held = None, []
-    for batch in batches:
-        for bucket, *values in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            if bucket != current and held:
-                yield current, held
-                held = []
-            current = bucket
-            held.append(values)
-    if held:
-        yield current, held
-
-
-def _homes(columns: list[np.ndarray], homes: int) -> Iterator[tuple[int, bytes]]:
-    """Records whose first column is a document id, packed for the home group of each id."""
-    home = np.mod(columns[0], homes)
-    order = np.argsort(home, kind="stable")
-    home = home[order]
-    columns = [c[order] for c in columns]
-    cuts = np.concatenate([[0], np.flatnonzero(home[1:] != home[:-1]) + 1, [len(home)]]) if len(home) else [0]
-    for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-        yield int(home[a]), pack(c[a:b] for c in columns)
-
-
 def _home_rows(spans: list[np.ndarray], loose: list[np.ndarray], homes: int) -> pa.RecordBatch:
-    rows = [(h, v, b"") for h, v in _homes(spans, homes)] + [(h, b"", v) for h, v in _homes(loose, homes)]
+    rows = [(h, v, b"") for h, v in by_home(spans, homes)] + [(h, b"", v) for h, v in by_home(loose, homes)]
     home, first, second = zip(*rows, strict=True) if rows else ((), (), ())
     return pa.RecordBatch.from_arrays([pa.array(home, pa.int64()), pa.array(first, pa.binary()),
                                        pa.array(second, pa.binary())], names=["home", "spans", "loose"])
@@ -159,7 +134,7 @@ def _home_rows(spans: list[np.ndarray], loose: list[np.ndarray], homes: int) ->
 def _bucket_sorter(homes: int):
     """Sort one bucket of runs: runs tied with an earlier document are repeats, differing runs stay loose."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, values in _by_bucket(batches):
+        for _, values in by_key(batches):
             sample, name, doc, start, length = joined([unpack(v[0], RUN) for v in values], RUN)
             spans = joined([unpack(v[1], SPAN) for v in values], SPAN)
             if len(sample):
@@ -233,7 +208,7 @@ def _window_maker(buckets: int):
 def _window_sorter(homes: int):
     """Sort one bucket of single windows and return those that tie with an earlier document, joined into spans."""
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, values in _by_bucket(batches):
+        for _, values in by_key(batches):
             sample, name, doc, start = joined([unpack(v[0], WINDOW) for v in values], WINDOW)
             order = np.lexsort((doc, name, sample))
             fresh = np.ones(len(order), bool)
