@@ -9,18 +9,29 @@ import pyarrow as pa
 
 
 def pack(columns: Iterable[np.ndarray]) -> bytes:
-    """Equally long columns as bytes, each laid out byte plane by byte plane so that high zero bytes compress away."""
-    return b"".join(np.ascontiguousarray(c).view(np.uint8).reshape(-1, c.dtype.itemsize).T.tobytes() for c in columns)
+    """Equally long columns as bytes: the length, then each column byte plane by byte plane.
+
+    High planes that hold only zeros are left out, so small numbers take few bytes.
+    """
+    parts = []
+    for column in columns:
+        planes = np.ascontiguousarray(column).view(np.uint8).reshape(-1, column.dtype.itemsize).T
+        used = len(planes)
+        while used and not planes[used - 1].any():
+            used -= 1
+        parts += [b"" if parts else len(column).to_bytes(4, "little"), bytes([used]), planes[:used].tobytes()]
+    return b"".join(parts)
 
 
 def unpack(data: bytes, types: list[type]) -> list[np.ndarray]:
     """The columns that :func:`pack` was given."""
-    widths = [np.dtype(t).itemsize for t in types]
-    n = len(data) // sum(widths)
-    raw, at, columns = np.frombuffer(data, np.uint8), 0, []
-    for kind, width in zip(types, widths, strict=True):
-        columns.append(np.ascontiguousarray(raw[at:at + n * width].reshape(width, n).T).view(kind).reshape(-1))
-        at += n * width
+    n, at, raw, columns = int.from_bytes(data[:4], "little"), 4, np.frombuffer(data, np.uint8), []
+    for kind in types:
+        used = data[at]
+        column = np.zeros((n, np.dtype(kind).itemsize), np.uint8)
+        column[:, :used] = raw[at + 1:at + 1 + used * n].reshape(used, n).T
+        columns.append(column.view(kind).reshape(-1))
+        at += 1 + used * n
     return columns
 
 

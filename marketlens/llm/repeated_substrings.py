@@ -33,6 +33,8 @@ from marketlens.session import ensure_checkpoint_dir
 LENGTH = 50
 #: Bytes whose hash decides where a window is sampled; long enough to be rare by chance in prose.
 SAMPLE = 20
+#: Runs that a task sorts before it sends them on.
+HELD_RUNS = 1 << 20
 RUN = [np.uint32, np.uint64, np.int64, np.int32, np.int32]
 SPAN = [np.int64, np.int32, np.int32]
 WINDOW = [np.uint64, np.uint64, np.int64, np.int32]
@@ -87,39 +89,48 @@ def _runs(windows: _Windows, data: np.ndarray, offsets: np.ndarray, ids: np.ndar
     at = np.flatnonzero(fresh)
     lengths = np.diff(np.append(at, total))
     owner = np.searchsorted(first + counts, at, side="right")
-    return [least[at], windows.named(starts[at], lengths + LENGTH - 1), ids[owner],
+    return [least[at], windows.named(starts[at], lengths + LENGTH - 1) >> np.uint64(8), ids[owner],
             (starts[at] - offsets[owner]).astype(np.int32), lengths.astype(np.int32)]
 
 
+def _bucketed(parts: list[list[np.ndarray]], buckets: int) -> pa.RecordBatch:
+    """Runs packed for their buckets; runs that tie with another document here are settled and travel as spans."""
+    sample, name, doc, start, length = joined(parts, [np.uint64, *RUN[1:]])
+    order = np.lexsort((doc, name, sample))
+    sample, name, doc, start, length = (c[order] for c in (sample, name, doc, start, length))
+    fresh = np.ones(len(sample), bool)
+    fresh[1:] = (sample[1:] != sample[:-1]) | (name[1:] != name[:-1])
+    at = np.flatnonzero(fresh)
+    settled = doc > np.repeat(doc[at], np.diff(np.append(at, len(doc))))
+    share = (1 << 64) // buckets + 1
+    edges = np.array([k * share for k in range(1, buckets)], np.uint64)
+    cuts = [0, *np.searchsorted(sample, edges).tolist(), len(sample)]
+    rows = ([], [], [])
+    for bucket, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
+        if a == b:
+            continue
+        done, near = settled[a:b], (sample[a:b] - np.uint64(bucket * share))
+        near = (near // np.uint64(share // (1 << 32) + 1)).astype(np.uint32)
+        rows[0].append(bucket)
+        rows[1].append(pack(c[~done] for c in (near, name[a:b], doc[a:b], start[a:b], length[a:b])))
+        rows[2].append(pack(c[a:b][done] for c in (doc, start, length)))
+    return pa.RecordBatch.from_arrays([pa.array(rows[0], pa.int32()), pa.array(rows[1], pa.binary()), pa.array(rows[2], pa.binary())],
+                                      names=["bucket", "runs", "settled"])
+
+
 def _run_maker(buckets: int):
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        windows = _Windows()
+        windows, parts, held = _Windows(), [], 0
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
-            parts = [_runs(windows, data, offsets, ids[first:end])
-                     for first, end, data, offsets in text_blocks(batch.column(1))]
-            sample, name, doc, start, length = joined(parts, [np.uint64, *RUN[1:]])
-            order = np.lexsort((doc, name, sample))
-            sample, name, doc, start, length = (c[order] for c in (sample, name, doc, start, length))
-            fresh = np.ones(len(sample), bool)
-            fresh[1:] = (sample[1:] != sample[:-1]) | (name[1:] != name[:-1])
-            at = np.flatnonzero(fresh)
-            settled = doc > np.repeat(doc[at], np.diff(np.append(at, len(doc)))) if len(doc) else fresh
-            share = (1 << 64) // buckets + 1
-            edges = np.array([k * share for k in range(1, buckets)], np.uint64)
-            cuts = [0, *np.searchsorted(sample, edges).tolist(), len(sample)]
-            rows = ([], [], [])
-            for bucket, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
-                if a == b:
-                    continue
-                done, near = settled[a:b], (sample[a:b] - np.uint64(bucket * share))
-                near = (near // np.uint64(share // (1 << 32) + 1)).astype(np.uint32)
-                rows[0].append(bucket)
-                rows[1].append(pack(c[~done] for c in (near, name[a:b], doc[a:b], start[a:b], length[a:b])))
-                rows[2].append(pack(c[a:b][done] for c in (doc, start, length)))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(rows[0], pa.int32()), pa.array(rows[1], pa.binary()), pa.array(rows[2], pa.binary())],
-                names=["bucket", "runs", "settled"])
+            for first, end, data, offsets in text_blocks(batch.column(1)):
+                parts.append(_runs(windows, data, offsets, ids[first:end]))
+                held += len(parts[-1][0])
+                if held >= HELD_RUNS:
+                    yield _bucketed(parts, buckets)
+                    parts, held = [], 0
+        if held:
+            yield _bucketed(parts, buckets)
 
     return make
 
@@ -131,9 +142,23 @@ def _home_rows(spans: list[np.ndarray], loose: list[np.ndarray], homes: int) ->
                                        pa.array(second, pa.binary())], names=["home", "spans", "loose"])
 
 
+def _by_homes(found: Iterator[tuple[list[np.ndarray], list[np.ndarray]]], homes: int) -> Iterator[pa.RecordBatch]:
+    """Spans and loose runs of several buckets, gathered and packed for the home group of their documents."""
+    spans, loose, held = [], [], 0
+    for some, open_runs in found:
+        spans.append(some)
+        loose.append(open_runs)
+        held += len(some[0]) + len(open_runs[0])
+        if held >= HELD_RUNS:
+            yield _home_rows(joined(spans, SPAN), joined(loose, SPAN), homes)
+            spans, loose, held = [], [], 0
+    if held:
+        yield _home_rows(joined(spans, SPAN), joined(loose, SPAN), homes)
+
+
 def _bucket_sorter(homes: int):
     """Sort one bucket of runs: runs tied with an earlier document are repeats, differing runs stay loose."""
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[np.ndarray], list[np.ndarray]]]:
         for _, values in by_key(batches):
             sample, name, doc, start, length = joined([unpack(v[0], RUN) for v in values], RUN)
             spans = joined([unpack(v[1], SPAN) for v in values], SPAN)
@@ -151,11 +176,11 @@ def _bucket_sorter(homes: int):
                 shared = np.minimum.reduceat(doc, at) < np.maximum.reduceat(doc, at)
                 loose = np.repeat(mixed & shared, sizes) & ~repeat
                 spans = [np.concatenate([s, c[repeat]]) for s, c in zip(spans, (doc, start, length), strict=True)]
-                yield _home_rows(spans, [c[loose] for c in (doc, start, length)], homes)
+                yield spans, [c[loose] for c in (doc, start, length)]
             elif len(spans[0]):
-                yield _home_rows(spans, [c[:0] for c in spans], homes)
+                yield spans, [c[:0] for c in spans]
 
-    return work
+    return lambda batches: _by_homes(sort(batches), homes)
 
 
 def _texts(table: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -192,7 +217,8 @@ def _window_maker(buckets: int):
                 inner = np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)
                 start, place = np.repeat(start, length) + inner, np.repeat(place, length)
                 at = offsets[place] + start
-                parts.append([windows.samples()[at], windows.named(at, LENGTH), ids[place], start.astype(np.int32)])
+                sample, name = windows.samples()[at] >> np.uint64(16), windows.named(at, LENGTH) >> np.uint64(16)
+                parts.append([sample, name, ids[place], start.astype(np.int32)])
         sample, name, doc, start = joined(parts, WINDOW)
         bucket = (sample % np.uint64(buckets)).astype(np.int32)
         order = np.argsort(bucket, kind="stable")
@@ -207,7 +233,7 @@ def _window_maker(buckets: int):
 
 def _window_sorter(homes: int):
     """Sort one bucket of single windows and return those that tie with an earlier document, joined into spans."""
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[np.ndarray], list[np.ndarray]]]:
         for _, values in by_key(batches):
             sample, name, doc, start = joined([unpack(v[0], WINDOW) for v in values], WINDOW)
             order = np.lexsort((doc, name, sample))
@@ -224,9 +250,9 @@ def _window_sorter(homes: int):
             at = np.flatnonzero(fresh)
             last = np.append(at[1:], len(doc)) - 1 if len(doc) else at
             spans = [doc[at], start[at], (start[last] - start[at] + 1).astype(np.int32)]
-            yield _home_rows(spans, [c[:0] for c in spans], homes)
+            yield spans, [c[:0] for c in spans]
 
-    return work
+    return lambda batches: _by_homes(sort(batches), homes)
 
 
 KEPT_SCHEMA = "id long, n_bytes long, n_removed long, n_spans long, kept binary"
@@ -273,7 +299,7 @@ def remove_repeated_substrings(docs: DataFrame, id_col: str = "doc_id", text_col
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    buckets, homes = 8 * parts, prime_from(16 * parts)
+    buckets, homes = 8 * parts, prime_from(4 * parts)
     source = docs.select(F.col(id_col).cast("long").alias("id"),
                          F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     known = source.where("id is not null")
