@@ -108,7 +108,7 @@ def shingles(names: np.ndarray, first: np.ndarray, width: int) -> tuple[np.ndarr
     counts = np.diff(first)
     n = len(names)
     rolled = np.zeros(n, np.uint64)
-    for k in range(width):
+    for k in range(min(width, n)):
         rolled[:n - k] = rolled[:n - k] * np.uint64(BASE) + names[k:]
     rolled = mix(rolled)
     short = np.flatnonzero((counts > 0) & (counts < width))

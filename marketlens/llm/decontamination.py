@@ -31,6 +31,8 @@ NEAR = 0.3
 COMMON_SHARE = 0.6
 ANSWER_WORDS = 6
 ANSWER_SHARE = 0.5
+#: A word in more than one cell of eight, and in at least a hundred, says nothing about the topic.
+COMMON_CELLS = (1 / 8, 100)
 TABLE_BITS = 20
 SEPARATORS = bytes(b for b in range(128) if not chr(b).isalnum())
 
@@ -135,12 +137,13 @@ def common_words(item: list[int], text: list[int]) -> int:
 
 
 def _searcher(vocabulary: Vocabulary, idf: np.ndarray, basis: np.ndarray, latent: np.ndarray, item_ids: list[int],
-              item_words: list[list[int]]):
-    usual = float(np.median(idf)) ** 2
+              item_words: list[list[int]], seen: np.ndarray):
+    usual, squares = float(np.median(idf)) ** 2, idf ** 2
     telling = []
     for words in item_words:
-        weight = {w: idf[vocabulary.places(np.array([w], np.uint64))[0]] for w in words}
-        telling.append(sorted(weight, key=lambda w: (-weight[w], w))[:ANSWER_WORDS])
+        place = dict(zip(words, vocabulary.places(np.array(words, np.uint64)).tolist(), strict=True))
+        # A word that the corpus lacks would rank first but cannot speak for any text.
+        telling.append(sorted((w for w in place if seen[place[w]]), key=lambda w: (-idf[place[w]], w))[:ANSWER_WORDS])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(SEPARATORS)
@@ -154,9 +157,10 @@ def _searcher(vocabulary: Vocabulary, idf: np.ndarray, basis: np.ndarray, latent
                     continue
                 starts, text = _cells(words)
                 found = vocabulary.places(names)
-                known = found >= 0
-                mass = np.add.reduceat(np.where(known, idf[found] ** 2, usual), starts)
-                reach = np.add.reduceat(np.where(known, idf[found] ** 2, 0.0), starts)
+                weight = np.where(found >= 0, squares[found], 0.0)
+                known = weight > 0
+                mass = np.add.reduceat(np.where(found >= 0, weight, usual), starts)
+                reach = np.add.reduceat(weight, starts)
                 follows = np.append(text[1:] == text[:-1], False)
                 norm = mass + np.append(mass[1:], 0) * follows
                 held = reach + np.append(reach[1:], 0) * follows
@@ -176,7 +180,7 @@ def _searcher(vocabulary: Vocabulary, idf: np.ndarray, basis: np.ndarray, latent
                     part = weights[found[use[at[a]:stop]]]
                     vectors[filled[a:a + 2048]] = np.add.reduceat(part, at[a:a + 2048] - at[a])
                 passages = vectors[open_passages] + vectors[open_passages + 1] * follows[open_passages, None]
-                near = passages @ latent.T / np.sqrt(norm[open_passages])[:, None]
+                near = passages @ latent.T / np.sqrt(np.maximum(norm[open_passages], 1e-9))[:, None]
                 for p, item in zip(*np.nonzero(near >= NEAR), strict=True):
                     place, size = open_passages[p], len(item_words[item])
                     owner = text[place]
@@ -186,7 +190,7 @@ def _searcher(vocabulary: Vocabulary, idf: np.ndarray, basis: np.ndarray, latent
                     share = common_words(item_words[item], around) / size
                     if share < COMMON_SHARE:
                         continue
-                    answer = len(set(telling[item]).intersection(around)) / len(telling[item])
+                    answer = len(set(telling[item]).intersection(around)) / max(len(telling[item]), 1)
                     key, value = (first + owner, item), (share, answer, float(near[p, item]), int(starts[place] - words[owner]))
                     if answer >= ANSWER_SHARE and value > best.get(key, (0.0,)):
                         best[key] = value
@@ -233,11 +237,13 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
                     .groupBy("word").agg(F.sum("cells").alias("cells")).collect()):
             counts[row.word] = row.cells
         idf = np.log((counts[-1] + 1) / (counts[:-1] + 1)) + 0.01
+        idf[(counts[:-1] > COMMON_CELLS[0] * counts[-1]) & (counts[:-1] >= COMMON_CELLS[1])] = 0
         rank = min(RANK, len(kept), len(idf))
         basis = latent_space(block, vocabulary, idf, rank)
         latent = _weighted(rows.column("body").take(kept), vocabulary, idf) @ basis
         matches = source.mapInArrow(
-            _searcher(vocabulary, idf, basis, latent, rows.column("item").take(kept).to_pylist(), [item_words[i] for i in kept]),
+            _searcher(vocabulary, idf, basis, latent, rows.column("item").take(kept).to_pylist(), [item_words[i] for i in kept],
+                      counts[:-1] > 0),
             MATCH_SCHEMA)
         found = matches if found is None else found.union(matches)
     return found if found is not None else spark.createDataFrame([], MATCH_SCHEMA)

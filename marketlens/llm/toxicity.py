@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from marketlens.llm.arrays import WordHasher, text_blocks
 
 #: At most this many labelled documents are used to fit the model, chosen by a hash of their id.
-FIT_DOCUMENTS = 5000
+FIT_DOCUMENTS = 3000
 CHAIN = 64
 SLOTS = 1 << 18
 BEGINNINGS = (5,)
