@@ -3,178 +3,84 @@
 ``exact_quantiles`` gives linearly interpolated quantiles computed as
 ``a + (b - a) * f`` from the two bracketing order statistics, the arithmetic
 NumPy, pandas and DuckDB use, so rounded quantiles agree with them to the
-last bit.  When a column (or each of a few groups) has few distinct values,
-the order statistics come from one ``percentile_disc`` aggregate.  Otherwise
-the data is reduced to a histogram of distinct values per group, the
-histogram is range-partitioned by (group, value), and running counts are taken
-inside each range partition, with a small table of per-partition totals
-supplying each partition's offset.  No task ever holds more than one range
-partition, so near-unique values (ids, per-client totals) scale like a sort.
-The histogram is persisted while the quantiles are computed, so both uses see
-the same range partitioning, and the result (a few numbers per group) is
-returned as a small DataFrame.
+last bit.  There is one method for every size: the data is reduced to a
+histogram of distinct values per group, the histogram is range-partitioned by
+(group, value), and running counts are taken inside each range partition, with
+a small table of per-partition totals supplying each partition's offset.  No
+task ever holds more than one range partition, and nothing per group reaches
+the driver.  The histogram is checkpointed, so that its partition numbers hold
+for both of its uses.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Columns with more distinct values than this use the range-partitioned histogram
-# instead of a single aggregation buffer of distinct values.
-DISTINCT_LIMIT = 200_000
-
-
-# Grouped quantiles over at most this many groups take one aggregate pass.
-MAX_FAST_GROUPS = 64
+from marketlens.session import ensure_checkpoint_dir
 
 
 def exact_quantiles(df: DataFrame, value: Column | str, probs: Mapping[str, float],
                     by: Sequence[str] = ()) -> DataFrame:
-    """Linearly interpolated quantiles of ``value`` per group ``by`` (computed now).
+    """Linearly interpolated quantiles of ``value`` per group ``by``.
 
-    Returns one row per group (one row in all when ``by`` is empty) with a
-    column per entry of ``probs`` plus ``_n``, the number of non-null values.
-    A group without values gets NULL quantiles (and no row when grouped).
-    Few groups with few distinct values each are served by one aggregate of
-    ``percentile_disc`` order statistics; otherwise by the range-partitioned
-    histogram.
+    Returns one row per group, a NULL group included, with a column per entry
+    of ``probs`` plus ``_n``, the number of non-null values.  Groups without
+    values give no row; without ``by`` there is always one row, with NULL
+    quantiles if nothing has a value.
     """
-    v = F.col(value) if isinstance(value, str) else value
+    ensure_checkpoint_dir(df.sparkSession)
     keys = list(by)
-    if keys:
-        fast = _few_group_quantiles(df, v, probs, keys)
-        if fast is not None:
-            return fast
-    return _histogram_quantiles(df, v, probs, keys)
-
-
-def _few_group_quantiles(df: DataFrame, v: Column, probs: Mapping[str, float],
-                         keys: list[str]) -> DataFrame | None:
-    spark = df.sparkSession
-    sizes = (df.select(*keys, v.cast("double").alias("_v")).where(F.col("_v").isNotNull())
-             .groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.approx_count_distinct("_v", 0.05).alias("_d"))
-             .limit(MAX_FAST_GROUPS + 1).collect())
-    if len(sizes) > MAX_FAST_GROUPS or any(r["_d"] > DISTINCT_LIMIT for r in sizes):
-        return None
-    masked = df.select(*[F.when(_all_equal(keys, r), v.cast("double")).alias(f"_g{i}")
-                         for i, r in enumerate(sizes)])
-    exprs, plan = [], []
-    for i, r in enumerate(sizes):
-        n = r["_n"]
-        for name, p in probs.items():
-            pos = (n - 1) * float(p)
-            lo, hi = math.floor(pos), math.ceil(pos)
-            k = len(exprs)
-            exprs += [_order_statistic(f"_g{i}", lo, n).alias(f"o{k}"), _order_statistic(f"_g{i}", hi, n).alias(f"o{k + 1}")]
-            plan.append((i, name, pos - lo, f"o{k}", f"o{k + 1}"))
-    row = masked.agg(*exprs).first() if exprs else None
-    values = {(i, name): row[a] + (row[b] - row[a]) * frac for i, name, frac, a, b in plan}
-    key_types = {f.name: f.dataType.simpleString() for f in df.schema.fields if f.name in keys}
-    schema = ", ".join([f"`{k}` {key_types.get(k, 'string')}" for k in keys] + ["_n bigint"]
-                       + [f"`{name}` double" for name in probs])
-    data = [tuple(r[k] for k in keys) + (r["_n"],) + tuple(values[(i, name)] for name in probs)
-            for i, r in enumerate(sizes)]
-    return spark.createDataFrame(data, schema)
-
-
-def _all_equal(keys: list[str], row) -> Column:
-    test = F.lit(True)
-    for k in keys:
-        test = test & F.col(k).eqNullSafe(F.lit(row[k]))
-    return test
-
-
-def _histogram_quantiles(df: DataFrame, v: Column, probs: Mapping[str, float], keys: list[str]) -> DataFrame:
-    spark = df.sparkSession
+    v = F.col(value) if isinstance(value, str) else value
     hist = (df.select(*keys, v.cast("double").alias("_v")).where(F.col("_v").isNotNull())
             .groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c")))
     ranged = (hist.repartitionByRange(*[F.col(k) for k in keys], F.col("_v"))
-              .withColumn("_p", F.spark_partition_id()).persist(StorageLevel.MEMORY_AND_DISK))
-    try:
-        blocks = ranged.groupBy(*keys, "_p").agg(F.sum("_c").alias("_s"))
-        before = Window.partitionBy(*keys).orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
-        blocks = (blocks.withColumn("_off", F.coalesce(F.sum("_s").over(before), F.lit(0)))
-                  .withColumn("_n", F.sum("_s").over(Window.partitionBy(*keys))).drop("_s"))
-        local = Window.partitionBy(*keys, "_p").orderBy("_v").rowsBetween(Window.unboundedPreceding,
-                                                                           Window.currentRow)
-        cum = (ranged.withColumn("_local", F.sum("_c").over(local)).join(blocks, keys + ["_p"])
-               .withColumn("_cum", F.col("_off") + F.col("_local")))
-        aggs = [F.first("_n").alias("_n")]
-        for name, p in probs.items():
-            pos = (F.col("_n") - 1).cast("double") * F.lit(float(p))
-            aggs += [F.min(F.when(F.col("_cum") > F.floor(pos), F.col("_v"))).alias(f"_{name}_lo"),
-                     F.min(F.when(F.col("_cum") > F.ceil(pos), F.col("_v"))).alias(f"_{name}_hi"),
-                     F.first(pos - F.floor(pos)).alias(f"_{name}_f")]
-        grouped = cum.groupBy(*keys).agg(*aggs) if keys else cum.agg(*aggs)
-        out = [F.col(k) for k in keys] + [F.col("_n")]
-        for name in probs:
-            lo, hi, frac = F.col(f"_{name}_lo"), F.col(f"_{name}_hi"), F.col(f"_{name}_f")
-            out.append((lo + (hi - lo) * frac).alias(name))
-        result = grouped.select(*out)
-        rows, schema = result.collect(), result.schema
-    finally:
-        ranged.unpersist()
-    return spark.createDataFrame(rows, schema)
-
-
-def pearson(x: Column | str, y: Column | str) -> Column:
-    """Pearson correlation over rows where both are present; NULL for a constant side or < 2 rows."""
-    xc = F.col(x) if isinstance(x, str) else x
-    yc = F.col(y) if isinstance(y, str) else y
-    sxy, sxx, syy = F.regr_sxy(yc, xc), F.regr_sxx(yc, xc), F.regr_syy(yc, xc)
-    return F.when((sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
+              .withColumn("_p", F.spark_partition_id()).checkpoint())
+    before = Window.partitionBy(*keys).orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (ranged.groupBy(*keys, "_p").agg(F.sum("_c").alias("_s"))
+              .select(*[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)], F.col("_p").alias("_block"),
+                      F.coalesce(F.sum("_s").over(before), F.lit(0)).alias("_off"),
+                      F.sum("_s").over(Window.partitionBy(*keys)).alias("_n")))
+    local = Window.partitionBy(*keys, "_p").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    same = F.col("_p") == F.col("_block")
+    for i, k in enumerate(keys):
+        same = same & F.col(k).eqNullSafe(F.col(f"_key{i}"))
+    cum = ranged.withColumn("_local", F.sum("_c").over(local)).join(blocks, same).withColumn("_cum", F.col("_off") + F.col("_local"))
+    aggs = [F.coalesce(F.first("_n"), F.lit(0)).alias("_n")]
+    for name, p in probs.items():
+        pos = (F.col("_n") - 1).cast("double") * F.lit(float(p))
+        aggs += [F.min(F.when(F.col("_cum") > F.floor(pos), F.col("_v"))).alias(f"_{name}_lo"),
+                 F.min(F.when(F.col("_cum") > F.ceil(pos), F.col("_v"))).alias(f"_{name}_hi"),
+                 F.first(pos - F.floor(pos)).alias(f"_{name}_f")]
+    grouped = cum.groupBy(*keys).agg(*aggs) if keys else cum.agg(*aggs)
+    out = [F.col(k) for k in keys] + [F.col("_n")]
+    for name in probs:
+        lo, hi = F.col(f"_{name}_lo"), F.col(f"_{name}_hi")
+        out.append((lo + (hi - lo) * F.col(f"_{name}_f")).alias(name))
+    return grouped.select(*out)
 
 
 def feature_quantiles(df: DataFrame, features: Sequence[str], probs: Mapping[str, float]) -> dict[str, dict]:
-    """Exact quantiles of several columns over all rows, as {column: {name: value}}.
-
-    One pass counts each column's values and estimates its distinct values.
-    Columns with at most ``DISTINCT_LIMIT`` distinct values take their two
-    bracketing order statistics from ``percentile_disc`` (whose buffer holds
-    the distinct values), all in one more pass; near-unique columns use the
-    range-partitioned histogram of :func:`exact_quantiles`.
-    """
+    """Exact quantiles of several columns over all rows, as {column: {name: value}}, computed together."""
     if not features:
         return {}
-    cols = {c: F.col(f"`{c}`").cast("double") for c in features}
-    stats = df.agg(*[F.count(cols[c]).alias(f"n{i}") for i, c in enumerate(features)],
-                   *[F.approx_count_distinct(cols[c], 0.05).alias(f"d{i}") for i, c in enumerate(features)]).first()
-    result: dict[str, dict] = {}
-    exprs, plan = [], []
-    for i, c in enumerate(features):
-        n = stats[f"n{i}"]
-        if n == 0:
-            result[c] = {name: None for name in probs}
-        elif stats[f"d{i}"] > DISTINCT_LIMIT:
-            row = exact_quantiles(df, cols[c], probs).first()
-            result[c] = {name: row[name] for name in probs}
-        else:
-            for name, p in probs.items():
-                pos = (n - 1) * float(p)
-                lo, hi = math.floor(pos), math.ceil(pos)
-                k = len(exprs)
-                exprs += [_order_statistic(c, lo, n).alias(f"o{k}"),
-                          _order_statistic(c, hi, n).alias(f"o{k + 1}")]
-                plan.append((c, name, pos - lo, f"o{k}", f"o{k + 1}"))
-    if exprs:
-        row = df.agg(*exprs).first()
-        for c, name, frac, lo_name, hi_name in plan:
-            lo, hi = row[lo_name], row[hi_name]
-            result.setdefault(c, {})[name] = lo + (hi - lo) * frac
-    return {c: result[c] for c in features}
-
-
-def _order_statistic(column: str, rank: int, n: int) -> Column:
-    """The value at 0-based ``rank`` among ``n`` non-null values of ``column`` (a data value)."""
-    share = repr((rank + 0.5) / n)
-    return F.expr(f"percentile_disc({share}) WITHIN GROUP (ORDER BY CAST(`{column}` AS DOUBLE))")
+    names = [f"_f{i}" for i in range(len(features))]
+    long = (df.select(*[F.col(f"`{c}`").cast("double").alias(n) for n, c in zip(names, features, strict=True)])
+            .unpivot([], names, "_feature", "_value"))
+    rows = {r["_feature"]: r for r in exact_quantiles(long, "_value", probs, by=["_feature"]).collect()}
+    return {c: {p: rows[n][p] if n in rows else None for p in probs} for n, c in zip(names, features, strict=True)}
 
 
 def column_quantiles(df: DataFrame, column: str, probs: Mapping[str, float]) -> dict:
     """Exact quantiles of one column over all rows, as {name: value}."""
     return feature_quantiles(df, [column], probs)[column]
+
+
+def pearson(x: Column | str, y: Column | str) -> Column:
+    """Pearson correlation over rows where both are present; NULL for a constant side or < 2 rows."""
+    xc = F.col(x) if isinstance(x, str) else x
+    yc = F.col(y) if isinstance(y, str) else y
+    sxy, sxx, syy = F.regr_sxy(yc, xc), F.regr_sxx(yc, xc), F.regr_syy(yc, xc)
+    return F.when((sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))

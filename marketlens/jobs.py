@@ -348,8 +348,15 @@ def standardize_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_worker_features(spark: SparkSession, root: str) -> DataFrame:
-    """Audit row of the full cleaning sequence on worker profiles (target: profile rating)."""
-    _, audit, _ = cleaning.clean_worker_features(_ds(spark, root, "workers"))
+    """Audit row of the full cleaning sequence on worker profiles (target: profile rating).
+
+    The cleaned table and the fitted statistics are kept in the work folder,
+    under ``worker-features``, for later training and scoring.
+    """
+    cleaned, audit, model = cleaning.clean_worker_features(_ds(spark, root, "workers"))
+    folder = f"{work_dir(spark)}/worker-features/{source_tag(root)}"
+    cleaned.write.mode("overwrite").parquet(f"{folder}/table")
+    model.save(spark, f"{folder}/cleaning")
     return audit
 
 
@@ -561,3 +568,18 @@ def monthly_service_revenue(spark: SparkSession, root: str) -> DataFrame:
 def acceptance_latency(spark: SparkSession, root: str) -> DataFrame:
     """Per service: accepted orders and mean hours until acceptance."""
     return services.acceptance_latency(_ds(spark, root, "orders"))
+
+
+def worker_utilisation(spark: SparkSession, root: str) -> DataFrame:
+    """Completed orders per worker and month against the profile's completed jobs."""
+    return workforce.worker_utilisation(_ds(spark, root, "orders", "workers"))
+
+
+def repeat_interval(spark: SparkSession, root: str) -> DataFrame:
+    """Days between a client's consecutive orders, per client segment."""
+    return customers.repeat_interval(_ds(spark, root, "orders"))
+
+
+def review_text_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Share of reviews with usable text per service and month."""
+    return services.review_text_coverage(_ds(spark, root, "reviews"))

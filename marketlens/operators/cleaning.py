@@ -24,9 +24,10 @@ Quantiles interpolate linearly between order statistics.
 from __future__ import annotations
 
 import dataclasses
+import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
@@ -135,6 +136,20 @@ class CleaningModel:
             out = out.where(within_band(c, lo, hi))
         return standardize(clip(out, self.clips), self.scales)
 
+    def prepare(self, df: DataFrame) -> DataFrame:
+        """New rows in the form a model was trained on: gaps filled, clipped and scaled, none dropped."""
+        filled = fill_values(fill_values(df, self.medians), self.modes)
+        return standardize(clip(filled, self.clips), self.scales)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Keep the fitted statistics as one row of JSON."""
+        row = [(json.dumps(dataclasses.asdict(self)),)]
+        spark.createDataFrame(row, "statistics string").write.mode("overwrite").parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> CleaningModel:
+        return cls(**json.loads(spark.read.parquet(path).first()["statistics"]))
+
 
 class FeatureCleaner:
     """Fits the seven cleaning steps; ``features`` default to every numeric non-target column."""

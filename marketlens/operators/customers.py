@@ -7,12 +7,13 @@ aggregate instead of skewing a join partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions import clean, hours_between, status_key, weekday_index
+from marketlens.functions import clean, hours_between, month_of, status_key, weekday_index
 from marketlens.functions import sql as q
 from marketlens.functions.expressions import MONEY
+from marketlens.functions.stats import exact_quantiles
 from marketlens.operators.filters import filter_date_range, filter_governorate, narrow_clients
 from marketlens.sources.tables import Marketplace
 
@@ -28,15 +29,13 @@ def client_totals(ds: Marketplace) -> DataFrame:
                  F.count_if(status_key() == "CANCELLED").alias("cancelled")))
 
 
-def customer_segmentation(ds: Marketplace, vip_orders: int = 3, loyal_orders: int = 2) -> DataFrame:
-    """Segment every ordering client; the first matching rule wins.
+def client_segments(ds: Marketplace, vip_orders: int = 3, loyal_orders: int = 2) -> DataFrame:
+    """Totals and segment of every ordering client; the first matching rule wins.
 
     VIP: at least ``vip_orders`` orders and spend above the mean client spend.
     Loyal: at least ``loyal_orders`` orders.  At Risk: more cancelled orders
-    than others.  New: everyone else.  The name comes from client-role members
-    with that username (one row per such member, NULL if none).
+    than others.  New: everyone else.
     """
-    ds.require("orders", "members")
     per = client_totals(ds)
     mean_spend = per.agg((F.sum("_spend").cast("double") / F.count(F.lit(1))).alias("m")).scalar()
     spend = F.col("_spend").cast("double")
@@ -44,10 +43,19 @@ def customer_segmentation(ds: Marketplace, vip_orders: int = 3, loyal_orders: in
                .when(F.col("total_orders") >= loyal_orders, "Loyal")
                .when(F.col("cancelled") > F.col("total_orders") - F.col("cancelled"), "At Risk")
                .otherwise("New"))
+    return per.select("username", "total_orders", spend.alias("total_spend"), "cancelled", segment.alias("segment"))
+
+
+def customer_segmentation(ds: Marketplace, vip_orders: int = 3, loyal_orders: int = 2) -> DataFrame:
+    """Every ordering client with its segment (see :func:`client_segments`) and name.
+
+    The name comes from client-role members with that username (one row per
+    such member, NULL if none).
+    """
+    ds.require("orders", "members")
+    scored = client_segments(ds, vip_orders, loyal_orders)
     names = (ds.members.where(F.lower(clean("role")) == "client")
              .select(clean("username").alias("_u"), "name"))
-    scored = per.select("username", "total_orders", spend.alias("total_spend"), "cancelled",
-                        segment.alias("segment"))
     return (scored.join(names, scored["username"] == names["_u"], "left")
             .select("username", "total_orders", "total_spend", "cancelled", "segment", "name"))
 
@@ -187,3 +195,40 @@ TIME_TO_COMPLETE_SQL = f"""
 SELECT id, {q.hours('completed_at', 'created_at')} AS hours
 FROM service_orders WHERE {q.st()} = 'COMPLETED'
 """
+
+
+def repeat_interval(ds: Marketplace) -> DataFrame:
+    """Days between a client's consecutive orders, per client segment.
+
+    Exported copies of an order (same id and creation time) are one order.
+    Gaps are taken inside each client's month and, from one row per month,
+    between months, so an account with very many orders spreads over tasks.
+    """
+    ds.require("orders")
+    orders = (ds.orders.where(F.col("client_username").isNotNull())
+              .select(clean("client_username").alias("username"), "id", "created_at").distinct()
+              .withColumn("_month", month_of("created_at")))
+    inside = Window.partitionBy("username", "_month").orderBy("created_at")
+    months = orders.groupBy("username", "_month").agg(F.min("created_at").alias("_first"), F.max("created_at").alias("_last"))
+    between = Window.partitionBy("username").orderBy("_month")
+    gaps = (orders.select("username", "created_at", F.lag("created_at").over(inside).alias("_before"))
+            .union(months.select("username", "_first", F.lag("_last").over(between))).where(F.col("_before").isNotNull())
+            .select("username", (hours_between("created_at", "_before") / 24).alias("_days")))
+    segments = client_segments(ds).select("username", "segment")
+    days = gaps.join(segments, "username").select("segment", "_days")
+    clients = segments.groupBy("segment").agg(F.count(F.lit(1)).alias("clients"))
+    means = days.groupBy(F.col("segment").alias("_s")).agg(F.count(F.lit(1)).alias("intervals"), F.avg("_days").alias("mean_days"))
+    medians = exact_quantiles(days, "_days", {"median_days": 0.5}, by=["segment"]).select(F.col("segment").alias("_t"), "median_days")
+    return (clients.join(means, F.col("segment") == F.col("_s"), "left").join(medians, F.col("segment") == F.col("_t"), "left")
+            .select("segment", "clients", F.coalesce("intervals", F.lit(0)).alias("intervals"), "mean_days", "median_days"))
+
+
+REPEAT_INTERVAL_SQL = f"""
+WITH seg AS (SELECT DISTINCT username, segment FROM ({CUSTOMER_SEGMENTATION_SQL})),
+o AS (SELECT DISTINCT {q.t('client_username')} AS username, id, created_at FROM service_orders),
+g AS (SELECT username, date_diff('microsecond', lag(created_at) OVER (PARTITION BY username ORDER BY created_at),
+                                 created_at) / 86400e6 AS days FROM o)
+SELECT segment, count(DISTINCT seg.username)::BIGINT AS clients, count(days)::BIGINT AS intervals, avg(days) AS mean_days,
+       quantile_cont(days, 0.5) AS median_days
+FROM seg LEFT JOIN g ON g.username = seg.username GROUP BY segment
+"""

@@ -18,14 +18,14 @@ from __future__ import annotations
 import dataclasses
 
 import numpy as np
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions import round_half_even
-from marketlens.operators.cleaning import clean_for_ml
+from marketlens.operators.cleaning import CleaningModel, clean_for_ml
 from marketlens.operators.features import client_features, holdout_split, order_features, rating_features
 from marketlens.session import ensure_checkpoint_dir, work_dir
 from marketlens.sources.tables import Marketplace
@@ -76,27 +76,19 @@ class ForestResult:
         return self.model is not None
 
 
-def _memory_mb(text: str) -> float:
-    units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
-    text = text.strip().lower().rstrip("b")
-    return float(text[:-1]) * units[text[-1]] if text[-1] in units else float(text) / (1024 * 1024)
+#: Memory for the split statistics of one group of tree nodes.  It shapes the forest, so it is the same everywhere.
+SPLIT_STATISTICS_MB = 64
+ROWS_PER_PARTITION = 50_000
 
 
-def histogram_budget_mb(spark: SparkSession, share: float = 0.25, floor: int = 32, cap: int = 1024) -> int:
-    """Per-task memory for forest split statistics: a share of what one task's core has.
+def arranged(rows: DataFrame) -> DataFrame:
+    """``rows`` in partitions and an order that depend on their content alone.
 
-    Forests aggregate split statistics for a group of tree nodes in every task,
-    so the budget must fit as many times as tasks run at once in one JVM.
+    Sampling in MLlib follows partitions and row order; with these fixed, a
+    model does not depend on the cluster that trains it.
     """
-    sc = spark.sparkContext
-    conf = sc.getConf()
-    if sc.master.startswith("local"):
-        heap_mb = sc._jvm.java.lang.Runtime.getRuntime().maxMemory() / (1024 * 1024)
-        cores = max(sc.defaultParallelism, 1)
-    else:
-        heap_mb = _memory_mb(conf.get("spark.executor.memory", "1g"))
-        cores = max(int(conf.get("spark.executor.cores", "1")), 1)
-    return int(max(floor, min(cap, heap_mb * share / cores)))
+    parts = max(8, -(-rows.count() // ROWS_PER_PARTITION))
+    return rows.repartition(parts, *rows.columns).sortWithinPartitions(*rows.columns)
 
 
 def _empty(spark: SparkSession, spec: ForestSpec, reason: str) -> ForestResult:
@@ -154,22 +146,18 @@ def train_forest(spec: ForestSpec, rows: DataFrame, model_path: str | None = Non
     cleaned = cleaned.checkpoint(eager=True)
     if cleaned.count() < spec.min_rows or not features:
         return _empty(spark, spec, f"fewer than {spec.min_rows} rows after cleaning")
-    split = holdout_split(cleaned, label=spec.target if spec.classification else None,
-                          test_fraction=spec.test_fraction, seed=spec.seed).checkpoint(eager=True)
-    # Forests make one pass per group of tree nodes; spread small inputs over every core, and keep each
-    # row's node position between passes (cacheNodeIds) instead of re-descending every tree.
-    parallelism = spark.sparkContext.defaultParallelism
-    if split.rdd.getNumPartitions() < parallelism:
-        split = split.repartition(parallelism)
+    split = arranged(holdout_split(cleaned, label=spec.target if spec.classification else None,
+                                   test_fraction=spec.test_fraction, seed=spec.seed)).checkpoint(eager=True)
     assembled = VectorAssembler(inputCols=features, outputCol="features").transform(split)
     train, test = assembled.where(F.col("split") == "train"), assembled.where(F.col("split") == "test")
     params = dict(featuresCol="features", labelCol=spec.target, numTrees=num_trees or spec.num_trees,
                   maxDepth=spec.max_depth, featureSubsetStrategy=spec.subset, seed=spec.seed,
-                  maxMemoryInMB=histogram_budget_mb(spark), cacheNodeIds=True)
+                  maxMemoryInMB=SPLIT_STATISTICS_MB, cacheNodeIds=True)
     estimator = RandomForestClassifier(**params) if spec.classification else RandomForestRegressor(**params)
     model = estimator.fit(train.withColumn(spec.target, F.col(spec.target).cast("double")))
     if model_path:
         model.write().overwrite().save(model_path)
+        cleaner.save(spark, f"{model_path}/cleaning")
     metrics = _metrics(model.transform(test), spec)
     sizes = split.groupBy("split").count().collect()
     counts = {r["split"]: float(r["count"]) for r in sizes}
@@ -179,6 +167,20 @@ def train_forest(spec: ForestSpec, rows: DataFrame, model_path: str | None = Non
     return ForestResult(spec, spark.createDataFrame(items, RESULT_SCHEMA), model)
 
 
+def score_saved(rows: DataFrame, model_path: str, classification: bool) -> DataFrame:
+    """``rows`` with a ``prediction`` of the saved forest.
+
+    The rows hold the model's raw features; the cleaning statistics saved with
+    the forest fill gaps, clip and scale them, and no row is dropped.
+    """
+    cleaner = CleaningModel.load(rows.sparkSession, f"{model_path}/cleaning")
+    kind = RandomForestClassificationModel if classification else RandomForestRegressionModel
+    keys = [c for c in rows.columns if c not in cleaner.features]
+    packed = rows.select(F.struct("*").alias("_raw"), *keys, *[F.col(c).cast("double").alias(c) for c in cleaner.features])
+    vectors = VectorAssembler(inputCols=cleaner.features, outputCol="features").transform(cleaner.prepare(packed))
+    return kind.load(model_path).transform(vectors).select("_raw.*", "prediction")
+
+
 def _model_path(ds: Marketplace, spec: ForestSpec, tag: str | None) -> str | None:
     if tag is None:
         return None

@@ -194,17 +194,13 @@ def satisfaction_by_service(ds: Marketplace) -> DataFrame:
     """Mean review stars per category of the reviewed order, 2 places.
 
     Reviews are joined to orders on the order id; the order's category is used,
-    so order filters apply.  Orders are first reduced to (id, category, copies)
-    so repeated order rows weight the mean without widening the join.
+    so order filters apply, and repeated order rows weight the mean.
     """
     ds.require("orders", "reviews")
     orders = (ds.orders.select(F.col("id").alias("_oid"), clean("category").alias("service"))
-              .where(F.col("service").isNotNull())
-              .groupBy("_oid", "service").agg(F.count(F.lit(1)).alias("_copies")))
+              .where(F.col("service").isNotNull()))
     pairs = ds.reviews.select("order_id", "stars").join(orders, F.col("order_id") == F.col("_oid"))
-    weighted = F.when(F.col("stars").isNotNull(), F.col("_copies"))
-    mean = F.sum(F.col("stars") * F.col("_copies")) / F.sum(weighted)
-    return pairs.groupBy("service").agg(round_half_even(mean, 2).alias("avg_rating"))
+    return pairs.groupBy("service").agg(round_half_even(F.avg("stars"), 2).alias("avg_rating"))
 
 
 SATISFACTION_BY_SERVICE_SQL = f"""
@@ -260,3 +256,22 @@ SELECT {q.t('category')} AS service, count(*)::BIGINT AS accepted_orders,
 FROM service_orders
 WHERE category IS NOT NULL AND created_at IS NOT NULL AND accepted_at IS NOT NULL GROUP BY 1
 """
+
+
+def review_text_coverage(ds: Marketplace) -> DataFrame:
+    """Share of reviews with usable text per reviewed service and month; blank text and 'N/A' are not usable."""
+    ds.require("reviews")
+    text = clean("review")
+    usable = F.count_if((text != "") & (F.upper(text) != "N/A"))
+    return (ds.reviews.where(F.col("order_category").isNotNull())
+            .groupBy(clean("order_category").alias("service"), month_of("created_at").alias("month"))
+            .agg(F.count(F.lit(1)).alias("reviews"), usable.alias("with_text"))
+            .withColumn("share", F.col("with_text") / F.col("reviews")))
+
+
+REVIEW_TEXT_COVERAGE_SQL = f"""
+SELECT {q.t('order_category')} AS service, {q.month('created_at')} AS month, count(*)::BIGINT AS reviews,
+       count(*) FILTER (WHERE {q.t('review')} <> '' AND upper({q.t('review')}) <> 'N/A')::BIGINT AS with_text,
+       count(*) FILTER (WHERE {q.t('review')} <> '' AND upper({q.t('review')}) <> 'N/A')::DOUBLE / count(*) AS share
+FROM reviews WHERE order_category IS NOT NULL GROUP BY 1, 2
+"""

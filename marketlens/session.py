@@ -9,6 +9,7 @@ machine-local folder on its own.
 from __future__ import annotations
 
 import hashlib
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -25,18 +26,20 @@ def local_session(cores: int = 8, app: str = "marketlens") -> SparkSession:
 
 
 def work_dir(spark: SparkSession, override: str | None = None) -> str:
-    """The shared folder for job state.
+    """The shared folder for job state: ``override``, the cluster's ``spark.checkpoint.dir``, or the context's own.
 
-    In order: ``override``, the cluster's ``spark.checkpoint.dir``, the
-    context's checkpoint folder, and finally a folder under the session's
-    table warehouse (``spark.sql.warehouse.dir``), which a cluster also keeps
-    on shared storage.
+    A local session without one gets a new temporary folder, which all its
+    tasks share.  A cluster without one is an error: a folder on the driver's
+    machine would be lost to the executors.
     """
     if override:
         return override.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not configured:
-        configured = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/marketlens-work"
+        if not spark.sparkContext.master.startswith("local["):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        configured = tempfile.mkdtemp(prefix="marketlens-work-")
+        spark.sparkContext.setCheckpointDir(configured)
     return configured.rstrip("/")
 
 

@@ -46,6 +46,7 @@ def record_splitter(chunk: int = _CHUNK):
     import pandas as pandas_module
 
     def split(batches):
+        csv_module.field_size_limit(2**31 - 1)  # the reader's own limit would fail a file for one long cell
         for pdf in batches:
             out = {"batch_id": [], "line": [], "header": [], "cells": []}
             for batch_id, content in zip(pdf["batch_id"], pdf["content"]):

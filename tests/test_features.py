@@ -135,8 +135,8 @@ def test_histogram_quantiles_match_numpy(spark):
     groups = rng.integers(0, 4, len(values))
     df = spark.createDataFrame([(int(g), float(v)) for g, v in zip(groups, values)], "g int, v double").repartition(9)
     probs = {"p01": 0.01, "p50": 0.5, "p66": 0.66, "p99": 0.99}
-    grouped = {r.g: r for r in stats._histogram_quantiles(df, F.col("v"), probs, ["g"]).collect()}
-    whole = stats._histogram_quantiles(df, F.col("v"), probs, []).first()
+    grouped = {r.g: r for r in stats.exact_quantiles(df, "v", probs, by=["g"]).collect()}
+    whole = stats.exact_quantiles(df, "v", probs).first()
     for name, p in probs.items():
         assert whole[name] == pytest.approx(float(np.quantile(values, p)), rel=1e-12, abs=1e-12)
         for g in range(4):

@@ -89,3 +89,21 @@ def test_metrics_by_hand(spark):
     assert c.accuracy == 0.6 and c.f1 == round(2 * 2 / (2 * 2 + 1 + 1), 3)
     none = spark.createDataFrame([(0, 0.0)], "y int, prediction double")
     assert models.classification_metrics(none, "y").first().f1 == 0.0
+
+
+def test_saved_forest_scores_raw_rows(spark):
+    rows = spark.range(400).selectExpr(
+        "id AS order_id", "CAST(id % 4 AS INT) AS category_enc", "CAST(50 + 100 * (id % 4) + id % 7 AS DOUBLE) AS commission", "CAST(id % 9 AS DOUBLE) AS exp")
+    spec = models.ForestSpec("small", "commission", ("category_enc", "exp"), classification=False, max_depth=4, keys=("order_id",))
+    path = f"{tempfile.mkdtemp(prefix='model-')}/m"
+    assert models.train_forest(spec, rows, path, num_trees=10).ran
+    raw = spark.createDataFrame([(1, 0, 3.0, "a"), (2, 3, None, "b"), (3, None, 500.0, "c")], "k int, category_enc int, exp double, note string")
+    scored = {r.k: r for r in models.score_saved(raw, path, classification=False).collect()}
+    assert abs(scored[1].prediction - 53) < 40 and abs(scored[2].prediction - 353) < 40
+    assert scored[3].prediction is not None and (scored[2].note, scored[2].exp) == ("b", None)
+
+
+def test_rows_are_arranged_by_content_alone(spark):
+    rows = spark.range(5000).selectExpr("id % 700 AS a", "id AS b")
+    one, two = (models.arranged(rows.repartition(n)).selectExpr("spark_partition_id() AS p", "a", "b").collect() for n in (3, 11))
+    assert one == two

@@ -183,3 +183,14 @@ def test_stream_reads_tables_stored_as_folders(spark, sf0001):
     ds = load_marketplace(spark, sf0001)
     same_rows(jobs.stream_service_revenue(spark, root).collect(), services.service_revenue_cancel(ds).collect())
     same_rows(jobs.stream_monthly_satisfaction(spark, root).collect(), executive.satisfaction_trend(ds).collect())
+
+
+def test_long_cells_and_open_quotes_do_not_fail_a_file(spark):
+    # Invented uploads: one cell of 200,000 characters, and one quote that is never closed.
+    long = "id,status,category\n1,COMPLETED," + "x" * 200_000 + "\n2,PENDING,y\n"
+    unclosed = 'id,status\n3,"COMPLETED\n' + "4,PENDING\n" * 30_000
+    files = spark.createDataFrame([(1, "a.csv", "orders", long), (2, "b.csv", "orders", unclosed)],
+                                  "batch_id long, file_name string, table_name string, content string")
+    records = uploads.csv_records(files).collect()
+    assert sorted((r.batch_id, r.line, len(r.cells)) for r in records) == [(1, 1, 3), (1, 2, 3), (2, 1, 2)]
+    assert max(len(c) for r in records for c in r.cells) > 200_000
