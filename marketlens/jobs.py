@@ -583,3 +583,13 @@ def repeat_interval(spark: SparkSession, root: str) -> DataFrame:
 def review_text_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Share of reviews with usable text per service and month."""
     return services.review_text_coverage(_ds(spark, root, "reviews"))
+
+
+def forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """How far the monthly forecast would have missed in each past month."""
+    return forecast.forecast_backtest(_ds(spark, root, "orders"))
+
+
+def dispatch_open_orders(spark: SparkSession, root: str) -> DataFrame:
+    """The three best available local workers for every order that still waits for one."""
+    return ranking.dispatch_open_orders(_ds(spark, root, "orders", "members", "workers"))

@@ -8,6 +8,7 @@ so a whole page can be stored or shipped as one DataFrame.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +25,7 @@ from marketlens.operators import (
 from marketlens.plans.training import train_models
 from marketlens.sources.csv_tables import load_csv_dataset
 from marketlens.sources.snapshot import load_snapshot, save_snapshot, snapshot_counts
-from marketlens.sources.tables import Marketplace
+from marketlens.sources.tables import Marketplace, MissingTable
 
 
 def report_rows(parts: dict[str, DataFrame]) -> DataFrame:
@@ -76,6 +77,37 @@ def customer_page(ds: Marketplace, start=None, end=None, status: str = ALL,
             "satisfaction_by_service": services.satisfaction_by_service(f)}
 
 
+BREAKDOWNS = [
+    services.best_services, executive.province_stats, executive.status_distribution, executive.satisfaction_trend,
+    workforce.worker_scores, workforce.quality_matrix, services.capacity_vs_demand, services.service_revenue_cancel,
+    services.most_requested_services, workforce.profession_overview, workforce.worker_availability,
+    workforce.acceptance_by_profession, workforce.experience_vs_rating, executive.order_funnel,
+    customers.customer_segmentation, customers.orders_by_province, customers.peak_hours_heatmap, customers.time_to_complete,
+    services.fulfillment_by_service, services.cancelled_by_category, services.satisfaction_by_service,
+]
+
+
+def possible_breakdowns(ds: Marketplace) -> dict[str, DataFrame]:
+    """The breakdowns that the tables and columns of ``ds`` allow, by name; the others are left out."""
+    found = {}
+    for breakdown in BREAKDOWNS:
+        try:
+            found[breakdown.__name__] = breakdown(ds)
+        except MissingTable:
+            continue
+        except AnalysisException as error:
+            if not (error.getCondition() or "").startswith("UNRESOLVED_COLUMN"):
+                raise
+    return found
+
+
+def overview(ds: Marketplace, folder: str) -> DataFrame:
+    """All KPIs of a possibly incomplete dataset, with its possible breakdowns written as tables under ``folder``."""
+    for name, rows in possible_breakdowns(ds).items():
+        rows.write.mode("overwrite").parquet(f"{folder}/{name}")
+    return kpis.all_kpis(ds)
+
+
 def page_report(ds: Marketplace, page: str, **filters) -> dict[str, DataFrame]:
     """The results of one page: 'executive', 'workforce', 'customer' or 'models'.
 

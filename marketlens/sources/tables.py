@@ -11,6 +11,7 @@ import dataclasses
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Table names on disk, in the order the dataset lists them.
 TABLE_FILES = {
@@ -23,6 +24,15 @@ TABLE_FILES = {
 }
 
 
+# Tables and columns that KPI rows can do without, with the type of the NULLs that stand in for them.
+OPTIONAL_COLUMNS = {"orders": {"category": "string", "commission": "double", "completed_at": "timestamp_ntz"},
+                    "reviews": {"stars": "bigint"}}
+
+
+class MissingTable(ValueError):
+    """An operator needs a table that the dataset lacks."""
+
+
 @dataclasses.dataclass(frozen=True)
 class Marketplace:
     """Orders, members, worker profiles, reviews, service categories and uploads."""
@@ -40,7 +50,19 @@ class Marketplace:
     def require(self, *names: str) -> None:
         missing = [n for n in names if getattr(self, n) is None]
         if missing:
-            raise ValueError(f"dataset lacks the table(s): {', '.join(missing)}")
+            raise MissingTable(f"dataset lacks the table(s): {', '.join(missing)}")
+
+    def with_optional(self) -> "Marketplace":
+        """The dataset with NULL columns for missing optional ones, and empty tables for missing optional tables."""
+        present = next(iter(self.tables().values()))
+        added = {"reviews": self.reviews if self.reviews is not None
+                 else present.sparkSession.createDataFrame([], "stars bigint")}
+        for name, columns in OPTIONAL_COLUMNS.items():
+            table = added.get(name, getattr(self, name))
+            if table is not None:
+                gaps = {c: F.lit(None).cast(kind) for c, kind in columns.items() if c not in table.columns}
+                added[name] = table.withColumns(gaps) if gaps else table
+        return self.replace(**added)
 
     def tables(self) -> dict[str, DataFrame]:
         """The present tables under their on-disk names."""
