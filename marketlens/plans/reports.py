@@ -48,7 +48,7 @@ def executive_page(ds: Marketplace, start=None, end=None) -> dict[str, DataFrame
 def workforce_page(ds: Marketplace, start=None, end=None, service: str = ALL, min_stars: int = 0) -> dict[str, DataFrame]:
     """Date, service and rating filters, narrowing of workers and reviews, then workforce results."""
     f = filters.filter_min_rating(filters.filter_service(filters.filter_date_range(ds, start, end), service), min_stars)
-    f = filters.narrow_workforce(f)
+    f = filters.narrow_workforce(f).written("orders", "workers", "reviews")
     return {"workforce_kpis": kpis.workforce_kpis(f), "worker_scores": workforce.worker_scores(f),
             "top_workers": workforce.top_workers(f), "bottom_workers": workforce.bottom_workers(f),
             "quality_matrix": workforce.quality_matrix(f), "capacity_vs_demand": services.capacity_vs_demand(f),
@@ -66,7 +66,7 @@ def customer_page(ds: Marketplace, start=None, end=None, status: str = ALL,
                   governorate: str = ALL) -> dict[str, DataFrame]:
     """Date, status and province filters, narrowing of clients, then customer results."""
     f = filters.filter_governorate(filters.filter_status(filters.filter_date_range(ds, start, end), status), governorate)
-    f = filters.narrow_clients(f)
+    f = filters.narrow_clients(f).written("orders", "members")
     return {"customer_kpis": kpis.customer_kpis(f), "order_funnel": executive.order_funnel(f),
             "customer_segmentation": customers.customer_segmentation(f),
             "segment_counts": customers.segment_counts(f), "orders_by_province": customers.orders_by_province(f),

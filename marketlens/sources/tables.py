@@ -8,11 +8,14 @@ that Catalyst optimises and prunes down to the columns it reads.
 from __future__ import annotations
 
 import dataclasses
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.session import work_dir
+
 # Table names on disk, in the order the dataset lists them.
 TABLE_FILES = {
     "orders": "service_orders",
@@ -64,6 +67,21 @@ class Marketplace:
                 added[name] = table.withColumns(gaps) if gaps else table
         return self.replace(**added)
 
+    def written(self, *names: str) -> "Marketplace":
+        """The dataset with the named tables computed once, written to a new folder of the work folder and read back.
+
+        For filtered tables that many results read: the filters then run once,
+        and every result still reads only the columns it needs.
+        """
+        kept = {}
+        for name in names:
+            table = getattr(self, name)
+            if table is not None:
+                path = f"{work_dir(table.sparkSession)}/filtered/{uuid.uuid4().hex}/{name}"
+                table.write.parquet(path)
+                kept[name] = table.sparkSession.read.parquet(path)
+        return self.replace(**kept)
+
     def tables(self) -> dict[str, DataFrame]:
         """The present tables under their on-disk names."""
         return {TABLE_FILES[f.name]: getattr(self, f.name)

@@ -157,3 +157,13 @@ def test_label_encode_codes_in_code_point_order(spark):
     df = spark.createDataFrame([("b",), (" a",), (None,), ("b ",), ("Z",)], "g string")
     got = {(r.g, r.g_enc) for r in features.label_encode(df, "g").collect()}
     assert got == {("b", 3), (" a", 2), (None, 0), ("b ", 3), ("Z", 1)}
+
+
+def test_category_codes_do_not_shuffle_orders_on_category(spark, sf0001):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = features.order_features(jobs._ds(spark, sf0001))._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("Join") == 1
