@@ -33,7 +33,7 @@ def main(argv: list[str] | None = None) -> int:
     found = available_jobs()
     if args.list or not args.job:
         for name in sorted(found):
-            print(f"{name:30} {(found[name].__doc__ or '').strip()}")
+            print(f"{name:30} {(found[name].__doc__ or '').strip().partition(chr(10))[0]}")
         return 0
     if args.job not in found or not args.root:
         parser.error(f"unknown job {args.job!r} or missing tables folder")
