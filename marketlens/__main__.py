@@ -40,7 +40,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = local_session()
     result = found[args.job](spark, args.root)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.parquet(args.out)
     else:
         result.show(args.show, truncate=False)
     return 0

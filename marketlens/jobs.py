@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators import (
+    audit,
     cleaning,
     clustering,
     correlation,
@@ -26,7 +27,7 @@ from marketlens.operators import (
     workforce,
 )
 from marketlens.plans import reports, training
-from marketlens.session import source_tag, work_dir
+from marketlens.session import new_folder, source_tag, work_dir
 from marketlens.sources import snapshot, uploads
 from marketlens.streaming import running
 from marketlens.sources.tables import load_marketplace
@@ -354,8 +355,8 @@ def clean_worker_features(spark: SparkSession, root: str) -> DataFrame:
     under ``worker-features``, for later training and scoring.
     """
     cleaned, audit, model = cleaning.clean_worker_features(_ds(spark, root, "workers"))
-    folder = f"{work_dir(spark)}/worker-features/{source_tag(root)}"
-    cleaned.write.mode("overwrite").parquet(f"{folder}/table")
+    folder = new_folder(spark, "worker-features", source_tag(root))
+    cleaned.write.parquet(f"{folder}/table")
     model.save(spark, f"{folder}/cleaning")
     return audit
 
@@ -411,6 +412,15 @@ def churn_predictor(spark: SparkSession, root: str) -> DataFrame:
     return models.churn_predictor(_ds(spark, root, "orders", "members"), tag=_tag(root)).items
 
 
+def score_open_orders(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each unfinished order is to complete, by a model trained on the finished ones and saved."""
+    ds = _ds(spark, root, "orders", "workers", "categories")
+    trained = models.completion_classifier(ds, tag=_tag(root))
+    if not trained.ran:
+        return spark.createDataFrame([], "id bigint, probability double, will_complete boolean")
+    return models.score_open_orders(ds, trained.path)
+
+
 def worker_clustering(spark: SparkSession, root: str) -> DataFrame:
     """Performance cluster and label of every complete worker profile."""
     return clustering.worker_clustering(_ds(spark, root, "workers"))
@@ -479,13 +489,24 @@ def _state(spark: SparkSession, kind: str, root: str) -> str:
 def ingest_order_uploads(spark: SparkSession, root: str) -> DataFrame:
     """Typed rows of every uploaded orders file, written to the ingested orders table."""
     rows = uploads.ingest_order_uploads(_ds(spark, root, "uploads").uploads)
-    return uploads.write_table(rows, f"{_state(spark, 'ingested', root)}/orders")
+    return uploads.write_table(rows, new_folder(spark, "ingested/orders", _tag(root)))
 
 
 def ingest_member_uploads(spark: SparkSession, root: str) -> DataFrame:
     """Typed rows of every uploaded users file, written to the ingested members table."""
     rows = uploads.ingest_member_uploads(_ds(spark, root, "uploads").uploads)
-    return uploads.write_table(rows, f"{_state(spark, 'ingested', root)}/members")
+    return uploads.write_table(rows, new_folder(spark, "ingested/members", _tag(root)))
+
+
+def merge_order_uploads(spark: SparkSession, root: str) -> DataFrame:
+    """Stored orders updated from every uploaded orders file; per file, what became of its records."""
+    ds = _ds(spark, root, "orders", "uploads")
+    return uploads.merge_order_uploads(ds.orders, ds.uploads, new_folder(spark, "merged-orders", _tag(root)))
+
+
+def audit_marketplace_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Rows that break a key, a link or the order of times, counted per check and set aside."""
+    return audit.audit_tables(_ds(spark, root), new_folder(spark, "quarantine", _tag(root)))
 
 
 def snapshot_save_restore(spark: SparkSession, root: str) -> DataFrame:

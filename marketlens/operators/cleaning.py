@@ -144,7 +144,7 @@ class CleaningModel:
     def save(self, spark: SparkSession, path: str) -> None:
         """Keep the fitted statistics as one row of JSON."""
         row = [(json.dumps(dataclasses.asdict(self)),)]
-        spark.createDataFrame(row, "statistics string").write.mode("overwrite").parquet(path)
+        spark.createDataFrame(row, "statistics string").write.parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> CleaningModel:

@@ -20,14 +20,22 @@ import dataclasses
 import numpy as np
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions import round_half_even
 from marketlens.operators.cleaning import CleaningModel, clean_for_ml
-from marketlens.operators.features import client_features, holdout_split, order_features, rating_features
-from marketlens.session import ensure_checkpoint_dir, work_dir
+from marketlens.operators.features import (
+    client_features,
+    finished_categories,
+    holdout_split,
+    open_order_features,
+    order_features,
+    rating_features,
+)
+from marketlens.session import ensure_checkpoint_dir, new_folder
 from marketlens.sources.tables import Marketplace
 
 RESULT_SCHEMA = "item string, value double"
@@ -70,6 +78,7 @@ class ForestResult:
     items: DataFrame
     model: object | None = None
     reason: str | None = None
+    path: str | None = None
 
     @property
     def ran(self) -> bool:
@@ -156,7 +165,7 @@ def train_forest(spec: ForestSpec, rows: DataFrame, model_path: str | None = Non
     estimator = RandomForestClassifier(**params) if spec.classification else RandomForestRegressor(**params)
     model = estimator.fit(train.withColumn(spec.target, F.col(spec.target).cast("double")))
     if model_path:
-        model.write().overwrite().save(model_path)
+        model.write().save(model_path)
         cleaner.save(spark, f"{model_path}/cleaning")
     metrics = _metrics(model.transform(test), spec)
     sizes = split.groupBy("split").count().collect()
@@ -164,11 +173,11 @@ def train_forest(spec: ForestSpec, rows: DataFrame, model_path: str | None = Non
     items = [("train", counts.get("train", 0.0)), ("test", counts.get("test", 0.0))]
     items += list(metrics.items())
     items += [(f"importance_{r.feature}", r.importance) for r in feature_importances(model, features).collect()]
-    return ForestResult(spec, spark.createDataFrame(items, RESULT_SCHEMA), model)
+    return ForestResult(spec, spark.createDataFrame(items, RESULT_SCHEMA), model, path=model_path)
 
 
 def score_saved(rows: DataFrame, model_path: str, classification: bool) -> DataFrame:
-    """``rows`` with a ``prediction`` of the saved forest.
+    """``rows`` with a ``prediction`` of the saved forest, and for a classifier the ``probability`` of class 1.
 
     The rows hold the model's raw features; the cleaning statistics saved with
     the forest fill gaps, clip and scale them, and no row is dropped.
@@ -178,14 +187,17 @@ def score_saved(rows: DataFrame, model_path: str, classification: bool) -> DataF
     keys = [c for c in rows.columns if c not in cleaner.features]
     packed = rows.select(F.struct("*").alias("_raw"), *keys, *[F.col(c).cast("double").alias(c) for c in cleaner.features])
     vectors = VectorAssembler(inputCols=cleaner.features, outputCol="features").transform(cleaner.prepare(packed))
-    return kind.load(model_path).transform(vectors).select("_raw.*", "prediction")
+    scored = kind.load(model_path).transform(vectors)
+    if not classification:
+        return scored.select("_raw.*", "prediction")
+    chance = F.coalesce(F.get(vector_to_array("probability"), F.lit(1)), F.lit(0.0))
+    return scored.select("_raw.*", "prediction", chance.alias("probability"))
 
 
 def _model_path(ds: Marketplace, spec: ForestSpec, tag: str | None) -> str | None:
     if tag is None:
         return None
-    spark = ds.orders.sparkSession
-    return f"{work_dir(spark)}/models/{tag}/{spec.name}"
+    return new_folder(ds.orders.sparkSession, f"models/{spec.name}", tag)
 
 
 def commission_predictor(ds: Marketplace, tag: str | None = None, num_trees: int | None = None) -> ForestResult:
@@ -204,7 +216,20 @@ def completion_classifier(ds: Marketplace, tag: str | None = None, num_trees: in
     rows = order_features(ds)
     if rows.count() < COMPLETION.min_rows:
         return _empty(spark, COMPLETION, "too few completed or cancelled orders")
-    return train_forest(COMPLETION, rows, _model_path(ds, COMPLETION, tag), num_trees)
+    result = train_forest(COMPLETION, rows, _model_path(ds, COMPLETION, tag), num_trees)
+    if result.ran and result.path:
+        finished_categories(ds).write.parquet(f"{result.path}/categories")
+    return result
+
+
+def score_open_orders(ds: Marketplace, model_path: str) -> DataFrame:
+    """``(id, probability, will_complete)`` of every unfinished order, by a saved completion model.
+
+    Missing values, and categories the model never saw, take the median it learnt.
+    """
+    rows = open_order_features(ds, ds.orders.sparkSession.read.parquet(f"{model_path}/categories"))
+    return score_saved(rows, model_path, classification=True).select(
+        "id", "probability", (F.col("probability") > 0.5).alias("will_complete"))
 
 
 def rating_predictor(ds: Marketplace, tag: str | None = None, num_trees: int | None = None) -> ForestResult:

@@ -104,7 +104,7 @@ def possible_breakdowns(ds: Marketplace) -> dict[str, DataFrame]:
 def overview(ds: Marketplace, folder: str) -> DataFrame:
     """All KPIs of a possibly incomplete dataset, with its possible breakdowns written as tables under ``folder``."""
     for name, rows in possible_breakdowns(ds).items():
-        rows.write.mode("overwrite").parquet(f"{folder}/{name}")
+        rows.write.parquet(f"{folder}/{name}")
     return kpis.all_kpis(ds)
 
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import time
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -50,6 +52,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(f"{work_dir(spark)}/rdd-checkpoints")
 
 
+def new_folder(spark: SparkSession, kind: str, tag: str) -> str:
+    """A folder of the work folder that no other run uses; of one kind and tag, the newest sorts last."""
+    return f"{work_dir(spark)}/{kind}/{tag}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
 def source_tag(*parts: str) -> str:
     """A short stable tag naming the input a piece of state belongs to."""
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:12]

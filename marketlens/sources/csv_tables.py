@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.expressions import WHITESPACE
-from marketlens.sources.tables import Marketplace
+from marketlens.sources.tables import Marketplace, table_path
 from marketlens.sources.uploads import cell_text, parse_decimal, parse_integer, parse_timestamp
 
 # Column types by name, for every table.
@@ -48,11 +48,9 @@ def parse_boolean(text: Column) -> Column:
 
 
 def parse_flexible_timestamp(text: Column) -> Column:
-    """The upload date forms, plus ISO 'T' separators, fractional seconds dropped, and bare dates."""
-    iso_t = F.regexp_replace(text, r"^(\d{4}-\d{1,2}-\d{1,2})T(\d{1,2}:\d{2}:\d{2})(\.\d+)?$", "$1 $2")
-    bare = F.regexp_extract(text, r"^(\d{4})-(\d{1,2})-(\d{1,2})$", 0)
-    return F.coalesce(parse_timestamp(iso_t),
-                      F.when(bare != "", parse_timestamp(F.concat(bare, F.lit(" 00:00:00")))))
+    """The upload date forms, plus ISO 'T' separators, fractional seconds to the microsecond, and bare dates."""
+    iso = r"^\d{4}-\d{1,2}-\d{1,2}([ T]\d{1,2}:\d{2}:\d{2}(\.\d+)?)?$"
+    return F.coalesce(F.when(text.rlike(iso), text.try_cast("timestamp_ntz")), parse_timestamp(text))
 
 
 _PARSERS = {"bigint": parse_integer, "double": parse_decimal, "boolean": parse_boolean,
@@ -89,8 +87,10 @@ def drop_unnamed_columns(df: DataFrame) -> DataFrame:
 
 def read_csv_table(spark: SparkSession, path: str, name: str | None = None, multiline: bool = False) -> DataFrame:
     """Read one CSV table and normalise, clean and type it; order tables also lose unnamed columns."""
-    raw = (spark.read.option("header", True).option("escape", '"').option("multiLine", multiline)
-           .option("inferSchema", False).option("enforceSchema", False).csv(path))
+    reader = (spark.read.option("header", True).option("escape", '"').option("multiLine", multiline)
+              .option("inferSchema", False).option("enforceSchema", False))
+    # With a fixed line end, line breaks inside cells stay as they are.
+    raw = (reader.option("lineSep", "\n") if multiline else reader).csv(path)
     table = type_columns(clean_cells(normalize_headers(raw)))
     if name is not None and TABLE_ALIASES.get(name) == "orders":
         table = drop_unnamed_columns(table)
@@ -106,3 +106,32 @@ def load_csv_dataset(spark: SparkSession, paths: Mapping[str, str], multiline: b
             raise ValueError(f"unknown table name {name!r}")
         tables[field] = read_csv_table(spark, path, name, multiline)
     return Marketplace(**tables)
+
+
+def column_contents(table: DataFrame) -> DataFrame:
+    """Per column of ``table``: its type, the table's rows, the values that are not NULL and how many differ."""
+    def text(field) -> Column:
+        value = F.col(f"`{field.name}`")
+        return (value + 0.0 if field.dataType.typeName() == "double" else value).cast("string")
+
+    entries = [F.struct(F.lit(i).alias("at"), text(f).alias("value")) for i, f in enumerate(table.schema.fields)]
+    values = (table.select(F.explode(F.array(*entries)).alias("x")).select("x.*")
+              .groupBy("at", "value").agg(F.count(F.lit(1)).alias("n")))
+    counts = values.groupBy("at").agg(F.sum("n").alias("rows"), F.sum(F.when(F.col("value").isNotNull(), F.col("n"))).alias("filled"),
+                                      F.count("value").alias("distinct_values"))
+    columns = table.sparkSession.createDataFrame(
+        [(i, f.name, f.dataType.simpleString()) for i, f in enumerate(table.schema.fields)], "at int, column_name string, type string")
+    return columns.join(counts, "at", "left").na.fill(0).select("column_name", "type", "rows", "filled", "distinct_values")
+
+
+def convert_csv_tables(spark: SparkSession, paths: Mapping[str, str], folder: str, multiline: bool = True) -> DataFrame:
+    """Turn CSV exports into typed Parquet tables under ``folder`` and report what each column holds.
+
+    The tables are stored under the names that ``load_marketplace`` reads.
+    """
+    report = None
+    for name, table in load_csv_dataset(spark, paths, multiline).tables().items():
+        table.write.parquet(table_path(folder, name))
+        contents = column_contents(spark.read.parquet(table_path(folder, name))).select(F.lit(name).alias("table_name"), "*")
+        report = contents if report is None else report.unionByName(contents)
+    return report

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions import clean
+from marketlens.session import ensure_checkpoint_dir
 
 RECORD_SCHEMA = "batch_id bigint, line bigint, header array<string>, cells array<string>"
 
@@ -27,6 +28,8 @@ MISSING_MARKERS = ["", "n/a", "na", "null", "nan"]
 ORDER_COLUMNS = {"id": "bigint", "status": "string", "category": "string", "client_username": "string",
                  "worker_username": "string", "commission": "double", "latitude": "double",
                  "longitude": "double", "created_at": "timestamp", "completed_at": "timestamp"}
+# Columns that every stored order has.
+REQUIRED_COLUMNS = ["id", "client_username", "created_at"]
 MEMBER_COLUMNS = {"id": "bigint", "username": "string", "name": "string", "role": "string",
                   "governorate": "string", "date_joined": "timestamp", "phone": "string"}
 
@@ -143,6 +146,43 @@ def ingest_member_uploads(uploads: DataFrame) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Replace the Parquet table at ``path`` with ``df`` and return the table as read back."""
-    df.write.mode("overwrite").parquet(path)
+    """Write ``df`` as a new Parquet table and return the table as read back."""
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def merge_order_uploads(orders: DataFrame, uploads: DataFrame, folder: str) -> DataFrame:
+    """Merge every uploaded orders file into ``orders``; returns what became of each file's records.
+
+    A record without an id, client or creation time is rejected.  Of the others
+    with one id, the one uploaded last wins: it replaces the uploaded columns of
+    every stored row with that id, or becomes a new row.  ``folder`` receives
+    the merged ``orders`` and the ``rejected`` records with a reason.
+
+    One row per file: ``records`` and how many were ``rejected``, ``superseded``
+    by a later record, ``updated`` a stored order or were ``inserted``.
+    """
+    ensure_checkpoint_dir(orders.sparkSession)
+    files = uploads.where(F.col("table_name") == "orders").select("batch_id", "uploaded_at")
+    gaps = F.concat_ws(", ", *[F.when(F.col(c).isNull(), F.lit(f"no {c}")) for c in REQUIRED_COLUMNS])
+    records = ingest_order_uploads(uploads).join(files, "batch_id").withColumn("reason", gaps).checkpoint()
+    records.where("reason <> ''").write.parquet(f"{folder}/rejected")
+
+    columns = [c for c in ORDER_COLUMNS if c != "id"]
+    newest = (records.where("reason = ''").groupBy("id")
+              .agg(F.max(F.struct("uploaded_at", "batch_id", "line", *columns)).alias("r")).select("id", "r.*"))
+    stored = orders.select("id").join(newest.select("id"), "id", "left_semi").distinct().withColumn("is_stored", F.lit(True))
+    winners = newest.join(stored, "id", "left").withColumn("is_stored", F.col("is_stored").isNotNull()).checkpoint()
+    update = winners.select("id", F.struct(*columns).alias("new"))
+    kept = orders.join(update, "id", "left").select(
+        *[F.when(F.col("new").isNotNull(), F.col(f"new.{c}")).otherwise(F.col(c)).alias(c) if c in columns else F.col(c)
+          for c in orders.columns])
+    added = winners.where("not is_stored").select("id", *columns)
+    kept.unionByName(added, allowMissingColumns=True).write.parquet(f"{folder}/orders")
+
+    read = records.groupBy("batch_id").agg(F.count(F.lit(1)).alias("records"), F.count_if(F.col("reason") != "").alias("rejected"))
+    won = winners.groupBy("batch_id").agg(F.count_if("is_stored").alias("updated"), F.count_if(~F.col("is_stored")).alias("inserted"))
+    counts = files.join(read, "batch_id", "left").join(won, "batch_id", "left").na.fill(0)
+    return counts.select("batch_id", "records", "rejected",
+                         (F.col("records") - F.col("rejected") - F.col("updated") - F.col("inserted")).alias("superseded"),
+                         "updated", "inserted")

@@ -7,7 +7,7 @@ import os
 import tempfile
 
 from marketlens.operators import services
-from marketlens.sources.csv_tables import load_csv_dataset, read_csv_table
+from marketlens.sources.csv_tables import convert_csv_tables, load_csv_dataset, read_csv_table
 
 
 def _write(folder: str, name: str, text: str) -> str:
@@ -55,3 +55,21 @@ def test_header_only_file_is_empty(spark):
     path = _write(folder, "ratings.csv", "id,stars,order_id\n")
     df = read_csv_table(spark, path, "ratings")
     assert df.count() == 0 and df.columns == ["id", "stars", "order_id"]
+
+
+def test_exported_tables_come_back_unchanged(spark):
+    folder = tempfile.mkdtemp(prefix="csv-")
+    # Made-up members with everything that CSV can garble.
+    rows = [(1, 'say "hi", \\ then\nleave\r\nnow', "007", True, dt.datetime(2024, 1, 2, 3, 4, 5, 678901)), (1, " padded\t", "n/a", None, None),
+            (None, "🔧 سباكة", "", False, dt.datetime(2024, 1, 2))]
+    table = spark.createDataFrame(rows, "id long, name string, phone string, is_active boolean, date_joined timestamp_ntz")
+    (table.write.option("header", True).option("escape", '"').option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
+     .csv(f"{folder}/members"))
+    report = convert_csv_tables(spark, {"members": f"{folder}/members"}, f"{folder}/out")
+    loaded = spark.read.parquet(f"{folder}/out/members.parquet")
+    assert loaded.dtypes == table.dtypes
+    want = [rows[0], (1, "padded", None, None, None), (None, "🔧 سباكة", None, False, rows[2][4])]
+    assert sorted(map(tuple, loaded.collect()), key=str) == sorted(want, key=str)
+    assert {tuple(r) for r in report.collect()} == {
+        ("members", "id", "bigint", 3, 2, 1), ("members", "name", "string", 3, 3, 3), ("members", "phone", "string", 3, 1, 1),
+        ("members", "is_active", "boolean", 3, 2, 2), ("members", "date_joined", "timestamp_ntz", 3, 2, 2)}

@@ -107,3 +107,18 @@ def test_rows_are_arranged_by_content_alone(spark):
     rows = spark.range(5000).selectExpr("id % 700 AS a", "id AS b")
     one, two = (models.arranged(rows.repartition(n)).selectExpr("spark_partition_id() AS p", "a", "b").collect() for n in (3, 11))
     assert one == two
+
+
+def test_open_orders_are_scored_alike_and_once(spark, sf0001):
+    ds = jobs._ds(spark, sf0001, "orders", "workers", "categories")
+    trained = models.completion_classifier(ds, tag="open-orders", num_trees=10)
+    scored = models.score_open_orders(ds, trained.path)
+    waiting = ds.orders.where("replace(upper(btrim(status, ' \t\n')), ' ', '_') in ('PENDING', 'IN_PROGRESS', 'WAITING')")
+    assert scored.count() == waiting.count() > 0
+    assert scored.where("probability is null or probability not between 0 and 1 or will_complete <> (probability > 0.5)").count() == 0
+    inputs = waiting.selectExpr("id", "btrim(category) AS category", "commission", "btrim(worker_username) AS worker").distinct()
+    alike = (scored.join(inputs.groupBy("id").count().where("count = 1"), "id", "left_semi").join(inputs, "id")
+             .selectExpr("struct(category, commission, worker) AS inputs", "probability").distinct())
+    assert alike.count() == alike.select("inputs").distinct().count() > 1
+    assert sorted(scored.collect()) == sorted(models.score_open_orders(ds, trained.path).collect())
+    assert models.score_open_orders(ds.replace(orders=ds.orders.limit(0)), trained.path).count() == 0

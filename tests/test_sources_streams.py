@@ -194,3 +194,27 @@ def test_long_cells_and_open_quotes_do_not_fail_a_file(spark):
     records = uploads.csv_records(files).collect()
     assert sorted((r.batch_id, r.line, len(r.cells)) for r in records) == [(1, 1, 3), (1, 2, 3), (2, 1, 2)]
     assert max(len(c) for r in records for c in r.cells) > 200_000
+
+
+def test_uploads_merge_into_stored_orders(spark):
+    # Made-up uploads: file 2 is newer than file 1; order 10 is stored twice.
+    head = "id,status,client_username,created_at,commission\n"
+    files = spark.createDataFrame([
+        (1, "orders", dt.datetime(2025, 1, 1), head + "10,PENDING,c,2024-01-01 00:00:00,5\n11,PENDING,c,2024-01-01 00:00:00,5\n,X,c,2024-01-01 00:00:00,1\n"),
+        (2, "orders", dt.datetime(2025, 1, 2), head + "10,COMPLETED,c,2024-01-01 00:00:00,\n10,CANCELLED,c,2024-01-01 00:00:00,N/A\n12,X,,bad,1\n"),
+        (3, "orders", dt.datetime(2025, 1, 3), head), (4, "users", dt.datetime(2025, 1, 3), "id\n1\n")],
+        "batch_id long, table_name string, uploaded_at timestamp_ntz, content string")
+    stored = spark.createDataFrame([(10, "PENDING", "urgent", 9.0), (10, "X", None, 8.0), (7, "X", None, 7.0), (None, "X", None, 6.0)],
+                                   "id long, status string, urgency string, commission double")
+    stored = stored.selectExpr("*", *[f"CAST(NULL AS {'timestamp_ntz' if t == 'timestamp' else t}) AS {c}"
+                                      for c, t in uploads.ORDER_COLUMNS.items() if c not in stored.columns])
+    folder = tempfile.mkdtemp(prefix="merge-")
+    assert {tuple(r) for r in uploads.merge_order_uploads(stored, files, f"{folder}/a").collect()} == {
+        (1, 3, 1, 1, 0, 1), (2, 3, 1, 1, 1, 0), (3, 0, 0, 0, 0, 0)}
+    merged = spark.read.parquet(f"{folder}/a/orders")
+    assert merged.columns == stored.columns
+    same_rows(merged.select("id", "status", "urgency", "commission").collect(), [
+        (10, "CANCELLED", "urgent", None), (10, "CANCELLED", None, None), (7, "X", None, 7.0), (None, "X", None, 6.0), (11, "PENDING", None, 5.0)])
+    assert {r.reason for r in spark.read.parquet(f"{folder}/a/rejected").collect()} == {"no id", "no client_username, no created_at"}
+    uploads.merge_order_uploads(merged, files, f"{folder}/b")
+    same_rows(spark.read.parquet(f"{folder}/b/orders").collect(), merged.collect())
