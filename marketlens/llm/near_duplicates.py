@@ -7,7 +7,9 @@ of that order; a crowded region is walked in windows of its deeper order, so
 the depth at which neighbours are compared adapts to how crowded the region is.
 Inside a region, signatures are compared and the strongest links that hold the
 region together, plus each text's closest partners, become candidates.  A
-candidate counts only when the full shingle sets confirm it.
+candidate counts only when the full shingle sets confirm it.  Where texts of a
+crowded region are still in different groups after that, their full sets are
+compared with each other.
 
 Equal shingle sets collapse to one row before any comparison, so a large group
 of copies costs one row in every later step.
@@ -45,6 +47,10 @@ TREE_HASHES = 6
 CANDIDATE_SHARE = 0.64
 #: Rows of one region that are compared with each other; larger regions are walked in overlapping windows.
 WINDOW = 2048
+#: Up to this many rows, every pair of a region is put forward at once.
+ALL_PAIRS = 6
+#: Shingles that a task holds at once when it compares the full sets of a region.
+SHINGLES_HELD = 1 << 24
 
 
 def _sketcher():
@@ -93,7 +99,7 @@ def _region_links(signatures: np.ndarray) -> Iterator[tuple[int, int]]:
     """Candidate pairs of one region: its strongest spanning links and each row's two closest partners."""
     n, width = signatures.shape
     need = CANDIDATE_SHARE * width
-    if n <= 6:
+    if n <= ALL_PAIRS:
         agree = (signatures[:, None, :] == signatures[None, :, :]).sum(2)
         yield from zip(*np.nonzero(np.triu(agree >= need, 1)), strict=True)
         return
@@ -118,16 +124,23 @@ def _region_links(signatures: np.ndarray) -> Iterator[tuple[int, int]]:
         current = following
 
 
+WALK_SCHEMA = "a long, b long, region long"
+
+
 def _region_walker():
+    """Candidate pairs ``(a, b)`` of rows ``(region, id, signature)`` sorted by region.
+
+    Members ``a`` of crowded regions, where not every pair is put forward, are
+    named with their ``region`` and no ``b``.
+    """
     width = TREES * TREE_HASHES
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        regions = np.zeros(0, np.int64)
-        ids = np.zeros(0, np.int64)
+        regions, ids = np.zeros(0, np.int64), np.zeros(0, np.int64)
         signatures = np.zeros((0, width), np.uint8)
 
         def links(cuts: np.ndarray) -> pa.RecordBatch:
-            found_a, found_b = [], []
+            found_a, found_b, crowded = [], [], [np.zeros(0, np.int64)]
             sizes = np.diff(cuts)
             pairs = cuts[:-1][sizes == 2]
             agree = (signatures[pairs] == signatures[pairs + 1]).sum(1)
@@ -138,8 +151,13 @@ def _region_walker():
                 for i, j in _region_links(signatures[start:start + size]):
                     found_a.append(int(ids[start + i]))
                     found_b.append(int(ids[start + j]))
-            return pa.RecordBatch.from_arrays([pa.array(found_a, pa.int64()), pa.array(found_b, pa.int64())],
-                                              names=["a", "b"])
+                if size > ALL_PAIRS:
+                    crowded.append(np.arange(start, start + size))
+            more = np.concatenate(crowded)
+            return pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate([np.array(found_a, np.int64), ids[more]])),
+                 pa.array(found_b + [None] * len(more), pa.int64()),
+                 pa.array([None] * len(found_a) + regions[more].tolist(), pa.int64())], names=["a", "b", "region"])
 
         for batch in batches:
             regions = np.concatenate([regions, batch.column(0).to_numpy(zero_copy_only=False)])
@@ -158,16 +176,19 @@ def _region_walker():
     return walk
 
 
-def candidate_pairs(sketches: DataFrame) -> DataFrame:
-    """Distinct pairs ``a > b`` of documents whose signatures make a confirmation worthwhile."""
+def _pairs(walked: DataFrame) -> DataFrame:
+    return walked.where("b is not null").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+
+
+def walk_forest(sketches: DataFrame) -> DataFrame:
+    """First candidates, and the members of crowded regions, from every tree's sorted order."""
     deeper = f"substring(signature, tree * {TREE_HASHES} + {REGION_HASHES + 1}, {TREE_HASHES - REGION_HASHES})"
     orders = (sketches.select("id", "signature", F.posexplode("regions").alias("tree", "region"))
               .select("region", "id", "signature", F.expr(deeper).alias("deeper")))
     parts = int(orders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = (orders.repartitionByRange(parts, "region", "deeper", "id")
                .sortWithinPartitions("region", "deeper", "id").drop("deeper"))
-    return (ordered.mapInArrow(_region_walker(), "a long, b long")
-            .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    return ordered.mapInArrow(_region_walker(), WALK_SCHEMA)
 
 
 def _set_maker():
@@ -215,6 +236,67 @@ def confirmed_pairs(docs: DataFrame, pairs: DataFrame) -> DataFrame:
             .mapInArrow(_confirmer(), "a long, b long"))
 
 
+def _links_between(sets: list[np.ndarray], groups: np.ndarray) -> Iterator[tuple[int, int]]:
+    """All similar pairs of different groups, from the rows that each shingle occurs in."""
+    sizes = np.array([len(x) for x in sets])
+    places = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    counts = np.bincount(places)
+    holders = np.repeat(np.arange(len(sets)), sizes)[np.argsort(places, kind="stable")]
+    first, own = np.cumsum(counts) - counts, np.cumsum(sizes) - sizes
+    names, members = np.unique(groups, return_counts=True)
+    for k in np.flatnonzero(groups != names[members.argmax()]):
+        at = places[own[k]:own[k] + sizes[k]]
+        shared = np.zeros(len(sets), np.int64)
+        for place in at[counts[at] > 1]:
+            shared[holders[first[place]:first[place] + counts[place]]] += 1
+        near = 100 * shared >= SIMILAR_PERCENT * (sizes + sizes[k] - shared)
+        for j in np.flatnonzero(near & (groups != groups[k])):
+            yield int(k), int(j)
+
+
+def _settler():
+    """Similar pairs of rows ``(region, id, component, shingles)`` that share a region but not a component."""
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, shingles_held = [], 0
+
+        def links() -> pa.RecordBatch:
+            ids, groups = [r[1] for r in held], np.array([r[2] for r in held])
+            found = list(_links_between([r[3] for r in held], groups)) if len(held) > 1 else []
+            return pa.RecordBatch.from_arrays([pa.array([ids[i] for i, _ in found], pa.int64()),
+                                               pa.array([ids[j] for _, j in found], pa.int64())], names=["a", "b"])
+
+        for batch in batches:
+            columns = [batch.column(k).to_pylist() for k in range(4)]
+            for region, row, group, packed in zip(*columns, strict=True):
+                full = len(held) >= WINDOW or shingles_held > SHINGLES_HELD
+                if held and (held[0][0] != region or full):
+                    yield links()
+                    held = held[-(len(held) // 8):] if held[0][0] == region and len(held) >= 8 else []
+                    shingles_held = sum(len(r[3]) for r in held)
+                held.append((region, row, group, np.frombuffer(packed, np.uint64)))
+                shingles_held += len(held[-1][3])
+        yield links()
+
+    return settle
+
+
+def remaining_links(docs: DataFrame, walked: DataFrame, groups: DataFrame) -> DataFrame:
+    """Links between different groups ``(node, component)`` whose members still share a crowded region.
+
+    Each member's shingles travel to the region once, and one task compares all of them.
+    """
+    members = (walked.where("b is null").select("region", F.col("a").alias("id")).distinct()
+               .join(groups.withColumnRenamed("node", "id"), "id", "left")
+               .withColumn("component", F.coalesce("component", "id")))
+    split = members.groupBy("region").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    members = members.join(split.select("region"), "region", "left_semi").checkpoint()
+    texts = docs.join(members.select("id").distinct(), "id").select("id", F.col("id").alias("b"), "text")
+    sets = texts.mapInArrow(_set_maker(), "id long, b long, shingles binary").select("id", "shingles")
+    return (members.join(sets, "id").select("region", "id", "component", "shingles")
+            .repartition("region").sortWithinPartitions("region", F.xxhash64("region", "id"))
+            .mapInArrow(_settler(), "a long, b long"))
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: ``(id, n_shingles, component_id, kept)``.
 
@@ -233,10 +315,12 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     worded = sketches.where("n_shingles > 0 and id is not null")
     classes = worded.groupBy("set_key").agg(F.min("id").alias("first_id"))
     firsts = (worded.join(classes.select(F.col("first_id").alias("id")), "id", "left_semi")
-              .dropDuplicates(["id"]).select("id", "regions", "signature"))
-    pairs = candidate_pairs(firsts.checkpoint()).checkpoint()
-    links = confirmed_pairs(source, pairs)
+              .dropDuplicates(["id"]).select("id", "regions", "signature")).checkpoint()
+    walked = walk_forest(firsts).checkpoint()
+    links = confirmed_pairs(source, _pairs(walked).checkpoint())
     groups = connected_components(links)
+    more = remaining_links(source, walked, groups)
+    groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
     named = (classes.join(groups.withColumnRenamed("node", "first_id"), "first_id", "left")
              .select("set_key", F.coalesce("component", "first_id").alias("component")))
     return (sketches.join(named, "set_key", "left")

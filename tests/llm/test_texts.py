@@ -55,20 +55,39 @@ def test_substrings_match_brute_force(docs):
         assert hashlib.sha256(row.kept).digest() == hashlib.sha256(kept).digest()
 
 
-def test_near_duplicates_match_brute_force(docs):
+def groups_by_brute_force(rows: list[tuple]) -> dict[int, tuple[int, int, bool]]:
     sets = {}
-    for doc_id, text, *_ in corpus():
+    for doc_id, text, *_ in rows:
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
         sets[doc_id] = {tuple(words[k:k + 4]) for k in range(max(len(words) - 3, min(len(words), 1)))}
+    links = [(a, b) for a in sets for b in sets if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
     group = {k: k for k in sets}
     for _ in sets:
-        for a in sets:
-            for b in sets:
-                if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
-                    group[a] = min(group[a], group[b])
+        before = dict(group)
+        for a, b in links:
+            group[a] = min(group[a], group[b])
+        if group == before:
+            break
+    return {k: (len(s), group[k], group[k] == k) for k, s in sets.items()}
+
+
+def test_near_duplicates_match_brute_force(docs):
     rows = near_duplicates.near_duplicate_groups(docs).collect()
-    assert {r.id: (r.n_shingles, r.component_id, r.kept) for r in rows} == \
-        {k: (len(s), group[k], group[k] == k) for k, s in sets.items()}
+    assert {r.id: (r.n_shingles, r.component_id, r.kept) for r in rows} == groups_by_brute_force(corpus())
+
+
+def test_crowded_regions_lose_no_link(spark):
+    # Invented edits of one text, most pairs of which lie close to the similarity bound on either side.
+    rng, base, rows = random.Random(12), invented(20, 200), []
+    for k in range(150):
+        words = list(base)
+        for _ in range(rng.choice([3, 4, 5, 6, 7])):
+            words[rng.randrange(len(words))] = f"edit{rng.randrange(10 ** 6)}"
+        rows.append((k, " ".join(words)))
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    want = groups_by_brute_force(rows)
+    assert {r.id: (r.n_shingles, r.component_id, r.kept) for r in found} == want
+    assert len({component for _, component, _ in want.values()}) > 1
 
 
 def test_one_text_of_each_group_stays(docs):
