@@ -3,8 +3,9 @@
 Documents are cut into overlapping passages.  Passages and benchmark items are
 TF-IDF vectors over the benchmark's words, with frequencies counted over the
 whole corpus.  A randomised singular value decomposition, whose products Spark
-sums over the benchmark's rows, gives the latent space; every passage of every
-document is compared with every item in it.  A passage near an item is then
+sums over the benchmark's rows, gives the latent spaces; every passage of every
+document is compared with every item in them.  A space holds no more items than
+it has dimensions, so none of them loses its direction to the others.  A passage near an item is then
 read: the longest common subsequence of their words must cover most of the
 item, and the item's most telling words, which hold its answer, must be there.
 
@@ -15,6 +16,7 @@ the tasks is bounded however large the benchmark is.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,7 @@ from pyspark.sql import functions as F
 from marketlens.llm.arrays import WordHasher, text_blocks
 
 ITEMS_PER_PASS = 2000
+#: Items that share a latent space, and so the most dimensions it needs to hold each of them whole.
 RANK = 256
 #: Words per cell; a passage is two neighbouring cells.
 CELL = 20
@@ -33,6 +36,8 @@ ANSWER_WORDS = 6
 ANSWER_SHARE = 0.5
 #: A word in more than one cell of eight, and in at least a hundred, says nothing about the topic.
 COMMON_CELLS = (1 / 8, 100)
+#: Items with a smaller share of words that do say something are compared by plain word counts.
+TOPICAL_SHARE = 0.25
 TABLE_BITS = 20
 SEPARATORS = bytes(b for b in range(128) if not chr(b).isalnum())
 
@@ -136,9 +141,51 @@ def common_words(item: list[int], text: list[int]) -> int:
     return len(item) - free.bit_count()
 
 
-def _searcher(vocabulary: Vocabulary, idf: np.ndarray, basis: np.ndarray, latent: np.ndarray, item_ids: list[int],
-              item_words: list[list[int]], seen: np.ndarray):
-    usual, squares = float(np.median(idf)) ** 2, idf ** 2
+class Space:
+    """The latent space of some items: their places in the block, their vectors, and the weights of words."""
+
+    def __init__(self, members: np.ndarray, places: list[np.ndarray], idf: np.ndarray, basis: np.ndarray, latent: np.ndarray):
+        self.members, self.latent = members, latent
+        self.usual, self.squares = float(np.median(idf)) ** 2, idf ** 2
+        own = np.unique(np.concatenate([places[i] for i in members]))
+        own = own[idf[own] > 0]
+        self.weights = (basis[own] * idf[own, None]).astype(np.float32)
+        #: The row of ``weights`` for each word of the vocabulary, or -1.
+        self.rows = np.full(len(idf), -1, np.int32)
+        self.rows[own] = np.arange(len(own))
+
+    def near(self, found: np.ndarray, starts: np.ndarray, follows: np.ndarray) -> Iterator[tuple[int, int, float]]:
+        """``(cell, item, cosine)`` for each passage, named by its first cell, that is near an item."""
+        known = found >= 0
+        rows = np.where(known, self.rows[found], -1)
+        weight = self.squares[found]
+        mass = np.add.reduceat(np.where(known, weight, self.usual), starts)
+        reach = np.add.reduceat(np.where(rows >= 0, weight, 0.0), starts)
+        norm = mass + np.append(mass[1:], 0) * follows
+        held = reach + np.append(reach[1:], 0) * follows
+        # No item can be nearer than the share of the passage's weight that the items' words have.
+        open_passages = np.flatnonzero((held > 0) & (held >= NEAR ** 2 * norm))
+        needed = np.zeros(len(starts) + 1, bool)
+        needed[open_passages] = True
+        needed[open_passages + 1] |= follows[open_passages]
+        cell = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(found))))
+        use = np.flatnonzero((rows >= 0) & needed[cell])
+        if not len(use):
+            return
+        filled, at = np.unique(cell[use], return_index=True)
+        vectors = np.zeros((len(starts) + 1, self.weights.shape[1]), np.float32)
+        for a in range(0, len(filled), 2048):
+            stop = at[a + 2048] if a + 2048 < len(at) else len(use)
+            part = self.weights[rows[use[at[a]:stop]]]
+            vectors[filled[a:a + 2048]] = np.add.reduceat(part, at[a:a + 2048] - at[a])
+        passages = vectors[open_passages] + vectors[open_passages + 1] * follows[open_passages, None]
+        near = passages @ self.latent.T / np.sqrt(np.maximum(norm[open_passages], 1e-9))[:, None]
+        for p, item in zip(*np.nonzero(near >= NEAR), strict=True):
+            yield int(open_passages[p]), int(self.members[item]), float(near[p, item])
+
+
+def _searcher(vocabulary: Vocabulary, idf: np.ndarray, spaces: list[Space], item_ids: list[int], item_words: list[list[int]],
+              seen: np.ndarray):
     telling = []
     for words in item_words:
         place = dict(zip(words, vocabulary.places(np.array(words, np.uint64)).tolist(), strict=True))
@@ -147,7 +194,6 @@ def _searcher(vocabulary: Vocabulary, idf: np.ndarray, basis: np.ndarray, latent
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(SEPARATORS)
-        weights = (basis * idf[:, None]).astype(np.float32)
         for batch in batches:
             best: dict[tuple[int, int], tuple[float, float, float, int]] = {}
             ids = batch.column(0).to_pylist()
@@ -157,32 +203,9 @@ def _searcher(vocabulary: Vocabulary, idf: np.ndarray, basis: np.ndarray, latent
                     continue
                 starts, text = _cells(words)
                 found = vocabulary.places(names)
-                weight = np.where(found >= 0, squares[found], 0.0)
-                known = weight > 0
-                mass = np.add.reduceat(np.where(found >= 0, weight, usual), starts)
-                reach = np.add.reduceat(weight, starts)
                 follows = np.append(text[1:] == text[:-1], False)
-                norm = mass + np.append(mass[1:], 0) * follows
-                held = reach + np.append(reach[1:], 0) * follows
-                # No item can be nearer than the share of the passage's weight that is known at all.
-                open_passages = np.flatnonzero(held >= NEAR ** 2 * norm)
-                needed = np.zeros(len(starts) + 1, bool)
-                needed[open_passages] = True
-                needed[open_passages + 1] |= follows[open_passages]
-                cell = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(names))))
-                use = np.flatnonzero(known & needed[cell])
-                if not len(use):
-                    continue
-                filled, at = np.unique(cell[use], return_index=True)
-                vectors = np.zeros((len(starts) + 1, basis.shape[1]), np.float32)
-                for a in range(0, len(filled), 2048):
-                    stop = at[a + 2048] if a + 2048 < len(at) else len(use)
-                    part = weights[found[use[at[a]:stop]]]
-                    vectors[filled[a:a + 2048]] = np.add.reduceat(part, at[a:a + 2048] - at[a])
-                passages = vectors[open_passages] + vectors[open_passages + 1] * follows[open_passages, None]
-                near = passages @ latent.T / np.sqrt(np.maximum(norm[open_passages], 1e-9))[:, None]
-                for p, item in zip(*np.nonzero(near >= NEAR), strict=True):
-                    place, size = open_passages[p], len(item_words[item])
+                for place, item, cosine in chain.from_iterable(s.near(found, starts, follows) for s in spaces):
+                    size = len(item_words[item])
                     owner = text[place]
                     low = max(words[owner], starts[place] - size)
                     high = min(words[owner + 1], starts[place] + 2 * CELL + size)
@@ -191,7 +214,7 @@ def _searcher(vocabulary: Vocabulary, idf: np.ndarray, basis: np.ndarray, latent
                     if share < COMMON_SHARE:
                         continue
                     answer = len(set(telling[item]).intersection(around)) / max(len(telling[item]), 1)
-                    key, value = (first + owner, item), (share, answer, float(near[p, item]), int(starts[place] - words[owner]))
+                    key, value = (first + owner, item), (share, answer, cosine, int(starts[place] - words[owner]))
                     if answer >= ANSWER_SHARE and value > best.get(key, (0.0,)):
                         best[key] = value
             rows = [(ids[k], item_ids[item], *value) for (k, item), value in sorted(best.items())]
@@ -237,14 +260,18 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
                     .groupBy("word").agg(F.sum("cells").alias("cells")).collect()):
             counts[row.word] = row.cells
         idf = np.log((counts[-1] + 1) / (counts[:-1] + 1)) + 0.01
-        idf[(counts[:-1] > COMMON_CELLS[0] * counts[-1]) & (counts[:-1] >= COMMON_CELLS[1])] = 0
-        rank = min(RANK, len(kept), len(idf))
-        basis = latent_space(block, vocabulary, idf, rank)
-        latent = _weighted(rows.column("body").take(kept), vocabulary, idf) @ basis
+        topical = np.where((counts[:-1] > COMMON_CELLS[0] * counts[-1]) & (counts[:-1] >= COMMON_CELLS[1]), 0.0, idf)
+        bodies, item_words = rows.column("body").take(kept), [item_words[i] for i in kept]
+        places = [vocabulary.places(np.array(words, np.uint64)) for words in item_words]
+        plain = np.array([np.mean(topical[p] > 0) < TOPICAL_SHARE for p in places])
+        spaces = []
+        for weights, alike in ((topical, np.flatnonzero(~plain)), (np.ones(len(idf)), np.flatnonzero(plain))):
+            for members in np.split(alike, range(RANK, len(alike), RANK)) if len(alike) else []:
+                texts = bodies.take(pa.array(members))
+                basis = latent_space(spark.createDataFrame(pa.table({"body": texts})), vocabulary, weights, min(len(members), len(idf)))
+                spaces.append(Space(members, places, weights, basis, _weighted(texts, vocabulary, weights) @ basis))
         matches = source.mapInArrow(
-            _searcher(vocabulary, idf, basis, latent, rows.column("item").take(kept).to_pylist(), [item_words[i] for i in kept],
-                      counts[:-1] > 0),
-            MATCH_SCHEMA)
+            _searcher(vocabulary, idf, spaces, rows.column("item").take(kept).to_pylist(), item_words, counts[:-1] > 0), MATCH_SCHEMA)
         found = matches if found is None else found.union(matches)
     return found if found is not None else spark.createDataFrame([], MATCH_SCHEMA)
 

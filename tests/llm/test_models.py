@@ -74,6 +74,26 @@ def test_leaks_are_found_word_for_word_and_rephrased(spark):
     assert decontamination.benchmark_matches(docs, bench.limit(0)).count() == 0
 
 
+def test_no_leak_is_lost_among_many_items(spark):
+    rng = random.Random(18)
+    items = [[f"fact{rng.randrange(5000)}" for _ in range(30)] for _ in range(2000)]
+    docs = spark.createDataFrame([(k, " ".join(sentence(rng, 25) + items[k] + sentence(rng, 25))) for k in range(0, 2000, 10)],
+                                 "doc_id long, text string")
+    bench = spark.createDataFrame([(k, " ".join(w)) for k, w in enumerate(items)], "item_id long, text string")
+    found = {(r.id, r.item_id) for r in decontamination.benchmark_matches(docs, bench).collect()}
+    assert found == {(k, k) for k in range(0, 2000, 10)}
+
+
+def test_an_item_that_a_third_of_the_documents_hold_is_found_in_each(spark):
+    rng = random.Random(28)
+    items = [[f"fact{rng.randrange(900)}" for _ in range(20)] for _ in range(5)]
+    texts = [items[0] if k % 3 == 0 else sentence(rng, 20) for k in range(600)] + [sentence(rng, 50) + items[0] + sentence(rng, 50)]
+    docs = spark.createDataFrame([(k, " ".join(w)) for k, w in enumerate(texts)], "doc_id long, text string")
+    bench = spark.createDataFrame([(k, " ".join(w)) for k, w in enumerate(items)], "item_id long, text string")
+    found = {(r.id, r.item_id) for r in decontamination.benchmark_matches(docs, bench).collect()}
+    assert found == {(k, 0) for k in range(0, 601, 3)}
+
+
 def test_common_words_is_the_longest_common_subsequence():
     rng = random.Random(1)
     for _ in range(50):
