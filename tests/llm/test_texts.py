@@ -126,6 +126,15 @@ def test_passages_are_found_with_their_places(docs):
     assert not {5, 6, 7, 8, 9, 14} & {r.id for r in rows}
 
 
+@pytest.mark.parametrize("gap", [45, 60, 80])
+def test_two_shared_passages_with_other_words_between_them_are_both_found(spark, gap):
+    one, two = invented(41, 60), invented(42, 60)
+    texts = [one + invented(k, gap) + two for k in (43, 44)] + [invented(45, 30) + two + invented(46, 30)]
+    rows = fuzzy_passages.repeated_passages(spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string"))
+    found = {(r.id, r.start, r.end) for r in rows.collect()}
+    assert found == {(1, 0, 60), (1, 60 + gap, 120 + gap), (2, 30, 90)}
+
+
 def test_chains_follow_both_texts_and_pay_for_gaps():
     import numpy as np
     starts, others, lengths = (np.array(x) for x in ([0, 12, 30, 14], [5, 17, 900, 2], [10, 10, 10, 10]))
