@@ -29,6 +29,11 @@ ENDS = {
     "tfoot": ({"thead", "tbody", "tfoot", "tr", "td", "th"}, {"table"}), "option": ({"option"}, {"select"}),
     "body": ({"head"}, set()),
 }
+#: Elements that a page's head may hold, and those whose content says nothing about where the head ends.
+HEAD = {"html", "head", "title", "base", "basefont", "bgsound", "link", "meta", "style", "script", "noscript", "noframes", "template"}
+HEAD_SHIELDS = {"title", "noscript", "noframes", "template"}
+#: Elements that a browser looks through when it puts rows and cells together.
+SEE_THROUGH = {"thead", "tbody", "tfoot", "colgroup", "form"}
 SHIELDS = {"table", "td", "th", "button", "object"}
 HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
 #: Cells are padded to the widest of their column, but never beyond this width.
@@ -64,6 +69,8 @@ class TreeBuilder(HTMLParser):
                 return
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in HEAD:
+            self._close({"head"}, HEAD_SHIELDS)
         if tag in ENDS:
             self._close(*ENDS[tag])
         if tag in BLOCKS:
@@ -90,6 +97,8 @@ class TreeBuilder(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1].tag == "head" and data.strip():
+            self.open.pop()
         self.open[-1].children.append(data)
 
     def unknown_decl(self, data: str) -> None:
@@ -134,26 +143,34 @@ class Layout:
 
 
 def _table_lines(table: Node) -> list[str]:
-    """The rows of a table with their cells in columns."""
-    rows, stack = [], [table]
+    """The rows of a table with their cells in columns, after what stands outside its cells, as in a browser."""
+    rows, outside = [], Node("div")
+    stack: list[tuple[Node | str, list[str] | None]] = [(table, None)]
     while stack:
-        node = stack.pop()
-        if isinstance(node, str) or not node.visible:
+        node, row = stack.pop()
+        if isinstance(node, str):
+            outside.children.append(node)
+        elif not node.visible:
             continue
-        if node.tag == "tr":
-            rows.append([" ".join(render(c).split()) for c in node.children
-                         if isinstance(c, Node) and c.tag in ("td", "th") and c.visible])
-        elif node is table or node.tag in ("thead", "tbody", "tfoot"):
-            stack.extend(reversed(node.children))
-        else:
+        elif node is table or node.tag in SEE_THROUGH:
+            stack.extend((child, row) for child in reversed(node.children))
+        elif node.tag == "tr":
+            rows.append([])
+            stack.extend((child, rows[-1]) for child in reversed(node.children))
+        elif node.tag in ("td", "th") and row is not None:
+            row.append(" ".join(render(node).split()))
+        elif node.tag in ("td", "th", "caption"):
             rows.append([" ".join(render(node).split())])
+        else:
+            outside.children.append(node)
     widths: list[int] = []
     for row in rows:
         for k, cell in enumerate(row):
             if k == len(widths):
                 widths.append(0)
             widths[k] = max(widths[k], min(len(cell), COLUMN_WIDTH))
-    return ["  ".join(c.ljust(w) for c, w in zip(row, widths, strict=False)).rstrip() for row in rows if any(row)]
+    return [line for line in render(outside).split("\n") if line] + [
+        "  ".join(c.ljust(w) for c, w in zip(row, widths, strict=False)).rstrip() for row in rows if any(row)]
 
 
 def render(root: Node) -> str:

@@ -165,6 +165,18 @@ def test_page_layout():
         "One & two\nthree\n\nfour\n\n- a\n- b\n  - c\n\n3. x\n4. y\n\nName       Age\nAlexander  4\n\ni\n  j\n\nend")
 
 
+@pytest.mark.parametrize(("html", "text"), [
+    ("<head><title>T</title><h1>Hello</h1><p>there", "Hello\n\nthere"),
+    ("<html><head><meta charset=utf-8><title>T</title>\nHello <b>there</b>", "Hello there"),
+    ("<head><noscript><img src=x>no</noscript><title>T</title></head><body>Hello", "Hello"),
+    ("<table><tr><form><td>a</td><td>b</td></form></tr><tr><td>c<td>d</table>", "a  b\nc  d"),
+    ("<table><form><tr><td>a<td>b<tr><td>c<td>d</form></table>", "a  b\nc  d"),
+    ("<table>one <i>two</i><tr>three<td>a</td><td>b</td></tr></table>", "one twothree\na  b"),
+])
+def test_text_outside_its_proper_place_is_kept(html, text):
+    assert page_text.visible_text(html) == text
+
+
 def test_pages_of_any_kind(spark):
     deep = "<div>" * 5000 + "deep" + "</b>" * 10
     rows = [(1, None), (2, ""), (3, deep), (4, "<p hidden>x"), (5, "a < b <!-- c --> <![CDATA[d]]> &lt;e&gt;"), (None, "z")]
