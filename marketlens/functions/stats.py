@@ -10,10 +10,15 @@ a small table of per-partition totals supplying each partition's offset.  No
 task ever holds more than one range partition, and nothing per group reaches
 the driver.  The histogram is checkpointed, so that its partition numbers hold
 for both of its uses.
+
+``feature_quantiles`` gives the same quantiles over whole columns, where two
+passes of plain aggregates do and nothing needs to be sorted or kept.
 """
 
 from __future__ import annotations
 
+import dataclasses
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -62,20 +67,103 @@ def exact_quantiles(df: DataFrame, value: Column | str, probs: Mapping[str, floa
     return grouped.select(*out)
 
 
-def feature_quantiles(df: DataFrame, features: Sequence[str], probs: Mapping[str, float]) -> dict[str, dict]:
-    """Exact quantiles of several columns over all rows, as {column: {name: value}}, computed together."""
+SKETCH_ACCURACY = 1000   # the first guess is off by at most one part in this many of all values
+BINS = 4096              # parts that a pass divides the values around a sought one into
+
+
+@dataclasses.dataclass(frozen=True)
+class _Span:
+    """Where a sought value lies: between ``first`` and ``last`` (None: anywhere), after ``before`` smaller values.
+
+    ``low`` and ``high`` bound the range that is divided into bins.
+    """
+
+    column: int
+    low: float
+    high: float
+    first: float | None = None
+    last: float | None = None
+    before: int = 0
+
+    def binned(self, number: int, name: str) -> Column:
+        """``(number, bin, value)`` for a value of the span, else NULL; bins are in the order of their values."""
+        v = F.col(name)
+        part = F.nanvl((v - F.lit(self.low)) / F.nullif(F.lit(self.high) - F.lit(self.low), F.lit(0.0)), F.lit(0.0))
+        inner = F.lit(1) + F.floor(part * (BINS - 2)).cast("int")
+        place = (F.when(v < self.low, -1).when(v == self.low, 0).when(v > self.high, BINS + 1).when(v == self.high, BINS)
+                 .otherwise(F.coalesce(inner, F.lit(1))))
+        within = v.isNotNull() if self.first is None else v.between(self.first, self.last)
+        return F.when(within, F.struct(F.lit(number).alias("span"), place.alias("bin"), v.alias("v")))
+
+
+def _bins(rows: DataFrame, spans: list[_Span]) -> dict[_Span, list]:
+    """For every span the counts of its values by bin, with each bin's smallest and largest, in one pass."""
+    members = F.array_compact(F.array(*[s.binned(i, f"_f{s.column}") for i, s in enumerate(spans)]))
+    counted = (rows.select(F.inline(members)).groupBy("span", "bin")
+               .agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("least"), F.max("v").alias("most")).collect())
+    found: dict[_Span, list] = {s: [] for s in spans}
+    for r in sorted(counted, key=lambda r: (r["span"], r["bin"])):
+        found[spans[r["span"]]].append(r)
+    return found
+
+
+def _narrowed(span: _Span, bins: list, place: int) -> _Span:
+    """The bin that holds the value at ``place`` of the column's ascending order."""
+    before = span.before
+    for r in bins:
+        if place < before + r["n"]:
+            break
+        before += r["n"]
+    return _Span(span.column, r["least"], r["most"], r["least"], r["most"], before)
+
+
+def quantile_hints(df: DataFrame, features: Sequence[str], probs: Mapping[str, float]) -> dict[str, dict]:
+    """Ranges around the quantiles of several columns, as {column: {name: (low, high)}}, from one pass of sketches."""
     if not features:
         return {}
-    names = [f"_f{i}" for i in range(len(features))]
-    long = (df.select(*[F.col(f"`{c}`").cast("double").alias(n) for n, c in zip(names, features, strict=True)])
-            .unpivot([], names, "_feature", "_value"))
-    rows = {r["_feature"]: r for r in exact_quantiles(long, "_value", probs, by=["_feature"]).collect()}
-    return {c: {p: rows[n][p] if n in rows else None for p in probs} for n, c in zip(names, features, strict=True)}
+    margin = 4 / SKETCH_ACCURACY
+    edges = F.array(*[F.lit(min(max(p + side, 0.0), 1.0)) for p in probs.values() for side in (-margin, margin)])
+    row = df.agg(*[F.percentile_approx(F.col(f"`{c}`").cast("double"), edges, SKETCH_ACCURACY).alias(f"e{i}")
+                   for i, c in enumerate(features)]).first()
+    return {c: {name: tuple(row[f"e{i}"][2 * k:2 * k + 2]) if row[f"e{i}"] else (0.0, 0.0) for k, name in enumerate(probs)}
+            for i, c in enumerate(features)}
 
 
-def column_quantiles(df: DataFrame, column: str, probs: Mapping[str, float]) -> dict:
-    """Exact quantiles of one column over all rows, as {name: value}."""
-    return feature_quantiles(df, [column], probs)[column]
+def feature_quantiles(df: DataFrame, features: Sequence[str], probs: Mapping[str, float],
+                      hints: Mapping[str, Mapping[str, tuple]] | None = None) -> dict[str, dict]:
+    """Exact quantiles of several columns over all rows, as {column: {name: value}}, computed together.
+
+    ``hints`` tell where to look (see :func:`quantile_hints`, which is the
+    default).  They may come from other, similar rows: they decide how many
+    passes are needed, not the result.  A pass counts the values around every
+    quantile by bin; a quantile whose bin holds one value is settled, and the
+    next pass divides the bins of the others.  Nothing is sorted or kept, and
+    what reaches the driver is at most ``BINS`` counts per quantile and pass.
+    """
+    if not features:
+        return {}
+    hints = hints or quantile_hints(df, features, probs)
+    rows = df.select(*[F.col(f"`{c}`").cast("double").alias(f"_f{i}") for i, c in enumerate(features)])
+    start = {(i, name): _Span(i, *hints[c][name]) for i, c in enumerate(features) for name in probs}
+    counted = _bins(rows, list(dict.fromkeys(start.values())))
+    at, spans = {}, {}
+    for (i, name), span in start.items():
+        n = sum(r["n"] for r in counted[span])
+        if n:
+            at[i, name] = (n - 1) * float(probs[name])
+            for place in (math.floor(at[i, name]), math.ceil(at[i, name])):
+                spans[i, place] = _narrowed(span, counted[span], place)
+    while True:
+        open_ = {key: s for key, s in spans.items() if s.first != s.last and s.first == s.first}   # NaN sorts last
+        if not open_:
+            break
+        counted = _bins(rows, list(dict.fromkeys(open_.values())))
+        spans |= {(i, place): _narrowed(s, counted[s], place) for (i, place), s in open_.items()}
+    found: dict[str, dict] = {c: dict.fromkeys(probs) for c in features}
+    for (i, name), place in at.items():
+        low, high = spans[i, math.floor(place)].first, spans[i, math.ceil(place)].first
+        found[features[i]][name] = low if low == high else low + (high - low) * (place - math.floor(place))
+    return found
 
 
 def pearson(x: Column | str, y: Column | str) -> Column:

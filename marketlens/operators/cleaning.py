@@ -4,8 +4,8 @@
 the previous step and returns a :class:`CleaningModel` that holds them
 (medians, modes, outlier bands, clip bounds, means and deviations) for reuse
 on new data.  Statistics are a handful of numbers per feature, gathered with
-one aggregate job per step (features are unpivoted so that all of them are
-processed in the same job); transforming is a lazy projection with literals.
+plain aggregates, all features in one pass where a step allows it;
+transforming is a lazy projection with literals.
 
 Steps, in order:
 
@@ -33,13 +33,16 @@ from pyspark.sql.types import NumericType, StringType
 
 from marketlens.functions import clean
 from marketlens.functions import sql as q
-from marketlens.functions.stats import column_quantiles, feature_quantiles
+from marketlens.functions.stats import feature_quantiles, quantile_hints
 from marketlens.sources.tables import Marketplace
 
 # Numeric worker-profile features cleaned by the stand-alone steps, in order.
 WORKER_FEATURES = ["experience_years", "average_rating", "completed_jobs", "accept_rate",
                    "hourly_rate", "minimum_charge"]
 
+# The quantiles that bands and clip bounds are made of.
+OUTER = {"p1": 0.01, "p99": 0.99}
+
 
 def numeric_features(df: DataFrame, target: str | None = None) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType) and f.name != target]
@@ -109,6 +112,21 @@ def band_of(p1: float | None, p99: float | None, widen: float = 1.5) -> tuple:
     return (p1 - widen * spread, p99 + widen * spread)
 
 
+def within_bands(df: DataFrame, features: Sequence[str], widen: float = 1.5,
+                 hints: dict[str, dict] | None = None) -> tuple[DataFrame, list[tuple]]:
+    """Rows inside every feature's widened band, and the bands; each band is fitted on the survivors of the ones before.
+
+    One pass over the rows guesses all bands, and then usually one per feature
+    settles its own.
+    """
+    hints, bands = hints or quantile_hints(df, features, OUTER), []
+    for c in features:
+        outer = feature_quantiles(df, [c], OUTER, hints)[c]
+        bands.append((c, *band_of(outer["p1"], outer["p99"], widen)))
+        df = df.where(within_band(*bands[-1]))
+    return df, bands
+
+
 # Estimator / model -----------------------------------------------------------
 
 @dataclasses.dataclass
@@ -171,18 +189,13 @@ class FeatureCleaner:
         texts = [c for c in (self._texts if self._texts is not None else text_columns(cur, self.target))
                  if c in kept] if self.impute_text else []
         cur = cur.withColumns({c: F.col(c).cast("double") for c in features})
-        medians = {c: v["m"] for c, v in feature_quantiles(cur, features, {"m": 0.5}).items()}
+        hints = quantile_hints(cur, features, {"m": 0.5} | OUTER)
+        medians = {c: v["m"] for c, v in feature_quantiles(cur, features, {"m": 0.5}, hints).items()}
         cur = fill_values(cur, medians)
         modes = feature_modes(cur, texts)
         cur = fill_values(cur, modes)
-        bands = []
-        for c in features:
-            qs = column_quantiles(cur, c, {"p1": 0.01, "p99": 0.99})
-            lo, hi = band_of(qs["p1"], qs["p99"], self.widen)
-            bands.append((c, lo, hi))
-            cur = cur.where(within_band(c, lo, hi))
-        clips = {c: (v["p1"], v["p99"]) for c, v in
-                 feature_quantiles(cur, features, {"p1": 0.01, "p99": 0.99}).items()}
+        cur, bands = within_bands(cur, features, self.widen, hints)
+        clips = {c: (v["p1"], v["p99"]) for c, v in feature_quantiles(cur, features, OUTER, hints).items()}
         cur = clip(cur, clips)
         scales = feature_scales(cur, features)
         return CleaningModel(self.target, kept, features, texts, medians, modes, bands, clips, scales)
@@ -245,19 +258,13 @@ def impute_modes(ds: Marketplace, columns: Sequence[str] = ("profession", "gover
 
 def remove_outliers(ds: Marketplace, widen: float = 1.5) -> DataFrame:
     """Worker features kept within widened 1st-99th percentile bands, feature by feature."""
-    rows = _worker_features(ds)
-    for c in WORKER_FEATURES:
-        qs = column_quantiles(rows, c, {"p1": 0.01, "p99": 0.99})
-        lo, hi = band_of(qs["p1"], qs["p99"], widen)
-        rows = rows.where(within_band(c, lo, hi))
-    return rows
+    return within_bands(_worker_features(ds), WORKER_FEATURES, widen)[0]
 
 
 def winsorize_features(ds: Marketplace) -> DataFrame:
     """Worker features clipped to their 1st and 99th percentiles over all rows."""
     rows = _worker_features(ds)
-    bounds = {c: (v["p1"], v["p99"]) for c, v in
-              feature_quantiles(rows, WORKER_FEATURES, {"p1": 0.01, "p99": 0.99}).items()}
+    bounds = {c: (v["p1"], v["p99"]) for c, v in feature_quantiles(rows, WORKER_FEATURES, OUTER).items()}
     return clip(rows, bounds)
 
 

@@ -23,3 +23,29 @@ def test_columns_are_computed_together(spark):
     df = spark.range(1001).selectExpr("id AS x", "id % 3 AS `odd name`", "CAST(NULL AS DOUBLE) AS gone")
     assert feature_quantiles(df, ["x", "odd name", "gone"], {"m": 0.5}) == {"x": {"m": 500.0}, "odd name": {"m": 1.0}, "gone": {"m": None}}
     assert exact_quantiles(df, "gone", {"m": 0.5}).collect() == [(0, None)]
+
+
+def test_whole_columns_match_numpy(spark):
+    rng = np.random.default_rng(8)
+    columns = {
+        "normal": rng.normal(0, 1, 20000), "cents": np.round(rng.exponential(300, 20000), 2), "ties": rng.integers(0, 3, 20000) * 1.0,
+        "far": np.append(rng.random(19990), 10.0 ** np.arange(290, 300)), "tiny": rng.integers(0, 9, 20000) * 5e-324,
+        "signed": rng.choice([-1.7e308, -1.0, 0.0, 1.0, 1.7e308], 20000), "close": 1 + rng.integers(0, 9, 20000) * 2.0 ** -52,
+    }
+    df = spark.createDataFrame([tuple(map(float, r)) for r in zip(*columns.values(), strict=True)], list(columns)).repartition(7)
+    probs = {"a": 0.0, "b": 0.01, "c": 0.37, "d": 0.99, "e": 1.0}
+    found = feature_quantiles(df, list(columns), probs)
+    for name, values in columns.items():
+        ordered = np.sort(values)
+        for k, p in probs.items():
+            at = (len(values) - 1) * p
+            low, high = ordered[int(np.floor(at))], ordered[int(np.ceil(at))]
+            assert found[name][k] == float(low) + (float(high) - float(low)) * (at - np.floor(at)), (name, k)
+
+
+def test_infinite_and_undefined_values_have_a_place(spark):
+    values = [float("-inf"), -1.0, 2.0, 3.0, float("inf"), float("nan"), float("nan")]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    found = feature_quantiles(df, ["v"], {f"p{k}": k / 6 for k in (0, 2, 3, 6)})["v"]
+    assert (found["p2"], found["p3"]) == (2.0, 3.0)
+    assert np.isnan(found["p6"])
