@@ -510,15 +510,14 @@ def audit_marketplace_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 def snapshot_save_restore(spark: SparkSession, root: str) -> DataFrame:
-    """Save the tables, KPI rows and clustering model as one snapshot, then list what restores."""
+    """Save the tables, KPI rows, forests and clusters as one snapshot, then list what restores."""
     ds = _ds(spark, root)
     location = _state(spark, "snapshots", root)
     tables = dict(ds.tables())
     tables.update({"exec_kpis": kpis.exec_kpis(ds), "workforce_kpis": kpis.workforce_kpis(ds),
                    "customer_kpis": kpis.customer_kpis(ds)})
-    clusters = clustering.fit_worker_clusters(ds)
-    models_ = {"worker_clustering": clusters.model} if clusters.ran else {}
-    snapshot.save_snapshot(spark, location, tables, models_)
+    fitted = training.fitted_models(training.forest_results(ds, tag=_tag(root)), clustering.fit_worker_clusters(ds))
+    snapshot.save_snapshot(spark, location, tables, fitted)
     return snapshot.snapshot_counts(snapshot.load_snapshot(spark, location))
 
 

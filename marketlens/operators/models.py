@@ -11,13 +11,22 @@ Results are long-form ``(item, value)`` rows: ``train`` and ``test`` sizes, the
 metrics (``rmse`` and ``r2``, or ``accuracy`` and ``f1``) and one
 ``importance_<feature>`` per feature (impurity-based, 4 places).  Metrics are
 optimistic by design of the recipe: cleaning is fitted before the split.
+
+With a folder to keep them in, trained forests are recorded by what they were
+trained on.  A later call with the same feature rows and settings, in any
+order and partitioning, gets the recorded forest and results back without
+training.
 """
 
 from __future__ import annotations
 
 import dataclasses
+import hashlib
+import time
+import uuid
 
 import numpy as np
+from pyspark.errors import AnalysisException
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -35,7 +44,7 @@ from marketlens.operators.features import (
     order_features,
     rating_features,
 )
-from marketlens.session import ensure_checkpoint_dir, new_folder
+from marketlens.session import ensure_checkpoint_dir, work_dir
 from marketlens.sources.tables import Marketplace
 
 RESULT_SCHEMA = "item string, value double"
@@ -74,16 +83,27 @@ CHURN = ForestSpec("churn_predictor", "label", ("total_spent", "cancel_rate", "g
 
 @dataclasses.dataclass
 class ForestResult:
+    """A forest with its results; ``cleaner`` and ``categories`` are what it needs to score raw rows."""
+
     spec: ForestSpec
     items: DataFrame
     model: object | None = None
     reason: str | None = None
     path: str | None = None
+    cleaner: CleaningModel | None = None
+    categories: DataFrame | None = None
 
     @property
     def ran(self) -> bool:
         return self.model is not None
 
+    def save(self, path: str) -> None:
+        """Write the forest with its cleaning statistics and categories, as :func:`score_saved` reads them."""
+        self.model.write().save(path)
+        self.cleaner.save(self.items.sparkSession, f"{path}/cleaning")
+        if self.categories is not None:
+            self.categories.write.parquet(f"{path}/categories")
+
 
 #: Memory for the split statistics of one group of tree nodes.  It shapes the forest, so it is the same everywhere.
 SPLIT_STATISTICS_MB = 64
@@ -139,16 +159,55 @@ def _metrics(scored: DataFrame, spec: ForestSpec) -> dict[str, float]:
     return {k: (float(v) if v is not None else None) for k, v in metrics.first().asDict().items()}
 
 
-def train_forest(spec: ForestSpec, rows: DataFrame, model_path: str | None = None,
-                 num_trees: int | None = None) -> ForestResult:
+RECORD_SCHEMA = "run string, item string, value double"
+
+
+def _content_name(data: DataFrame, settings: str) -> str:
+    """A name for the rows of ``data`` as a set with repeats, and for ``settings``."""
+    cells = [x for c in data.columns for x in (F.isnull(c), F.col(c))]
+    row = data.agg(F.count(F.lit(1)), *[F.sum(F.xxhash64(F.lit(k), *cells).cast("decimal(38,0)")) for k in (1, 2)]).first()
+    return hashlib.sha256(f"{settings}|{data.schema.simpleString()}|{tuple(map(str, row))}".encode()).hexdigest()[:32]
+
+
+def _recorded(spark: SparkSession, spec: ForestSpec, record: str) -> ForestResult | None:
+    """The newest complete training run under ``record``, or None."""
+    try:
+        found = spark.read.schema(RECORD_SCHEMA).parquet(f"{record}/*/items").collect()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    if not found:
+        return None
+    run = max(r["run"] for r in found)
+    path = f"{record}/{run}/forest"
+    items = [(r["item"], r["value"]) for r in found if r["run"] == run]
+    kind = RandomForestClassificationModel if spec.classification else RandomForestRegressionModel
+    return ForestResult(spec, spark.createDataFrame(items, RESULT_SCHEMA), kind.load(path), path=path,
+                        cleaner=CleaningModel.load(spark, f"{path}/cleaning"))
+
+
+def train_forest(spec: ForestSpec, rows: DataFrame, keep_in: str | None = None, num_trees: int | None = None,
+                 categories: DataFrame | None = None) -> ForestResult:
     """Clean, split, fit and score one forest on the feature table ``rows``.
 
+    With ``keep_in``, the forest is saved in that folder with its cleaning
+    statistics and ``categories``, the categories that its codes number; if the folder already
+    holds one for the same rows and settings, that one is returned.  A run that
+    ends early leaves no entry.
+
     The row keys travel with the features so that the split tells apart rows
     whose features coincide (for example two reviews of the same worker).
     """
     spark = rows.sparkSession
     ensure_checkpoint_dir(spark)
     data = rows.select(*spec.keys, spec.target, *spec.features).checkpoint(eager=True)
+    if keep_in:
+        coded = _content_name(categories, "categories") if categories is not None else None
+        record = f"{keep_in}/{_content_name(data, repr((spec, num_trees, coded)))}"
+        earlier = _recorded(spark, spec, record)
+        if earlier is not None:
+            return dataclasses.replace(earlier, categories=categories)
     cleaned, _, cleaner = clean_for_ml(data, target=spec.target, features=list(spec.features),
                                        impute_text=False)
     features = [f for f in spec.features if f in cleaner.features]
@@ -164,16 +223,20 @@ def train_forest(spec: ForestSpec, rows: DataFrame, model_path: str | None = Non
                   maxMemoryInMB=SPLIT_STATISTICS_MB, cacheNodeIds=True)
     estimator = RandomForestClassifier(**params) if spec.classification else RandomForestRegressor(**params)
     model = estimator.fit(train.withColumn(spec.target, F.col(spec.target).cast("double")))
-    if model_path:
-        model.write().save(model_path)
-        cleaner.save(spark, f"{model_path}/cleaning")
     metrics = _metrics(model.transform(test), spec)
     sizes = split.groupBy("split").count().collect()
     counts = {r["split"]: float(r["count"]) for r in sizes}
     items = [("train", counts.get("train", 0.0)), ("test", counts.get("test", 0.0))]
     items += list(metrics.items())
     items += [(f"importance_{r.feature}", r.importance) for r in feature_importances(model, features).collect()]
-    return ForestResult(spec, spark.createDataFrame(items, RESULT_SCHEMA), model, path=model_path)
+    result = ForestResult(spec, spark.createDataFrame(items, RESULT_SCHEMA), model, cleaner=cleaner, categories=categories)
+    if keep_in:
+        run = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        result.path = f"{record}/{run}/forest"
+        result.save(result.path)
+        # Written last: a run counts once its items are there.
+        (spark.createDataFrame([(run, *i) for i in items], RECORD_SCHEMA).coalesce(1).write.parquet(f"{record}/{run}/items"))
+    return result
 
 
 def score_saved(rows: DataFrame, model_path: str, classification: bool) -> DataFrame:
@@ -194,32 +257,36 @@ def score_saved(rows: DataFrame, model_path: str, classification: bool) -> DataF
     return scored.select("_raw.*", "prediction", chance.alias("probability"))
 
 
-def _model_path(ds: Marketplace, spec: ForestSpec, tag: str | None) -> str | None:
-    if tag is None:
-        return None
-    return new_folder(ds.orders.sparkSession, f"models/{spec.name}", tag)
+def _model_folder(ds: Marketplace, spec: ForestSpec, tag: str | None) -> str | None:
+    return None if tag is None else f"{work_dir(ds.orders.sparkSession)}/models/{spec.name}/{tag}"
+
 
+def commission_predictor(ds: Marketplace, tag: str | None = None, num_trees: int | None = None,
+                         rows: DataFrame | None = None) -> ForestResult:
+    """Forest regression of order commission from category code and worker profile features.
 
-def commission_predictor(ds: Marketplace, tag: str | None = None, num_trees: int | None = None) -> ForestResult:
-    """Forest regression of order commission from category code and worker profile features."""
+    ``rows`` are the ``order_features`` of ``ds`` where the caller has them.
+    """
     ds.require("orders", "workers", "categories")
     spark = ds.orders.sparkSession
     if ds.orders.count() < COMMISSION.min_rows:
         return _empty(spark, COMMISSION, "too few orders")
-    return train_forest(COMMISSION, order_features(ds), _model_path(ds, COMMISSION, tag), num_trees)
+    return train_forest(COMMISSION, order_features(ds) if rows is None else rows, _model_folder(ds, COMMISSION, tag), num_trees,
+                        finished_categories(ds))
+
 
+def completion_classifier(ds: Marketplace, tag: str | None = None, num_trees: int | None = None,
+                          rows: DataFrame | None = None) -> ForestResult:
+    """Forest classification of whether an accepted order is completed (1) or cancelled (0).
 
-def completion_classifier(ds: Marketplace, tag: str | None = None, num_trees: int | None = None) -> ForestResult:
-    """Forest classification of whether an accepted order is completed (1) or cancelled (0)."""
+    ``rows`` are the ``order_features`` of ``ds`` where the caller has them.
+    """
     ds.require("orders", "workers", "categories")
     spark = ds.orders.sparkSession
-    rows = order_features(ds)
+    rows = order_features(ds) if rows is None else rows
     if rows.count() < COMPLETION.min_rows:
         return _empty(spark, COMPLETION, "too few completed or cancelled orders")
-    result = train_forest(COMPLETION, rows, _model_path(ds, COMPLETION, tag), num_trees)
-    if result.ran and result.path:
-        finished_categories(ds).write.parquet(f"{result.path}/categories")
-    return result
+    return train_forest(COMPLETION, rows, _model_folder(ds, COMPLETION, tag), num_trees, finished_categories(ds))
 
 
 def score_open_orders(ds: Marketplace, model_path: str) -> DataFrame:
@@ -238,7 +305,7 @@ def rating_predictor(ds: Marketplace, tag: str | None = None, num_trees: int | N
     spark = ds.orders.sparkSession
     if ds.reviews.count() < RATING.min_rows:
         return _empty(spark, RATING, "too few reviews")
-    return train_forest(RATING, rating_features(ds), _model_path(ds, RATING, tag), num_trees)
+    return train_forest(RATING, rating_features(ds), _model_folder(ds, RATING, tag), num_trees)
 
 
 def churn_predictor(ds: Marketplace, tag: str | None = None, num_trees: int | None = None,
@@ -254,4 +321,4 @@ def churn_predictor(ds: Marketplace, tag: str | None = None, num_trees: int | No
     rows = client_features(ds)
     if rows.select("label").distinct().count() < 2:
         return _empty(spark, CHURN, "only one class")
-    return train_forest(CHURN, rows, _model_path(ds, CHURN, tag), num_trees)
+    return train_forest(CHURN, rows, _model_folder(ds, CHURN, tag), num_trees)

@@ -152,8 +152,7 @@ def batch_analysis(ds: Marketplace, snapshot_root: str, tag: str | None = None,
     tables = dict(ds.tables())
     tables.pop("upload_batches", None)
     tables.update(results)
-    models = {name: r.model for name, r in run.forests.items() if r.ran}
-    save_snapshot(ds.orders.sparkSession, snapshot_root, tables, models)
+    save_snapshot(ds.orders.sparkSession, snapshot_root, tables, run.models())
     return snapshot_counts(load_snapshot(ds.orders.sparkSession, snapshot_root))
 
 

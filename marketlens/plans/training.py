@@ -8,11 +8,14 @@ the advisory rule reads.
 from __future__ import annotations
 
 import dataclasses
+import functools
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.operators import clustering, forecast, market, models, ranking, recommendations
+from marketlens.operators.features import order_features
+from marketlens.session import ensure_checkpoint_dir
 from marketlens.sources.tables import Marketplace
 
 MODEL_RESULT_SCHEMA = "model string, item string, value double"
@@ -21,9 +24,20 @@ MODEL_RESULT_SCHEMA = "model string, item string, value double"
 @dataclasses.dataclass
 class ModelRun:
     forests: dict[str, models.ForestResult]
+    clusters: clustering.Clustering
     results: DataFrame
     tables: dict[str, DataFrame]
 
+    def models(self) -> dict[str, object]:
+        """Everything that was fitted, by name, ready to be saved."""
+        return fitted_models(self.forests, self.clusters)
+
+
+def fitted_models(forests: dict[str, models.ForestResult], clusters: clustering.Clustering) -> dict[str, object]:
+    """The forests and clusters that had enough data; each has a ``save(path)``."""
+    found: dict[str, object] = {name: r for name, r in forests.items() if r.ran}
+    return found | ({"worker_clustering": clusters.model} if clusters.ran else {})
+
 
 def recommender_summary(ds: Marketplace) -> DataFrame:
     """Long-form totals of the worker recommender: workers scored, professions covered and score weights."""
@@ -40,8 +54,11 @@ def recommender_summary(ds: Marketplace) -> DataFrame:
 def forest_results(ds: Marketplace, names=("commission_predictor", "completion_classifier", "churn_predictor",
                                            "rating_predictor"),
                    tag: str | None = None, num_trees: int | None = None) -> dict[str, models.ForestResult]:
-    trainers = {"commission_predictor": models.commission_predictor,
-                "completion_classifier": models.completion_classifier,
+    """Train the named forests, or take them from the record of earlier runs; both order models share one feature table."""
+    ensure_checkpoint_dir(ds.orders.sparkSession)
+    orders = order_features(ds).checkpoint()
+    trainers = {"commission_predictor": functools.partial(models.commission_predictor, rows=orders),
+                "completion_classifier": functools.partial(models.completion_classifier, rows=orders),
                 "rating_predictor": models.rating_predictor,
                 "churn_predictor": models.churn_predictor}
     return {n: trainers[n](ds, tag=tag, num_trees=num_trees) for n in names}
@@ -82,4 +99,4 @@ def train_models(ds: Marketplace, tag: str | None = None, num_trees: int | None
     for name, r in forests.items():
         if r.ran:
             tables[name] = r.items
-    return ModelRun(forests, results, tables)
+    return ModelRun(forests, clusters, results, tables)

@@ -6,10 +6,14 @@ import math
 import tempfile
 
 import numpy as np
+import pytest
 from pyspark.ml.regression import RandomForestRegressionModel
+from pyspark.sql import functions as F
 
 from marketlens import jobs
-from marketlens.operators import clustering, models
+from marketlens.operators import clustering, features, models
+from marketlens.plans import training
+from marketlens.sources import snapshot
 from tests.golden import golden
 
 
@@ -36,12 +40,12 @@ def test_guards_leave_small_data_empty(spark):
 def test_commission_predictor_learns_category(spark, sf0001):
     ds = jobs._ds(spark, sf0001)
     path = tempfile.mkdtemp(prefix="model-")
-    result = models.train_forest(models.COMMISSION, models.order_features(ds), f"{path}/m", num_trees=30)
+    result = models.train_forest(models.COMMISSION, models.order_features(ds), path, num_trees=30)
     items = _items(result)
     _check_common(items, models.COMMISSION.features)
     assert items["r2"] > 0
     assert items["importance_category_code"] == max(v for k, v in items.items() if k.startswith("importance_"))
-    assert RandomForestRegressionModel.load(f"{path}/m").numFeatures == len(models.COMMISSION.features)
+    assert RandomForestRegressionModel.load(result.path).numFeatures == len(models.COMMISSION.features)
 
 
 def test_completion_classifier_metrics_in_range(spark, sf0001):
@@ -95,8 +99,7 @@ def test_saved_forest_scores_raw_rows(spark):
     rows = spark.range(400).selectExpr(
         "id AS order_id", "CAST(id % 4 AS INT) AS category_enc", "CAST(50 + 100 * (id % 4) + id % 7 AS DOUBLE) AS commission", "CAST(id % 9 AS DOUBLE) AS exp")
     spec = models.ForestSpec("small", "commission", ("category_enc", "exp"), classification=False, max_depth=4, keys=("order_id",))
-    path = f"{tempfile.mkdtemp(prefix='model-')}/m"
-    assert models.train_forest(spec, rows, path, num_trees=10).ran
+    path = models.train_forest(spec, rows, tempfile.mkdtemp(prefix="model-"), num_trees=10).path
     raw = spark.createDataFrame([(1, 0, 3.0, "a"), (2, 3, None, "b"), (3, None, 500.0, "c")], "k int, category_enc int, exp double, note string")
     scored = {r.k: r for r in models.score_saved(raw, path, classification=False).collect()}
     assert abs(scored[1].prediction - 53) < 40 and abs(scored[2].prediction - 353) < 40
@@ -122,3 +125,60 @@ def test_open_orders_are_scored_alike_and_once(spark, sf0001):
     assert alike.count() == alike.select("inputs").distinct().count() > 1
     assert sorted(scored.collect()) == sorted(models.score_open_orders(ds, trained.path).collect())
     assert models.score_open_orders(ds.replace(orders=ds.orders.limit(0)), trained.path).count() == 0
+
+
+@pytest.fixture(scope="module")
+def trained(spark, sf0001):
+    """Small forests and the clusters of one dataset, trained once and recorded."""
+    ds = jobs._ds(spark, sf0001)
+    return ds, training.forest_results(ds, tag="recorded", num_trees=8), clustering.fit_worker_clusters(ds)
+
+
+def test_recorded_forests_are_not_trained_again(spark, trained, monkeypatch):
+    ds, first, _ = trained
+    assert all(r.ran for r in first.values())
+
+    def fail(*args, **kwargs):
+        raise AssertionError("trained again")
+
+    monkeypatch.setattr(models, "clean_for_ml", fail)
+    shuffled = ds.replace(orders=ds.orders.repartition(5), reviews=ds.reviews.repartition(3))
+    again = training.forest_results(shuffled, tag="recorded", num_trees=8)
+    for name, r in first.items():
+        assert again[name].path == r.path
+        assert sorted(again[name].items.collect()) == sorted(r.items.collect())
+    with pytest.raises(AssertionError, match="trained again"):
+        models.rating_predictor(ds.replace(reviews=ds.reviews.where("id % 5 > 0")), tag="recorded", num_trees=8)
+    with pytest.raises(AssertionError, match="trained again"):
+        models.rating_predictor(ds, tag="recorded", num_trees=9)
+
+
+def test_restored_models_predict_as_before(spark, trained, tmp_path):
+    ds, forests, clusters = trained
+    snapshot.save_snapshot(spark, str(tmp_path), {"members": ds.members}, training.fitted_models(forests, clusters))
+    restored = snapshot.load_snapshot(spark, str(tmp_path)).model_paths
+    assert set(restored) == {"commission_predictor", "completion_classifier", "rating_predictor", "churn_predictor", "worker_clustering"}
+    orders = features.order_features(ds)
+    inputs = {"commission_predictor": orders, "completion_classifier": orders, "rating_predictor": features.rating_features(ds),
+              "churn_predictor": features.client_features(ds)}
+    for name, rows in inputs.items():
+        kind = forests[name].spec.classification
+        before, after = (models.score_saved(rows, path, kind).agg(F.count("prediction"), F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first()
+                         for path in (forests[name].path, restored[name]))
+        assert before == after and before[0] > 0
+    loaded = clustering.ClusterModel.load(spark, restored["worker_clustering"]).assign(ds.workers)
+    columns = ["username", "cluster", "label"]
+    assert sorted(loaded.select(columns).collect()) == sorted(clusters.assignments.select(columns).collect())
+    waiting = models.score_open_orders(ds, restored["completion_classifier"])
+    assert sorted(waiting.collect()) == sorted(models.score_open_orders(ds, forests["completion_classifier"].path).collect())
+
+
+def test_clusters_of_a_sample_settle_on_all_rows(spark, odd, monkeypatch):
+    ds = jobs._ds(spark, odd, "workers")
+    monkeypatch.setattr(clustering, "SAMPLE_ROWS", 60)
+    rows = clustering.fit_worker_clusters(ds, starts=2).assignments.collect()
+    x = np.array([[r[c] for c in clustering.CLUSTER_FEATURES] for r in rows])
+    z = (x - x.mean(axis=0)) / x.std(axis=0)
+    labels = np.array([r.cluster for r in rows])
+    centres = np.array([z[labels == k].mean(axis=0) for k in range(4)])
+    assert (np.argmin(((z[:, None] - centres) ** 2).sum(axis=2), axis=1) == labels).all()
