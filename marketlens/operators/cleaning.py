@@ -197,7 +197,10 @@ class FeatureCleaner:
         cur, bands = within_bands(cur, features, self.widen, hints)
         clips = {c: (v["p1"], v["p99"]) for c, v in feature_quantiles(cur, features, OUTER, hints).items()}
         cur = clip(cur, clips)
-        scales = feature_scales(cur, features)
+        # The last digits of a mean follow the order of partitions.  Without them, equal rows always scale alike,
+        # and what is derived from their content (hold-out split, training order) stays the same on any cluster.
+        scales = {c: tuple(None if v is None else float(f"{v:.12g}") for v in stats)
+                  for c, stats in feature_scales(cur, features).items()}
         return CleaningModel(self.target, kept, features, texts, medians, modes, bands, clips, scales)
 
 

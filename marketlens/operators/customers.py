@@ -10,23 +10,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions import clean, hours_between, month_of, status_key, weekday_index
+from marketlens.functions import clean, hours_between, month_of, status_key
 from marketlens.functions import sql as q
 from marketlens.functions.expressions import MONEY
 from marketlens.functions.stats import exact_quantiles
 from marketlens.operators.filters import filter_date_range, filter_governorate, narrow_clients
+from marketlens.operators.order_cells import order_cells
 from marketlens.sources.tables import Marketplace
 
 
 def client_totals(ds: Marketplace) -> DataFrame:
     """Per trimmed client: order rows, exact spend (decimal, 0 if none) and cancelled rows."""
     ds.require("orders")
-    return (ds.orders.withColumn("username", clean("client_username"))
+    return (order_cells(ds, "client_username", "status", measures=("_n", "_rev")).withColumn("username", clean("client_username"))
             .where(F.col("username").isNotNull())
             .groupBy("username")
-            .agg(F.count(F.lit(1)).alias("total_orders"),
-                 F.coalesce(F.sum(F.col("commission").cast(MONEY)), F.lit(0).cast(MONEY)).alias("_spend"),
-                 F.count_if(status_key() == "CANCELLED").alias("cancelled")))
+            .agg(F.sum("_n").alias("total_orders"),
+                 F.coalesce(F.sum("_rev"), F.lit(0)).cast(MONEY).alias("_spend"),
+                 F.sum(F.when(status_key() == "CANCELLED", F.col("_n")).otherwise(F.lit(0))).alias("cancelled")))
 
 
 def client_segments(ds: Marketplace, vip_orders: int = 3, loyal_orders: int = 2) -> DataFrame:
@@ -114,8 +115,8 @@ def client_province_demand(ds: Marketplace) -> DataFrame:
     trimmed username; each order counts once per matching member row.
     """
     ds.require("orders", "members")
-    per = (ds.orders.select(clean("client_username").alias("_u")).where(F.col("_u").isNotNull())
-           .groupBy("_u").agg(F.count(F.lit(1)).alias("_n")))
+    per = (order_cells(ds, "client_username").select(clean("client_username").alias("_u"), "_n").where(F.col("_u").isNotNull())
+           .groupBy("_u").agg(F.sum("_n").alias("_n")))
     homes = (ds.members.select(clean("username").alias("_u"), clean("governorate").alias("governorate"))
              .where(F.col("governorate").isNotNull()))
     return (per.join(homes, "_u").groupBy("governorate")
@@ -137,10 +138,8 @@ WHERE m.governorate IS NOT NULL GROUP BY 1
 def peak_hours_heatmap(ds: Marketplace) -> DataFrame:
     """Orders per weekday (Monday first) and hour of creation; empty cells are absent."""
     ds.require("orders")
-    ts = F.col("created_at")
-    return (ds.orders.where(ts.isNotNull())
-            .groupBy(weekday_index(ts).alias("dow_index"), F.hour(ts).alias("hour"))
-            .agg(F.count(F.lit(1)).alias("orders"))
+    return (order_cells(ds, "dow_index", "hour").where(F.col("hour").isNotNull())
+            .groupBy("dow_index", "hour").agg(F.sum("_n").alias("orders"))
             .select(F.element_at(F.array(*[F.lit(d) for d in _DAYS]), F.col("dow_index") + 1).alias("dow"),
                     "dow_index", "hour", "orders"))
 
@@ -158,8 +157,8 @@ FROM service_orders WHERE created_at IS NOT NULL GROUP BY 1, 2, 3
 def orders_by_hour(ds: Marketplace) -> DataFrame:
     """Orders per hour of day of creation."""
     ds.require("orders")
-    return (ds.orders.where(F.col("created_at").isNotNull())
-            .groupBy(F.hour("created_at").alias("hour")).agg(F.count(F.lit(1)).alias("count")))
+    return (order_cells(ds, "hour").where(F.col("hour").isNotNull())
+            .groupBy("hour").agg(F.sum("_n").alias("count")))
 
 
 ORDERS_BY_HOUR_SQL = """
@@ -171,9 +170,8 @@ FROM service_orders WHERE created_at IS NOT NULL GROUP BY 1
 def orders_by_weekday(ds: Marketplace) -> DataFrame:
     """Orders per day of the week, with a Monday-first index."""
     ds.require("orders")
-    return (ds.orders.where(F.col("created_at").isNotNull())
-            .groupBy(weekday_index("created_at").alias("dow_index"))
-            .agg(F.count(F.lit(1)).alias("count"))
+    return (order_cells(ds, "dow_index").where(F.col("dow_index").isNotNull())
+            .groupBy("dow_index").agg(F.sum("_n").alias("count"))
             .select(F.element_at(F.array(*[F.lit(d) for d in _DAYS]), F.col("dow_index") + 1).alias("dow"),
                     "dow_index", "count"))
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions import ALL, clean, status_key, timestamp_literal
 from marketlens.functions import sql as q
+from marketlens.operators.order_cells import order_cells
 from marketlens.sources.tables import Marketplace
 
 DateLike = str | _dt.date | _dt.datetime | None
@@ -41,6 +42,8 @@ def filter_date_range(ds: Marketplace, start: DateLike = None, end: DateLike = N
     are left as they are.
     """
     ds.require("orders")
+    if start is None and end is None:
+        return ds
     orders = ds.orders
     if start is not None:
         orders = orders.where(F.col("created_at") >= timestamp_literal(start))
@@ -97,7 +100,7 @@ WHERE {q.t('worker_username')} IN (
 def narrow_workforce(ds: Marketplace) -> Marketplace:
     """Cut worker profiles and reviews down to the workers named by the orders."""
     ds.require("orders")
-    seen = _key_set(ds.orders, "worker_username")
+    seen = _key_set(order_cells(ds, "worker_username"), "worker_username")
     out = {}
     if ds.workers is not None:
         out["workers"] = _semi(ds.workers, "username", seen)
@@ -148,7 +151,7 @@ WHERE {q.t('client_username')} IN (
 def narrow_clients(ds: Marketplace) -> Marketplace:
     """Cut members down to the users who placed at least one of the orders."""
     ds.require("orders", "members")
-    seen = _key_set(ds.orders, "client_username")
+    seen = _key_set(order_cells(ds, "client_username"), "client_username")
     return ds.replace(members=_semi(ds.members, "username", seen))
 
 

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions import clean, exact_sum, month_of, pct, round_half_even, safe_ratio, status_key
-from marketlens.functions.expressions import MONEY
 from marketlens.functions import sql as q
 from marketlens.functions.frames import ranked
 from marketlens.operators.filters import filter_date_range
+from marketlens.operators.order_cells import order_cells
 from marketlens.sources.tables import Marketplace
 
 
@@ -22,15 +22,15 @@ def _with_category(orders: DataFrame, name: str = "category") -> DataFrame:
     return orders.withColumn(name, clean("category")).where(F.col(name).isNotNull())
 
 
-def raw_cells(orders: DataFrame) -> DataFrame:
+def raw_cells(ds: Marketplace) -> DataFrame:
     """Orders reduced to one row per raw (category, status) pair: row count and exact revenue.
 
     Categories and statuses take few distinct raw values, so this partial
     aggregate shrinks the data before any text rule runs; trimming, case
     folding and labelling then apply to a handful of rows instead of every order.
     """
-    return orders.groupBy("category", "status").agg(
-        F.count(F.lit(1)).alias("_n"), F.sum(F.col("commission").cast(MONEY)).alias("_rev"))
+    return (order_cells(ds, "category", "status", measures=("_n", "_rev")).groupBy("category", "status")
+            .agg(F.sum("_n").alias("_n"), F.sum("_rev").alias("_rev")))
 
 
 def _cancelled(cells_count: str = "_n") -> F.Column:
@@ -43,7 +43,7 @@ def service_revenue_cancel(ds: Marketplace) -> DataFrame:
     Revenue counts orders of every status, cancelled and negative fees included.
     """
     ds.require("orders")
-    return (_with_category(raw_cells(ds.orders))
+    return (_with_category(raw_cells(ds))
             .groupBy("category")
             .agg(F.sum("_n").cast("bigint").alias("total_orders"), _cancelled().alias("cancelled"),
                  F.coalesce(F.sum("_rev").cast("double"), F.lit(0.0)).alias("revenue"))
@@ -82,7 +82,7 @@ FROM (
 def cancelled_by_category(ds: Marketplace) -> DataFrame:
     """Per service: orders, cancellations and the cancellation rate."""
     ds.require("orders")
-    return (_with_category(raw_cells(ds.orders))
+    return (_with_category(raw_cells(ds))
             .groupBy("category")
             .agg(F.sum("_n").cast("bigint").alias("total"), _cancelled().alias("cancelled"))
             .withColumn("cancel_rate", pct("cancelled", "total")))
@@ -99,7 +99,7 @@ SELECT category, total, cancelled, {q.pct('cancelled', 'total')} AS cancel_rate
 def service_counts(ds: Marketplace) -> DataFrame:
     """Order rows per trimmed service, as (service, orders)."""
     ds.require("orders")
-    raw = ds.orders.groupBy("category").agg(F.count(F.lit(1)).alias("_n"))
+    raw = order_cells(ds, "category").groupBy("category").agg(F.sum("_n").alias("_n"))
     return (_with_category(raw, "service").groupBy("service")
             .agg(F.sum("_n").cast("bigint").alias("orders")))
 
@@ -177,9 +177,8 @@ def fulfillment_by_service(ds: Marketplace) -> DataFrame:
     The mean is taken over exact microsecond sums, then rounded to 1 place.
     """
     ds.require("orders")
-    micros = F.timestamp_diff("MICROSECOND", F.col("created_at"), F.col("completed_at"))
-    done = _with_category(ds.orders.where(status_key() == "COMPLETED")).withColumn("_us", micros)
-    mean = F.try_divide(F.sum(F.col("_us").cast("decimal(38,0)")).cast("double"), F.count("_us")) / F.lit(3.6e9)
+    done = _with_category(order_cells(ds, "category", "status", measures=("_us", "_timed")).where(status_key() == "COMPLETED"))
+    mean = F.try_divide(F.sum("_us").cast("double"), F.sum("_timed")) / F.lit(3.6e9)
     return done.groupBy("category").agg(round_half_even(mean, 1).alias("hours"))
 
 

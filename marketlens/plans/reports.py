@@ -22,6 +22,7 @@ from marketlens.operators import (
     services,
     workforce,
 )
+from marketlens.operators.order_cells import with_order_cells
 from marketlens.plans.training import train_models
 from marketlens.sources.csv_tables import load_csv_dataset
 from marketlens.sources.snapshot import load_snapshot, save_snapshot, snapshot_counts
@@ -48,7 +49,10 @@ def executive_page(ds: Marketplace, start=None, end=None) -> dict[str, DataFrame
 def workforce_page(ds: Marketplace, start=None, end=None, service: str = ALL, min_stars: int = 0) -> dict[str, DataFrame]:
     """Date, service and rating filters, narrowing of workers and reviews, then workforce results."""
     f = filters.filter_min_rating(filters.filter_service(filters.filter_date_range(ds, start, end), service), min_stars)
-    f = filters.narrow_workforce(f).written("orders", "workers", "reviews")
+    return workforce_results(filters.narrow_workforce(f).written("orders", "workers", "reviews"))
+
+
+def workforce_results(f: Marketplace) -> dict[str, DataFrame]:
     return {"workforce_kpis": kpis.workforce_kpis(f), "worker_scores": workforce.worker_scores(f),
             "top_workers": workforce.top_workers(f), "bottom_workers": workforce.bottom_workers(f),
             "quality_matrix": workforce.quality_matrix(f), "capacity_vs_demand": services.capacity_vs_demand(f),
@@ -66,7 +70,10 @@ def customer_page(ds: Marketplace, start=None, end=None, status: str = ALL,
                   governorate: str = ALL) -> dict[str, DataFrame]:
     """Date, status and province filters, narrowing of clients, then customer results."""
     f = filters.filter_governorate(filters.filter_status(filters.filter_date_range(ds, start, end), status), governorate)
-    f = filters.narrow_clients(f).written("orders", "members")
+    return customer_results(filters.narrow_clients(f).written("orders", "members"))
+
+
+def customer_results(f: Marketplace) -> dict[str, DataFrame]:
     return {"customer_kpis": kpis.customer_kpis(f), "order_funnel": executive.order_funnel(f),
             "customer_segmentation": customers.customer_segmentation(f),
             "segment_counts": customers.segment_counts(f), "orders_by_province": customers.orders_by_province(f),
@@ -132,11 +139,15 @@ def filters_by_date(ds: Marketplace, start=None, end=None) -> Marketplace:
 
 
 def analysis_results(ds: Marketplace) -> dict[str, DataFrame]:
-    """Every KPI row, breakdown and correlation of the unfiltered data."""
-    out = {}
-    out.update(executive_page(ds))
-    out.update(workforce_page(ds))
-    out.update(customer_page(ds))
+    """Every KPI row, breakdown and correlation of the unfiltered data.
+
+    One pass over the orders takes the counts that nearly all of them share.
+    Only fulfilment times, ratings by service and the correlations read the orders again.
+    """
+    ds = with_order_cells(ds)
+    out = executive_page(ds)
+    out.update(workforce_results(filters.narrow_workforce(ds).written("workers", "reviews")))
+    out.update(customer_results(filters.narrow_clients(ds).written("members")))
     out["order_correlations"] = correlation.order_correlations(ds)
     out["rating_correlations"] = correlation.rating_correlations(ds)
     return out

@@ -46,8 +46,12 @@ class Marketplace:
     reviews: DataFrame | None = None
     categories: DataFrame | None = None
     uploads: DataFrame | None = None
+    #: Counts of these orders that results share; see ``operators.order_cells``.
+    cells: DataFrame | None = None
 
     def replace(self, **tables: DataFrame | None) -> "Marketplace":
+        if "orders" in tables:
+            tables.setdefault("cells", None)
         return dataclasses.replace(self, **tables)
 
     def require(self, *names: str) -> None:
@@ -58,13 +62,13 @@ class Marketplace:
     def with_optional(self) -> "Marketplace":
         """The dataset with NULL columns for missing optional ones, and empty tables for missing optional tables."""
         present = next(iter(self.tables().values()))
-        added = {"reviews": self.reviews if self.reviews is not None
-                 else present.sparkSession.createDataFrame([], "stars bigint")}
+        added = {} if self.reviews is not None else {"reviews": present.sparkSession.createDataFrame([], "stars bigint")}
         for name, columns in OPTIONAL_COLUMNS.items():
             table = added.get(name, getattr(self, name))
             if table is not None:
                 gaps = {c: F.lit(None).cast(kind) for c, kind in columns.items() if c not in table.columns}
-                added[name] = table.withColumns(gaps) if gaps else table
+                if gaps:
+                    added[name] = table.withColumns(gaps)
         return self.replace(**added)
 
     def written(self, *names: str) -> "Marketplace":
@@ -84,8 +88,7 @@ class Marketplace:
 
     def tables(self) -> dict[str, DataFrame]:
         """The present tables under their on-disk names."""
-        return {TABLE_FILES[f.name]: getattr(self, f.name)
-                for f in dataclasses.fields(self) if getattr(self, f.name) is not None}
+        return {file: getattr(self, name) for name, file in TABLE_FILES.items() if getattr(self, name) is not None}
 
 
 def table_path(root: str, table: str) -> str:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlens import jobs
+from marketlens.functions import frames
 from marketlens.operators import cleaning, features
 from tests.conftest import check_against_sql
 
@@ -163,7 +164,35 @@ def test_category_codes_do_not_shuffle_orders_on_category(spark, sf0001):
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        plan = features.order_features(jobs._ds(spark, sf0001))._jdf.queryExecution().optimizedPlan().toString()
+        plan = features.order_features(jobs._ds(spark, sf0001))._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
-    assert plan.count("Join") == 1
+    assert "hashpartitioning(_u" in plan and "hashpartitioning(_cat" not in plan
+
+
+def test_codes_of_very_many_values(spark, monkeypatch):
+    """A column with 100,000 values, one of which holds a third of the rows, is coded alike by both kinds of lookup."""
+    rows = spark.range(150_000).selectExpr("id", "CASE WHEN id % 3 = 0 THEN 'hot' ELSE concat('v', id) END AS g")
+    values = sorted(r.g for r in rows.select("g").distinct().collect())
+    assert len(values) == 100_001
+    expected = {v: k for k, v in enumerate(values)}
+    for limit in (8 << 20, 1000):
+        monkeypatch.setattr(frames, "SMALL_LOOKUP_BYTES", limit)
+        coded = features.label_encode(rows, "g")
+        found = coded.collect()
+        assert len(found) == 150_000 and all(r.g_enc == expected[r.g] for r in found)
+        plan = coded._jdf.queryExecution().optimizedPlan().toString()
+        assert ("_part#" in plan) == (limit == 1000)     # the copies that spread a hot value
+
+
+def test_split_reads_its_input_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(3000).selectExpr("id", "CAST(id % 2 AS INT) AS label").mapInArrow(counted, "id long, label int")
+    assert features.holdout_split(rows, label="label").where("split = 'test'").count() == 600
+    assert reads.value == 3000

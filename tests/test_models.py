@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import math
+import os
+import subprocess
+import sys
 import tempfile
 
 import numpy as np
@@ -182,3 +186,24 @@ def test_clusters_of_a_sample_settle_on_all_rows(spark, odd, monkeypatch):
     labels = np.array([r.cluster for r in rows])
     centres = np.array([z[labels == k].mean(axis=0) for k in range(4)])
     assert (np.argmin(((z[:, None] - centres) ** 2).sum(axis=2), axis=1) == labels).all()
+
+
+TRAIN_ON_CORES = """
+import json, sys
+from marketlens import jobs
+from marketlens.operators import models
+from marketlens.session import local_session
+spark = local_session(cores=int(sys.argv[1]))
+ds = jobs._ds(spark, sys.argv[2])
+found = {f.__name__: sorted(map(tuple, f(ds, num_trees=3).items.collect())) for f in (
+    models.commission_predictor, models.completion_classifier, models.rating_predictor, models.churn_predictor)}
+print("RESULT" + json.dumps(found))
+"""
+
+
+def test_forests_do_not_depend_on_the_number_of_cores(sf0001):
+    package = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    runs = [subprocess.Popen([sys.executable, "-c", TRAIN_ON_CORES, cores, sf0001], stdout=subprocess.PIPE, text=True, cwd=package)
+            for cores in ("2", "4")]
+    two, four = (json.loads(run.communicate()[0].split("RESULT")[1]) for run in runs)
+    assert all(two.values()) and two == four

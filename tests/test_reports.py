@@ -7,7 +7,10 @@ import json
 import pytest
 
 from marketlens import load_marketplace
+from marketlens.operators import customers, executive, forecast, kpis, services, workforce
+from marketlens.operators.order_cells import with_order_cells
 from marketlens.plans import reports
+from tests.conftest import same_rows
 
 
 @pytest.fixture(scope="module")
@@ -55,3 +58,21 @@ def test_missing_parts_leave_out_their_breakdowns_only(small):
     found = set(reports.possible_breakdowns(gaps))
     assert {"order_funnel", "province_stats", "time_to_complete"} <= found
     assert not {"best_services", "satisfaction_trend", "satisfaction_by_service"} & found
+
+
+def test_shared_counts_give_the_results_of_the_orders(spark, odd):
+    ds = load_marketplace(spark, odd)
+    counted = with_order_cells(ds)
+    withheld = counted.replace(cells=counted.cells, orders=ds.orders.limit(0))
+    for result in (services.service_revenue_cancel, services.most_requested_services, services.fulfillment_by_service,
+                   services.capacity_vs_demand, executive.order_funnel, customers.customer_segmentation, customers.orders_by_province,
+                   customers.peak_hours_heatmap, customers.orders_by_hour, customers.orders_by_weekday, workforce.worker_scores,
+                   workforce.quality_matrix, forecast.demand_forecast, kpis.exec_kpis, kpis.workforce_kpis, kpis.customer_kpis):
+        same_rows(result(withheld).collect(), result(ds).collect())
+    assert counted.replace(orders=ds.orders.limit(5)).cells is None
+
+
+def test_analysis_reads_orders_a_fixed_number_of_times(spark, odd):
+    results = reports.analysis_results(load_marketplace(spark, odd))
+    readers = {name for name, df in results.items() if any("service_orders" in f for f in df.inputFiles())}
+    assert readers == {"time_to_complete", "satisfaction_by_service", "order_correlations", "rating_correlations"}
