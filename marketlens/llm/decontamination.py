@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.arrays import WordHasher, text_blocks
+from marketlens.llm.columns import free_name
 
 ITEMS_PER_PASS = 2000
 #: Items that share a latent space, and so the most dimensions it needs to hold each of them whole.
@@ -278,8 +279,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the documents that hold a benchmark item; rows without an id stay."""
-    hit = benchmark_matches(docs, benchmark, id_col, text_col).select(F.col("id").alias("hit_id")).distinct()
-    return docs.join(hit, F.col(id_col) == F.col("hit_id"), "left_anti")
+    hit_id = free_name(docs, "hit_id")
+    hit = benchmark_matches(docs, benchmark, id_col, text_col).select(F.col("id").alias(hit_id)).distinct()
+    return docs.join(hit, F.col(id_col) == F.col(hit_id), "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:

@@ -1,15 +1,15 @@
 """Mixing sources to target weights by weighted fair queueing.
 
 Every source is a queue of its documents in a fixed random order, served up to
-``MAX_REPEATS`` times over.  A document's virtual finish time is the number of
-words its source has served by then, divided by the source's target.  Serving
-all queues in the order of virtual time and stopping when the budget is spent
-is the same as stopping at virtual time 1, when every source reaches its target
-together.
-
-The running totals come from two levels of sums: per slice of a source's random
-order, then inside each slice.  A source that holds most of the corpus is
-therefore spread over many tasks.
+``MAX_REPEATS`` times over.  A document's virtual time is the number of words
+its source has served when half of the document is done, divided by the
+source's target.  All documents of all sources are sorted by virtual time, and
+the mix takes them in that order until the budget of words is spent.  Sources
+reach their targets together, at virtual time 1.
+
+Running totals come from two levels of sums: per range of the order, then
+inside each range.  A source that holds most of the corpus is therefore spread
+over many tasks, and the number of ranges does not change the order.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketlens.llm.columns import free_name
 from marketlens.session import ensure_checkpoint_dir
 
 #: Weights given to the sources in the order of their names, repeating.
@@ -49,53 +50,67 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_rep
 
 def mixing_plan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
                 seed: int = 17) -> DataFrame:
-    """How often the mix takes each document: ``(id, size, source_size, target, served, copies)``.
+    """How often and when the mix takes each document: ``(id, size, source_size, target, copies, times)``.
 
     ``size`` counts the words of the text, zero for a null or blank one, and
-    ``served`` is what the source has served when the document is first done.
-    Documents are taken whole; the one at the end of a target is taken when
-    more than half of it fits.  The order depends only on ids and ``seed``.  A
-    null source is a source of its own.
+    ``times`` holds the virtual time of each copy.  Documents are taken whole;
+    the last one is taken when more than half of it fits the budget, which is
+    the sum of all targets.  The order depends only on ids, sizes and ``seed``.  A
+    null source is a source of its own, and documents without words are never taken.
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
-    slices = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     place = F.xxhash64(F.lit(seed), F.col(id_col).cast("long"))
+    # Ranges of the place, so that the order of ranges is the order of places whatever their number.
+    slice_ = F.shiftright((F.shiftright(place, 32) + F.lit(1 << 31)) * F.lit(8 * parts), 32)
     sized = docs.select(
-        F.col(id_col).cast("long").alias("id"), F.col(source_col).cast("string").alias("source"),
+        F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("long").alias("id"), F.col(source_col).cast("string").alias("source"),
         F.coalesce(F.regexp_count(F.col(text_col).cast("string"), F.lit(WORDS)), F.lit(0)).cast("long").alias("size"),
-        place.alias("place"), F.pmod(F.shiftright(place, 20), F.lit(slices)).alias("slice")).checkpoint()
+        place.alias("place"), slice_.alias("slice")).checkpoint()
     per_slice = sized.groupBy("source", "slice").agg(F.sum("size").alias("slice_size"))
-    targets = source_targets(per_slice.groupBy("source").agg(F.sum("slice_size").alias("source_size")))
+    targets = source_targets(per_slice.groupBy("source").agg(F.sum("slice_size").alias("source_size"))).checkpoint()
     earlier = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     starts = per_slice.select(F.col("source").alias("of"), F.col("slice").alias("at"),
                               F.coalesce(F.sum("slice_size").over(earlier), F.lit(0)).alias("start"))
-    inside = Window.partitionBy("source", "slice").orderBy("place", "id").rowsBetween(Window.unboundedPreceding, 0)
+    inside = Window.partitionBy("source", "slice").orderBy("place", "id", "size").rowsBetween(Window.unboundedPreceding, 0)
     served = (sized.withColumn("within", F.sum("size").over(inside))
               .join(starts, F.col("source").eqNullSafe(F.col("of")) & (F.col("slice") == F.col("at")))
-              .select("id", "source", "size", (F.col("start") + F.col("within")).alias("served")))
-    named = targets.withColumnRenamed("source", "of")
-    rounds = F.floor((F.col("target") - F.col("served") + F.col("size") / 2) / F.col("source_size")) + 1
-    copies = F.when(F.col("source_size") > 0, F.greatest(F.lit(0), F.least(F.lit(MAX_REPEATS), rounds))).otherwise(0)
-    return (served.join(named, F.col("source").eqNullSafe(F.col("of")))
-            .select("id", "size", "source_size", "target", "served", copies.cast("int").alias("copies")))
+              .select("row", "id", "source", "size", (F.col("start") + F.col("within")).alias("served")))
+    # The round after the one in which a source reaches its target starts at time 1 or later.
+    rounds = F.coalesce(F.least(F.lit(MAX_REPEATS), F.ceil(F.try_divide("target", "source_size")) + 1), F.lit(1)).cast("int")
+    time = F.try_divide((F.col("round") - 1) * F.col("source_size") + F.col("served") - F.col("size") / 2, F.col("target"))
+    queue = (served.join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
+             .select("row", "id", "size", "source_size", "target", "served", F.explode(F.sequence(F.lit(1), rounds)).alias("round"))
+             .select("row", "id", "size", "source_size", "target", F.coalesce(time, F.lit(0.0)).alias("time")))
+    ranged = queue.repartitionByRange(parts, "time", "id", "size", "row").withColumn("range", F.spark_partition_id()).checkpoint()
+    before = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)       # over one row per range
+    offsets = (ranged.groupBy("range").agg(F.sum("size").alias("range_size"))
+               .select("range", F.coalesce(F.sum("range_size").over(before), F.lit(0)).alias("before")))
+    so_far = F.sum("size").over(Window.partitionBy("range").orderBy("time", "id", "size", "row").rowsBetween(Window.unboundedPreceding, 0))
+    budget = targets.agg(F.sum("target")).scalar()
+    fits = (F.col("size") > 0) & (F.col("before") + F.col("so_far") - F.col("size") / 2 <= budget)
+    return (ranged.withColumn("so_far", so_far).join(F.broadcast(offsets), "range")
+            .groupBy("row", "id", "size", "source_size", "target").agg(F.sort_array(F.collect_list(F.when(fits, F.col("time")))).alias("times"))
+            .select("id", "size", "source_size", "target", F.size("times").alias("copies"), "times"))
 
 
 def mix_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
-    """The mixed corpus: each document as often as the mix takes it, sorted by virtual finish time.
+    """The mixed corpus: each document as often as the mix takes it, sorted by virtual time.
 
-    All columns of ``docs`` are kept.  Documents without words, or without an
-    id, take no part.  Ids should be unique; rows that repeat an id are each
-    taken as often as that id is.
+    All columns of ``docs`` are kept; ``mix_round`` and ``mix_time`` are added,
+    with underscores behind their names where ``docs`` has such columns.
+    Documents without words, or without an id, take no part.  Ids should be
+    unique; rows that repeat an id are each taken as often as that id is.
     """
-    plan = mixing_plan(docs, id_col, text_col, source_col).where("copies > 0 and size > 0")
-    turns = plan.groupBy("id").agg(F.max(F.struct("copies", "served", "source_size", "target")).alias("mix_turn"))
-    taken = docs.join(turns.withColumnRenamed("id", "mix_id"), F.col(id_col) == F.col("mix_id")).drop("mix_id")
-    repeated = taken.withColumn("mix_round", F.explode(F.sequence(F.lit(1), F.col("mix_turn.copies"))))
-    finish = ((F.col("mix_round") - 1) * F.col("mix_turn.source_size") + F.col("mix_turn.served")) / F.col("mix_turn.target")
+    taken_id, times, number, time = (free_name(docs, n) for n in ("mix_id", "mix_times", "mix_round", "mix_time"))
+    plan = mixing_plan(docs, id_col, text_col, source_col).where("copies > 0")
+    turns = plan.groupBy(F.col("id").alias(taken_id)).agg(F.max("times").alias(times))
+    taken = docs.join(turns, F.col(id_col) == F.col(taken_id))
+    copies = taken.select(*[F.col(f"`{c}`") for c in docs.columns], F.posexplode(times).alias(number, time))
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (repeated.withColumn("mix_finish", finish).drop("mix_turn")
-            .repartitionByRange(parts, "mix_finish", id_col).sortWithinPartitions("mix_finish", id_col))
+    return (copies.withColumn(number, F.col(number) + 1)
+            .repartitionByRange(parts, time, id_col).sortWithinPartitions(time, id_col))
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:

@@ -34,6 +34,7 @@ from marketlens.llm.arrays import (
     shingles,
     text_blocks,
 )
+from marketlens.llm.columns import free_name
 from marketlens.llm.components import connected_components
 from marketlens.session import ensure_checkpoint_dir
 
@@ -331,8 +332,9 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one document left of each group of near duplicates, all columns kept."""
-    extra = near_duplicate_groups(docs, id_col, text_col).where("not kept").select(F.col("id").alias("extra_id")).distinct()
-    return docs.join(extra, F.col(id_col) == F.col("extra_id"), "left_anti")
+    extra_id = free_name(docs, "extra_id")
+    extra = near_duplicate_groups(docs, id_col, text_col).where("not kept").select(F.col("id").alias(extra_id)).distinct()
+    return docs.join(extra, F.col(id_col) == F.col(extra_id), "left_anti")
 
 
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:

@@ -1,15 +1,16 @@
 """Removal of repeated runs of lines.
 
 All suffixes of the documents' line sequences are grouped by their first line,
-then by their first two, four and eight lines: each round of prefix doubling
-joins the group of a suffix with the group of the suffix that many lines later.
-A suffix that shares its group with an earlier one starts a repeated run.
-Suffixes whose group has no second member leave after the round, so later
-rounds carry only what is still repeated.  Neighbouring repeated pieces join
-into maximal runs, and every copy of a run but the first is removed.
-
-Eight lines hold at least as many words, which is more than a run needs to
-count, so deeper rounds would decide nothing new.
+then by their first two to five lines: prefix doubling joins the group of a
+suffix with the group of the suffix that many lines later.  A suffix that
+shares its group with an earlier one starts a repeated run.  Suffixes whose
+group has no second member leave after the round, so later rounds carry only
+what is still repeated.  Neighbouring repeated pieces join into maximal runs,
+and every copy of a run but the first is removed.
+
+A run counts if it holds at least five words.  Each of its lines then lies in a
+piece of the run that has five lines at most and five words at least, so longer
+pieces would decide nothing new.
 """
 
 from __future__ import annotations
@@ -18,11 +19,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.llm.columns import free_name
 from marketlens.session import ensure_checkpoint_dir
 
-#: Words a repeated piece needs to count; shorter ones ("The end.") repeat by chance.
+#: Words a repeated run needs to count; shorter ones ("The end.") repeat by chance.
 MIN_WORDS = 5
-DEPTHS = (1, 2, 4, 8)
+#: How pieces of two to five lines are put together from two shorter ones.
+PIECES = {2: (1, 1), 3: (2, 1), 4: (2, 2), 5: (4, 1)}
 
 
 def _suffixes(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -47,23 +50,24 @@ def _shared(suffixes: DataFrame) -> DataFrame:
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id, row)``: the places, from 0, of the lines to remove from each text.
 
-    A line goes when it lies in a piece of one, two, four or eight consecutive
-    lines that holds at least five words and occurs earlier: in a document with
-    a smaller id, or further up in the same one.  Lines are compared without
-    the white space around them, and blank lines are passed over.
+    A line goes when it lies in a run of consecutive lines that holds at least
+    five words and occurs earlier: in a document with a smaller id, or further
+    up in the same one.  Lines are compared without the white space around
+    them, and blank lines are passed over.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    current = _shared(_suffixes(docs, id_col, text_col)).checkpoint()
-    rows = current.select("id", "at", "row")
-    gone = current.where(F.col("late") & (F.col("words") >= MIN_WORDS)).select("id", "at")
-    for depth in DEPTHS[:-1]:
-        further = current.select("id", (F.col("at") - depth).alias("at"), F.col("name").alias("name2"),
-                                 F.col("words").alias("words2"))
-        longer = current.join(further, ["id", "at"]).select(
+    shared = {1: _shared(_suffixes(docs, id_col, text_col)).checkpoint()}
+    rows = shared[1].select("id", "at", "row")
+    counts = F.col("late") & (F.col("words") >= MIN_WORDS)
+    gone = shared[1].where(counts).select("id", "at")
+    for size, (front, back) in PIECES.items():
+        further = shared[back].select("id", (F.col("at") - front).alias("at"), F.col("name").alias("name2"),
+                                      F.col("words").alias("words2"))
+        longer = shared[front].join(further, ["id", "at"]).select(
             "id", "at", F.xxhash64("name", "name2").alias("name"), (F.col("words") + F.col("words2")).alias("words"))
-        current = _shared(longer).checkpoint()
-        piece = F.explode(F.sequence(F.col("at"), F.col("at") + 2 * depth - 1)).alias("at")
-        gone = gone.union(current.where(F.col("late") & (F.col("words") >= MIN_WORDS)).select("id", piece))
+        shared[size] = _shared(longer).checkpoint()
+        piece = F.explode(F.sequence(F.col("at"), F.col("at") + size - 1)).alias("at")
+        gone = gone.union(shared[size].where(counts).select("id", piece))
     return rows.join(gone.distinct(), ["id", "at"]).select("id", "row").distinct()
 
 
@@ -90,13 +94,14 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     that repeat an id are one document whose lines do not count as copies of
     each other.
     """
-    gone = (repeated_lines(docs, id_col, text_col).groupBy(F.col("id").alias("cut_id"))
-            .agg(F.collect_list("row").alias("cut_rows")))
+    cut_id, cut_rows = free_name(docs, "cut_id"), free_name(docs, "cut_rows")
+    gone = (repeated_lines(docs, id_col, text_col).groupBy(F.col("id").alias(cut_id))
+            .agg(F.collect_list("row").alias(cut_rows)))
     strip = F.arrow_udf(_without_lines(), "string")
-    out = docs.join(gone, F.col(id_col) == F.col("cut_id"), "left").withColumn(text_col, strip(F.col(text_col), F.col("cut_rows")))
+    out = docs.join(gone, F.col(id_col) == F.col(cut_id), "left").withColumn(text_col, strip(F.col(text_col), F.col(cut_rows)))
     if removed_col:
-        out = out.withColumn(removed_col, F.coalesce(F.size("cut_rows"), F.lit(0)))
-    return out.drop("cut_id", "cut_rows")
+        out = out.withColumn(removed_col, F.coalesce(F.size(cut_rows), F.lit(0)))
+    return out.drop(cut_id, cut_rows)
 
 
 def line_deduplication(spark: SparkSession, root: str) -> DataFrame:

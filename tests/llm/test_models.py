@@ -116,7 +116,7 @@ def test_mix_reaches_its_targets(spark):
     assert ((by_source.taken - by_source.target).abs() <= 12).all() and (by_source.target <= 3 * by_source.source_size + 1e-9).all()
     assert plan.copies.between(0, 3).all()
     mixed = mixing.mix_documents(docs).toPandas()
-    assert mixed.mix_finish.is_monotonic_increasing and mixed.mix_finish.max() < 1.1
+    assert mixed.mix_time.is_monotonic_increasing and mixed.mix_time.max() < 1.1
     assert mixing.mixing_plan(docs.limit(0)).count() == 0
 
 

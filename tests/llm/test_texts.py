@@ -100,7 +100,7 @@ def test_one_text_of_each_group_stays(docs):
 def test_lines_match_brute_force(docs):
     lines = {k: [(i, x.strip(" ")) for i, x in enumerate((t or "").split("\n")) if x.strip(" ")] for k, t, *_ in corpus()}
     gone = {k: set() for k in lines}
-    for size in (1, 2, 4, 8):
+    for size in range(1, 13):
         seen = set()
         for k, own in lines.items():
             for a in range(len(own) - size + 1):
@@ -114,7 +114,7 @@ def test_lines_match_brute_force(docs):
         text = corpus()[row.doc_id][1]
         assert row.cut == len(gone[row.doc_id])
         assert row.text == (None if text is None else "\n".join(x for i, x in enumerate(text.split("\n")) if i not in gone[row.doc_id]))
-    assert gone[17] == {0} and not gone[19]
+    assert gone[17] == {0} and gone[19] == {1, 2, 3, 4, 5}
 
 
 def test_passages_are_found_with_their_places(docs):
