@@ -9,8 +9,10 @@ get markers and indentation, and the cells of a table line up in columns.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -38,15 +40,27 @@ SHIELDS = {"table", "td", "th", "button", "object"}
 HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
 #: Cells are padded to the widest of their column, but never beyond this width.
 COLUMN_WIDTH = 40
+#: The most columns and rows that browsers let a cell span.
+MOST_ACROSS, MOST_DOWN = 1000, 65534
 
 
 class Node:
-    """An element: its tag, its children (nodes and strings) and whether a reader sees it."""
+    """An element: its tag, its children (nodes and strings) and whether a reader sees it.
 
-    __slots__ = ("children", "start", "tag", "visible")
+    ``across`` and ``down`` are the columns and rows that a cell spans; ``lines`` holds a table once it is laid out.
+    """
 
-    def __init__(self, tag: str, visible: bool = True, start: int = 1):
+    __slots__ = ("across", "children", "down", "lines", "start", "tag", "visible")
+
+    def __init__(self, tag: str, visible: bool = True, start: int = 1, across: int = 1, down: int = 1):
         self.tag, self.visible, self.start, self.children = tag, visible, start, []
+        self.across, self.down, self.lines = across, down, None
+
+
+def _spanned(value: str | None, most: int, zero: int) -> int:
+    """How many columns or rows a cell's attribute asks for; ``zero`` is what 0 stands for."""
+    value = (value or "").strip()
+    return min(int(value) or zero, most) if re.fullmatch(r"[0-9]{1,9}", value) else 1
 
 
 class TreeBuilder(HTMLParser):
@@ -56,17 +70,25 @@ class TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Node("html")
         self.open = [self.root]
+        self.places: dict[str, list[int]] = {}
+        self.tables: list[Node] = []
+
+    def _innermost(self, tags: set[str]) -> int:
+        """Where in ``open`` the innermost element with one of these tags stands; 0 if there is none."""
+        return max((self.places[tag][-1] for tag in tags if self.places.get(tag)), default=0)
+
+    def _cut(self, place: int) -> None:
+        """Close the element at ``place`` and all inside it."""
+        for node in self.open[place:]:
+            self.places[node.tag].pop()
+        del self.open[place:]
 
     def _close(self, tags: set[str], shields: set[str]) -> None:
-        for k in range(len(self.open) - 1, 0, -1):
-            if self.open[k].tag in shields:
-                return
-            if self.open[k].tag in tags:
-                outer = k
-                while outer > 1 and self.open[outer - 1].tag in tags:
-                    outer -= 1
-                del self.open[outer:]
-                return
+        outer = self._innermost(tags)
+        if outer > self._innermost(shields):
+            while outer > 1 and self.open[outer - 1].tag in tags:
+                outer -= 1
+            self._cut(outer)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in HEAD:
@@ -79,26 +101,26 @@ class TreeBuilder(HTMLParser):
         hidden = tag in UNSEEN or "hidden" in given or HIDING.search(given.get("style") or "") \
             or tag == "input" and (given.get("type") or "").lower() == "hidden"
         first = given.get("start") or ""
-        node = Node(tag, not hidden, int(first) if re.fullmatch(r"-?\d{1,9}", first) else 1)
+        node = Node(tag, not hidden, int(first) if re.fullmatch(r"-?\d{1,9}", first) else 1,
+                    _spanned(given.get("colspan"), MOST_ACROSS, 1), _spanned(given.get("rowspan"), MOST_DOWN, MOST_DOWN))
         self.open[-1].children.append(node)
+        if tag == "table":
+            self.tables.append(node)
         if tag not in VOID:
+            self.places.setdefault(tag, []).append(len(self.open))
             self.open.append(node)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
-        shields = set() if tag in SHIELDS else SHIELDS
-        for k in range(len(self.open) - 1, 0, -1):
-            if self.open[k].tag == tag:
-                del self.open[k:]
-                return
-            if self.open[k].tag in shields:
-                return
+        place = self._innermost({tag})
+        if place > (0 if tag in SHIELDS else self._innermost(SHIELDS)):
+            self._cut(place)
 
     def handle_data(self, data: str) -> None:
         if self.open[-1].tag == "head" and data.strip():
-            self.open.pop()
+            self._cut(len(self.open) - 1)
         self.open[-1].children.append(data)
 
     def unknown_decl(self, data: str) -> None:
@@ -142,10 +164,51 @@ class Layout:
         self.lines.append((margin + text).rstrip())
 
 
+def _in_columns(rows: list[list[tuple[str, int, int]]]) -> list[list[tuple[int, int, str]]]:
+    """``(first column, end column, text)`` of cells ``(text, across, down)``, which make room for those that reach down from above."""
+    placed, above = [], []
+    for row in rows:
+        cells, reaching, column, k = [], [], 0, 0
+        for text, across, down in row:
+            while k < len(above) and above[k][0] <= column:
+                column = max(column, above[k][1])
+                k += 1
+            cells.append((column, column + across, text))
+            if down > 1 and reaching and reaching[-1][1:] == (column, down):
+                reaching[-1] = (reaching[-1][0], column + across, down)
+            elif down > 1:
+                reaching.append((column, column + across, down))
+            column += across
+        placed.append(cells)
+        above = sorted((a, b, left - 1) for a, b, left in above + reaching if left > 1)
+    return placed
+
+
+def _aligned(rows: list[list[tuple[int, int, str]]]) -> list[str]:
+    """Lines in which cells that begin in the same column stand below each other; rows without text vanish."""
+    begins = sorted({first for row in rows for first, _, _ in row})
+    spans = [[(bisect_left(begins, first), bisect_left(begins, end), text) for first, end, text in row] for row in rows]
+    widths = [0] * len(begins)
+    for row in spans:
+        for first, end, text in row:
+            if end == first + 1:
+                widths[first] = max(widths[first], min(len(text), COLUMN_WIDTH))
+    left = [0, *accumulate(w + 2 for w in widths)]
+    lines = []
+    for row in spans:
+        parts, at = [], 0
+        for first, end, text in row:
+            parts.append(" " * (left[first] - left[at]) + text.ljust(left[end] - left[first] - 2))
+            at = end
+        if any(text for _, _, text in row):
+            lines.append("  ".join(parts).rstrip())
+    return lines
+
+
 def _table_lines(table: Node) -> list[str]:
     """The rows of a table with their cells in columns, after what stands outside its cells, as in a browser."""
     rows, outside = [], Node("div")
-    stack: list[tuple[Node | str, list[str] | None]] = [(table, None)]
+    stack: list[tuple[Node | str, list[tuple[str, int, int]] | None]] = [(table, None)]
     while stack:
         node, row = stack.pop()
         if isinstance(node, str):
@@ -158,23 +221,16 @@ def _table_lines(table: Node) -> list[str]:
             rows.append([])
             stack.extend((child, rows[-1]) for child in reversed(node.children))
         elif node.tag in ("td", "th") and row is not None:
-            row.append(" ".join(render(node).split()))
+            row.append((" ".join(render(node).split()), node.across, node.down))
         elif node.tag in ("td", "th", "caption"):
-            rows.append([" ".join(render(node).split())])
+            rows.append([(" ".join(render(node).split()), 1, 1)])
         else:
             outside.children.append(node)
-    widths: list[int] = []
-    for row in rows:
-        for k, cell in enumerate(row):
-            if k == len(widths):
-                widths.append(0)
-            widths[k] = max(widths[k], min(len(cell), COLUMN_WIDTH))
-    return [line for line in render(outside).split("\n") if line] + [
-        "  ".join(c.ljust(w) for c, w in zip(row, widths, strict=False)).rstrip() for row in rows if any(row)]
+    return [line for line in render(outside).split("\n") if line] + _aligned(_in_columns(rows))
 
 
 def render(root: Node) -> str:
-    """The visible text under a node."""
+    """The visible text under a node whose inner tables are laid out."""
     out = Layout()
     stack: list[tuple] = [("in", root, False, 0)]
     while stack:
@@ -199,7 +255,7 @@ def render(root: Node) -> str:
             out.end_line()
             out.gap |= tag in SPACED and not (tag in ("ul", "ol") and out.indent)
             if tag == "table" and node is not root:
-                for line in _table_lines(node):
+                for line in node.lines:
                     out.line.append(line)
                     out.end_line(keep=True)
                 out.gap = True
@@ -229,6 +285,8 @@ def visible_text(html: str) -> str:
     builder = TreeBuilder()
     builder.feed(html)
     builder.close()
+    for table in reversed(builder.tables):  # inner tables first
+        table.lines = _table_lines(table)
     return render(builder.root)
 
 

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from marketlens.llm import decontamination, embedding_duplicates, licenses, mixing, page_text, toxicity
 
@@ -158,6 +161,29 @@ def test_licence_notices_and_phrases(spark):
     assert found[4].labels == found[6].labels == found[7].labels == ""
 
 
+@pytest.mark.parametrize(("notice", "label"), [
+    ("This work is in the public domain", "public-domain"), ("(c) 2021 Acme", "copyright"), ("CC0 1.0", "cc0-1.0"), ("WTFPL", "wtfpl"),
+    ("licensed under the AGPLv3", "agpl-3.0"), ("Creative Commons Attribution 4.0 International License", "cc-by"),
+    ("see https://www.apache.org/licenses/LICENSE-2.0.txt", "apache-2.0"), ("released under the\nMIT licence", "mit")])
+def test_each_notice_is_found_on_its_own(spark, notice, label):
+    rows = [(1, "accounts"), (2, notice), (3, notice + " and so on")]
+    found = licenses.scan_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [r.labels for r in sorted(found)] == ["", label, label]
+
+
+@settings(max_examples=400, deadline=None)
+@given(st.sampled_from(licenses.signature_rules()).flatmap(lambda r: st.tuples(st.just(r[0]), st.from_regex(r[2], fullmatch=True))))
+def test_every_match_of_a_rule_holds_its_keywords(rule_and_match):
+    lists, match = rule_and_match
+    assert all(any(word in match for word in keywords.split("|")) for keywords in lists)
+
+
+def test_notices_inside_surer_ones_are_suppressed():
+    rules = [(("a",), "long", re.compile("a b c"), 0.9), (("a",), "part", re.compile("b|d"), 0.5), (("z",), "other", re.compile("a"), 0.5)]
+    assert licenses.detections("d a b c b", rules, {"a"}) == [(0, 1, "part", 0.5), (2, 7, "long", 0.9), (8, 9, "part", 0.5)]
+    assert len(licenses.detections("a b c d " * 50000, rules, {"a"})) == 100000
+
+
 def test_page_layout():
     page = ("<head><title>t</title></head><p>One &amp; two<br>three<p>four<div style='display:NONE'>no</div><ul><li>a<li>b<ul><li>c</ul></ul>"
             "<ol start=3><li>x<li>y</ol><table><tr><th>Name<th>Age<tr><td>Alexander<td>4</table><script>no</script><pre>i\n  j</pre>end")
@@ -172,11 +198,26 @@ def test_page_layout():
     ("<table><tr><form><td>a</td><td>b</td></form></tr><tr><td>c<td>d</table>", "a  b\nc  d"),
     ("<table><form><tr><td>a<td>b<tr><td>c<td>d</form></table>", "a  b\nc  d"),
     ("<table>one <i>two</i><tr>three<td>a</td><td>b</td></tr></table>", "one twothree\na  b"),
+    ("<table><tr><td rowspan=2>ab<td>c<td>d<tr><td>e<td>f<tr><td>g<td>h</table>", "ab  c  d\n    e  f\ng   h"),
+    ("<table><tr><td colspan=2>wide cell<td>x<tr><td>a<td>b<td>c</table>", "wide cell  x\na  b  c"),
+    ("<table><tr><td colspan=2>ab<td>x<tr><td>one<td>two<td>c<tr><td rowspan=0>r<td>s<tr><td>t</table>", "ab        x\none  two  c\nr    s\n     t"),
 ])
 def test_text_outside_its_proper_place_is_kept(html, text):
     assert page_text.visible_text(html) == text
 
 
+@pytest.mark.parametrize(("html", "text"), [
+    ("<table><tr><td>a" * 5000, " ".join("a" * 5000)),
+    ("<div>" * 100000 + "deep" + "</b></div>" * 100000 + "<p>end", "deep\n\nend"),
+    ("<table>" + "<tr><td rowspan=9999>a" * 5000 + "</table>", None),
+])
+def test_deep_and_wide_pages_take_seconds(html, text):
+    begun = time.monotonic()
+    found = page_text.visible_text(html)
+    assert text is None or found == text
+    assert time.monotonic() - begun < 30
+
+
 def test_pages_of_any_kind(spark):
     deep = "<div>" * 5000 + "deep" + "</b>" * 10
     rows = [(1, None), (2, ""), (3, deep), (4, "<p hidden>x"), (5, "a < b <!-- c --> <![CDATA[d]]> &lt;e&gt;"), (None, "z")]
