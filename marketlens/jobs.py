@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators import (
+    accounts,
     audit,
     cleaning,
     clustering,
@@ -613,3 +614,28 @@ def forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
 def dispatch_open_orders(spark: SparkSession, root: str) -> DataFrame:
     """The three best available local workers for every order that still waits for one."""
     return ranking.dispatch_open_orders(_ds(spark, root, "orders", "members", "workers"))
+
+
+def client_reactivation(spark: SparkSession, root: str) -> DataFrame:
+    """Clients to contact: their last order is older than their segment's usual interval."""
+    return customers.client_reactivation(_ds(spark, root, "orders"))
+
+
+def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Share of the clients won in each month who order again in every later month."""
+    return customers.cohort_retention(_ds(spark, root, "orders"))
+
+
+def order_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Orders still open at the end of each day per service."""
+    return services.order_backlog(_ds(spark, root, "orders"))
+
+
+def review_words(spark: SparkSession, root: str) -> DataFrame:
+    """Mean stars of the reviews that hold each word."""
+    return services.review_words(_ds(spark, root, "reviews"))
+
+
+def merge_member_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """The person behind every member account."""
+    return accounts.merge_member_accounts(_ds(spark, root, "members"))

@@ -195,25 +195,29 @@ FROM service_orders WHERE {q.st()} = 'COMPLETED'
 """
 
 
-def repeat_interval(ds: Marketplace) -> DataFrame:
-    """Days between a client's consecutive orders, per client segment.
+def _order_gaps(ds: Marketplace) -> DataFrame:
+    """``(username, _days)`` between each client's consecutive orders.
 
     Exported copies of an order (same id and creation time) are one order.
     Gaps are taken inside each client's month and, from one row per month,
     between months, so an account with very many orders spreads over tasks.
     """
-    ds.require("orders")
     orders = (ds.orders.where(F.col("client_username").isNotNull())
               .select(clean("client_username").alias("username"), "id", "created_at").distinct()
               .withColumn("_month", month_of("created_at")))
     inside = Window.partitionBy("username", "_month").orderBy("created_at")
     months = orders.groupBy("username", "_month").agg(F.min("created_at").alias("_first"), F.max("created_at").alias("_last"))
     between = Window.partitionBy("username").orderBy("_month")
-    gaps = (orders.select("username", "created_at", F.lag("created_at").over(inside).alias("_before"))
+    return (orders.select("username", "created_at", F.lag("created_at").over(inside).alias("_before"))
             .union(months.select("username", "_first", F.lag("_last").over(between))).where(F.col("_before").isNotNull())
             .select("username", (hours_between("created_at", "_before") / 24).alias("_days")))
+
+
+def repeat_interval(ds: Marketplace) -> DataFrame:
+    """Days between a client's consecutive orders, per client segment; copies of an order count once."""
+    ds.require("orders")
     segments = client_segments(ds).select("username", "segment")
-    days = gaps.join(segments, "username").select("segment", "_days")
+    days = _order_gaps(ds).join(segments, "username").select("segment", "_days")
     clients = segments.groupBy("segment").agg(F.count(F.lit(1)).alias("clients"))
     means = days.groupBy(F.col("segment").alias("_s")).agg(F.count(F.lit(1)).alias("intervals"), F.avg("_days").alias("mean_days"))
     medians = exact_quantiles(days, "_days", {"median_days": 0.5}, by=["segment"]).select(F.col("segment").alias("_t"), "median_days")
@@ -230,3 +234,65 @@ SELECT segment, count(DISTINCT seg.username)::BIGINT AS clients, count(days)::BI
        quantile_cont(days, 0.5) AS median_days
 FROM seg LEFT JOIN g ON g.username = seg.username GROUP BY segment
 """
+
+
+def client_reactivation(ds: Marketplace) -> DataFrame:
+    """Clients whose last order is longer ago than their segment's median interval between orders.
+
+    Time is counted up to the newest order of the table.  ``phone`` is the
+    latest one the client gave.  Segments in which nobody ordered twice have
+    no usual interval, so their clients are not listed.
+    """
+    ds.require("orders")
+    segments = client_segments(ds).select("username", "segment")
+    days = _order_gaps(ds).join(segments, "username").select("segment", "_days")
+    usual = exact_quantiles(days, "_days", {"usual_days": 0.5}, by=["segment"]).select("segment", "usual_days")
+    newest = ds.orders.agg(F.max("created_at").alias("m")).scalar()
+    phone, age = clean("client_phone"), F.timestamp_diff("MICROSECOND", F.col("created_at"), F.lit("2000-01-01").cast("timestamp_ntz"))
+    clients = (ds.orders.where(F.col("client_username").isNotNull()).groupBy(clean("client_username").alias("username"))
+               .agg(F.max("created_at").alias("last_order"), F.min(F.when(phone != "", F.struct(age.alias("age"), phone.alias("phone")))).alias("_given")))
+    return (clients.join(segments, "username").join(F.broadcast(usual), "segment")      # one row per segment
+            .withColumn("days_since", hours_between(newest, "last_order") / 24).where("days_since > usual_days")
+            .select("username", F.col("_given.phone").alias("phone"), "segment", "last_order", "days_since", "usual_days"))
+
+
+CLIENT_REACTIVATION_SQL = f"""
+WITH usual AS (SELECT segment, median_days FROM ({REPEAT_INTERVAL_SQL})),
+seg AS (SELECT DISTINCT username, segment FROM ({CUSTOMER_SEGMENTATION_SQL})),
+o AS (SELECT {q.t('client_username')} AS username, created_at, {q.t('client_phone')} AS phone FROM service_orders),
+l AS (SELECT username, max(created_at) AS last_order,
+             date_diff('microsecond', max(created_at), (SELECT max(created_at) FROM o)) / 86400e6 AS days_since FROM o GROUP BY 1),
+p AS (SELECT username, phone FROM o WHERE phone <> ''
+      QUALIFY row_number() OVER (PARTITION BY username ORDER BY created_at DESC, phone) = 1)
+SELECT l.username, p.phone, segment, last_order, days_since, median_days AS usual_days
+FROM l JOIN seg USING (username) JOIN usual USING (segment) LEFT JOIN p ON p.username = l.username WHERE days_since > median_days
+"""
+
+
+def cohort_retention(ds: Marketplace) -> DataFrame:
+    """Share of the clients won in each month who order in that and every later month.
+
+    Months in which nobody ordered are absent; a cohort that stays away in
+    another month has a row with 0 active clients.
+    """
+    ds.require("orders")
+    active = (ds.orders.where(F.col("client_username").isNotNull())
+              .select(clean("client_username").alias("username"), month_of("created_at").alias("month")).distinct())
+    won = active.groupBy("username").agg(F.min("month").alias("cohort"), F.collect_set("month").alias("months"))
+    counts = won.select("cohort", F.explode("months").alias("month")).groupBy("cohort", "month").agg(F.count(F.lit(1)).alias("active"))
+    calendar = ds.orders.agg(F.collect_set(month_of("created_at")).alias("m")).scalar()       # one entry per calendar month
+    grid = (won.groupBy("cohort").agg(F.count(F.lit(1)).alias("clients"))
+            .select("cohort", "clients", F.explode(calendar).alias("month")).where("month >= cohort"))
+    later = F.months_between(F.to_date("month", "yyyy-MM"), F.to_date("cohort", "yyyy-MM")).cast("int")
+    return (grid.join(counts, ["cohort", "month"], "left").withColumn("active", F.coalesce("active", F.lit(0)))
+            .select("cohort", "month", later.alias("months_later"), "clients", "active", (F.col("active") / F.col("clients")).alias("share")))
+
+
+COHORT_RETENTION_SQL = f"""
+WITH a AS (SELECT DISTINCT {q.t('client_username')} AS username, date_trunc('month', created_at) AS month FROM service_orders),
+c AS (SELECT username, min(month) AS cohort FROM a GROUP BY 1), n AS (SELECT cohort, count(*) AS clients FROM c GROUP BY 1),
+k AS (SELECT cohort, month, count(*) AS active FROM a JOIN c USING (username) GROUP BY 1, 2)
+SELECT strftime(n.cohort, '%Y-%m') AS cohort, strftime(m.month, '%Y-%m') AS month, date_diff('month', n.cohort, m.month)::INT AS months_later,
+       clients::BIGINT AS clients, coalesce(active, 0)::BIGINT AS active, coalesce(active, 0)::DOUBLE / clients AS share
+FROM n JOIN (SELECT DISTINCT month FROM a) m ON m.month >= n.cohort LEFT JOIN k ON k.cohort = n.cohort AND k.month = m.month
+"""

@@ -7,7 +7,7 @@ Revenue is summed exactly as a decimal; rates round half to even.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions import clean, exact_sum, month_of, pct, round_half_even, safe_ratio, status_key
@@ -274,3 +274,61 @@ SELECT {q.t('order_category')} AS service, {q.month('created_at')} AS month, cou
        count(*) FILTER (WHERE {q.t('review')} <> '' AND upper({q.t('review')}) <> 'N/A')::DOUBLE / count(*) AS share
 FROM reviews WHERE order_category IS NOT NULL GROUP BY 1, 2
 """
+
+
+def order_backlog(ds: Marketplace) -> DataFrame:
+    """Orders of each service still open at the end of every day on which anything was ordered.
+
+    An order ends when it is completed or cancelled, whichever comes first.
+    One without either time is open while its status says so, and is left out
+    otherwise.  Openings and endings are summed per day first, so the running
+    total sees one row per service and day.
+    """
+    ds.require("orders")
+    ended = F.least("completed_at", "cancelled_at").cast("date")
+    waits = F.replace(status_key(), F.lit(" "), F.lit("_")).isin("PENDING", "IN_PROGRESS", "WAITING")
+    rows = ds.orders.select(clean("category").alias("service"), F.col("created_at").cast("date").alias("day"), ended.alias("_end"),
+                            F.coalesce(waits, F.lit(False)).alias("_waits"))
+    counted = rows.where("service IS NOT NULL AND (_end > day OR _end IS NULL AND _waits)")
+    moves = (counted.select("service", "day", F.lit(1).alias("_n"))
+             .union(counted.where("_end IS NOT NULL").select("service", "_end", F.lit(-1))))
+    calendar = rows.agg(F.collect_set("day").alias("d")).scalar()                             # one entry per calendar day
+    shown = (rows.where("service IS NOT NULL").select("service").distinct()
+             .select("service", F.explode(calendar).alias("day"), F.lit(0).alias("_n"), F.lit(True).alias("_shown")))
+    days = (moves.withColumn("_shown", F.lit(False)).union(shown).groupBy("service", "day")
+            .agg(F.sum("_n").alias("_n"), F.bool_or("_shown").alias("_shown")))
+    running = F.sum("_n").over(Window.partitionBy("service").orderBy("day"))
+    return days.withColumn("open_orders", running).where("_shown").select("service", "day", "open_orders")
+
+
+ORDER_BACKLOG_SQL = f"""
+WITH o AS (SELECT {q.t('category')} AS service, created_at::DATE AS day, least(completed_at, cancelled_at)::DATE AS ended,
+                  replace({q.st()}, ' ', '_') IN ('PENDING', 'IN_PROGRESS', 'WAITING') AS waits FROM service_orders)
+SELECT s.service, d.day, count(o.day)::BIGINT AS open_orders
+FROM (SELECT DISTINCT service FROM o WHERE service IS NOT NULL) s CROSS JOIN (SELECT DISTINCT day FROM o) d
+LEFT JOIN o ON o.service = s.service AND o.day <= d.day AND (o.ended > d.day OR o.ended IS NULL AND o.waits)
+GROUP BY 1, 2
+"""
+
+
+def review_words(ds: Marketplace) -> DataFrame:
+    """How many reviews hold each word, and their mean stars.
+
+    Words are lower-cased pieces between white space without the punctuation
+    around them; a review counts once for a word, however often it has it.
+    """
+    ds.require("reviews")
+    text = clean("review")
+    pieces = F.transform(F.split(F.lower(text), "[ \\t\\n\\r\\f\\x0b]+"), lambda w: F.regexp_replace(w, r"^\p{P}+|\p{P}+$", ""))
+    return (ds.reviews.where(F.col("stars").isNotNull() & (text != "") & (F.upper(text) != "N/A"))
+            .select("stars", F.explode(F.array_distinct(pieces)).alias("word")).where("word <> ''")
+            .groupBy("word").agg(F.count(F.lit(1)).alias("reviews"), (F.sum("stars") / F.count(F.lit(1))).alias("mean_stars")))
+
+
+REVIEW_WORDS_SQL = f"""
+SELECT word, count(*)::BIGINT AS reviews, avg(stars)::DOUBLE AS mean_stars
+FROM (SELECT stars, unnest(list_distinct(list_transform(string_split_regex(lower({q.t('review')}), '[ \\t\\n\\r\\f\\v]+'),
+                           lambda w: regexp_replace(w, '^\\pP+|\\pP+$', '', 'g')))) AS word
+      FROM reviews WHERE stars IS NOT NULL AND {q.t('review')} <> '' AND upper({q.t('review')}) <> 'N/A')
+WHERE word <> '' GROUP BY 1
+"""

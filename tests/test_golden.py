@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from marketlens.operators import (
+    accounts,
     customers,
     filters,
     forecast,
@@ -141,3 +142,45 @@ def test_global_risk_rules_fire_and_stay_silent(ds):
     assert len(rating) == 1 and rating[0].metric == 1.0
     assert recommendations.rec_cancellation_risk(ds).count() == 0
     assert recommendations.rec_rating_risk(ds).count() == 0
+
+
+def test_cohort_retention(ds):
+    got = {(r.cohort, r.month): (r.months_later, r.clients, r.active, r.share) for r in customers.cohort_retention(ds).collect()}
+    assert got == {("2024-01", "2024-01"): (0, 1, 1, 1.0), ("2024-01", "2024-02"): (1, 1, 1, 1.0), ("2024-01", "2024-04"): (3, 1, 1, 1.0),
+                   ("2024-02", "2024-02"): (0, 1, 1, 1.0), ("2024-02", "2024-04"): (2, 1, 1, 1.0), ("2024-04", "2024-04"): (0, 2, 2, 1.0)}
+
+
+def test_order_backlog(ds):
+    from pyspark.sql import functions as F
+    orders = ds.orders.withColumn("cancelled_at", F.when(F.col("id") == 6, F.lit("2024-04-10").cast("timestamp_ntz")))
+    got = {(r.service, str(r.day)): r.open_orders for r in services.order_backlog(ds.replace(orders=orders)).collect()}
+    assert len(got) == 2 * 7 and {k: n for k, n in got.items() if n} == {
+        ("plumbing", "2024-04-02"): 1, ("plumbing", "2024-04-03"): 1, ("plumbing", "2024-04-30"): 2, ("electrical", "2024-04-03"): 1}
+
+
+def test_review_words(spark, ds):
+    # Made-up reviews.
+    rows = [(5, "Great, great work!"), (2, "(work) n/a"), (1, " N/a "), (None, "great"), (4, "... \U0001f600"), (3, None)]
+    reviews = spark.createDataFrame(rows, "stars bigint, review string")
+    got = {r.word: (r.reviews, r.mean_stars) for r in services.review_words(ds.replace(reviews=reviews)).collect()}
+    assert got == {"great": (1, 5.0), "work": (2, 3.5), "n/a": (1, 2.0), "\U0001f600": (1, 4.0)}
+
+
+def test_accounts_of_one_person(spark, ds):
+    # Made-up accounts: a chain over phone, e-mail and username; a phone that equals a username; missing values.
+    rows = [(4, "d", "050", "x@y"), (3, " d", "060", None), (2, "b", "060 ", "NA"), (9, "i", "070", "X@Y "), (5, "070", "N/A", "na"),
+            (6, "f", "", "null"), (6, "g", None, None), (7, "g", "nan", "z")]
+    members = spark.createDataFrame(rows, "id bigint, username string, phone string, email string")
+    got = {r.member_id: (r.person_id, r.accounts) for r in accounts.merge_member_accounts(ds.replace(members=members)).collect()}
+    assert got == {2: (2, 4), 3: (2, 4), 4: (2, 4), 9: (2, 4), 5: (5, 1), 6: (6, 2), 7: (6, 2)}
+
+
+def test_clients_to_contact(spark, ds):
+    from pyspark.sql import functions as F
+    orders = ds.orders.withColumn("client_phone", F.when(F.col("id") == 1, " 0123 ").when(F.col("id") == 3, " "))
+    got = customers.client_reactivation(ds.replace(orders=orders)).collect()
+    # c1 (VIP) waited 28 and 56 days between orders, 42 in the median, and ordered 29 days before the end; c2 (Loyal) 28 days.
+    assert got == []
+    later = orders.union(orders.where("id = 7").withColumn("created_at", F.lit("2024-06-01").cast("timestamp_ntz")).withColumn("id", F.lit(8)))
+    got = {r.username: r for r in customers.client_reactivation(ds.replace(orders=later)).collect()}
+    assert got["c1"].phone == "0123" and got["c1"].days_since == pytest.approx(60 + 14 / 24) and "c3" not in got
