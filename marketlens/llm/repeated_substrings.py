@@ -14,7 +14,8 @@ they share.  The suffixes are never held together:
   where runs with one sample differ are their single windows compared.
 
 Runs that tie within one batch of documents are settled there, so a passage
-that very many documents share costs one record per batch.
+that very many documents share costs one record per batch.  Texts, runs and
+windows are shuffled compressed; together they take less room than the texts.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.arrays import BASE, BLOCK, byte_codes, mix, text_blocks
-from marketlens.llm.packing import by_home, by_key, joined, pack, prime_from, unpack
+from marketlens.llm.packing import by_home, by_key, joined, pack, prime_from, text_packer, unpack, unpack_texts
 from marketlens.session import ensure_checkpoint_dir
 
 LENGTH = 50
@@ -89,7 +90,7 @@ def _runs(windows: _Windows, data: np.ndarray, offsets: np.ndarray, ids: np.ndar
     at = np.flatnonzero(fresh)
     lengths = np.diff(np.append(at, total))
     owner = np.searchsorted(first + counts, at, side="right")
-    return [least[at], windows.named(starts[at], lengths + LENGTH - 1) >> np.uint64(8), ids[owner],
+    return [least[at], windows.named(starts[at], lengths + LENGTH - 1) >> np.uint64(16), ids[owner],
             (starts[at] - offsets[owner]).astype(np.int32), lengths.astype(np.int32)]
 
 
@@ -184,10 +185,9 @@ def _bucket_sorter(homes: int):
 
 
 def _texts(table: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Blocks of ids, bytes and offsets of a group of documents."""
-    ids = table.column("id").to_numpy()
-    for first, end, data, offsets in text_blocks(table.column("text")):
-        yield ids[first:end], data, offsets
+    """Ids, bytes and offsets of a group of documents, one packed part at a time."""
+    for records, data in zip(table.column("records"), table.column("data"), strict=True):
+        yield unpack_texts(records.as_py(), data.as_py())
 
 
 def _spans_of(ids: np.ndarray, spans: list[np.ndarray]) -> tuple[np.ndarray, ...]:
@@ -307,7 +307,7 @@ def remove_repeated_substrings(docs: DataFrame, id_col: str = "doc_id", text_col
     home_schema = "home long, spans binary, loose binary"
     settled = (runs.repartition(parts, "bucket").sortWithinPartitions("bucket")
                .mapInArrow(_bucket_sorter(homes), home_schema).checkpoint())
-    texts = known.select(F.pmod("id", F.lit(homes)).alias("home"), "id", "text").groupBy("home")
+    texts = known.mapInArrow(text_packer(homes), "home long, records binary, data binary").groupBy("home")
     windows = texts.cogroup(settled.groupBy("home")).applyInArrow(_window_maker(parts), "bucket int, windows binary")
     single = (windows.repartition(parts, "bucket").sortWithinPartitions("bucket")
               .mapInArrow(_window_sorter(homes), home_schema))

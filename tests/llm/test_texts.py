@@ -6,9 +6,11 @@ import hashlib
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from marketlens.llm import fuzzy_passages, near_duplicates, repeated_lines, repeated_substrings
+from marketlens.llm import fuzzy_passages, near_duplicates, packing, repeated_lines, repeated_substrings
 
 SCHEMA = "doc_id long, text string, id string, name string, b int"
 
@@ -37,6 +39,25 @@ def docs(spark):
     return spark.createDataFrame(corpus(), SCHEMA)
 
 
+def test_packed_columns_and_texts_are_small_and_come_back():
+    steady = np.repeat(np.arange(500, dtype=np.int64) * 1_000_003, 20)
+    columns = [steady, np.arange(10_000, dtype=np.int32) - 7, steady.astype(np.uint64) << np.uint64(30), np.array([-(1 << 63), (1 << 63) - 1] * 5000)]
+    packed = packing.pack(columns)
+    assert len(packed) < 10_000
+    for before, after in zip(columns, packing.unpack(packed, [c.dtype.type for c in columns]), strict=True):
+        assert before.dtype == after.dtype and (before == after).all()
+    texts = {k: " ".join(invented(k % 3, 200)) for k in range(50)} | {-3: "", 99: "é"}
+    batch = pa.RecordBatch.from_pydict({"id": list(texts), "text": list(texts.values())})
+    found, size = {}, 0
+    for part in packing.text_packer(7)(iter([batch])):
+        for home, records, data in zip(*(c.to_pylist() for c in part.columns), strict=True):
+            ids, raw, offsets = packing.unpack_texts(records, data)
+            assert all(k % 7 == home for k in ids.tolist())
+            found |= {k: raw[a:b].tobytes().decode() for k, a, b in zip(ids.tolist(), offsets[:-1], offsets[1:], strict=True)}
+            size += len(records) + len(data)
+    assert found == texts and size < sum(map(len, texts.values())) / 2
+
+
 def test_substrings_match_brute_force(docs):
     found = {r.id: r for r in repeated_substrings.remove_repeated_substrings(docs).collect()}
     seen: set[bytes] = set()
