@@ -1,7 +1,8 @@
 """Integrity checks of the marketplace tables: repeated keys, links that lead nowhere, impossible times.
 
-The bad keys of a check are found first, from distinct keys.  Each table is then
-read in full only once, to pick out the rows that hold a bad key.
+The bad keys of a check are found first, from distinct keys, and saved.  Each
+table is then read in full only once, to pick out the rows that hold a bad key.
+Up to ``SENT_KEYS`` bad keys go to the rows, so that whole rows stay where they are.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql.types import StringType
 
 from marketlens.functions import clean
 from marketlens.functions import sql as q
+from marketlens.session import ensure_checkpoint_dir
 from marketlens.sources.tables import TABLE_FILES, Marketplace
 
 # The column that names each row of a table.
@@ -23,6 +25,8 @@ LINKS = [("unknown_client", "orders", "client_username", "members", "username"),
          ("unknown_member", "workers", "user_id", "members", "id"),
          ("unknown_order", "reviews", "order_id", "orders", "id")]
 REPEATED, EARLY = "repeated_key", "completed_too_early"
+#: Bad keys of one check that are sent to every task; with more, the table's rows are shuffled by key.
+SENT_KEYS = 2_000_000
 
 
 def _values(table: DataFrame, column: str) -> DataFrame:
@@ -47,6 +51,7 @@ def failing_rows(ds: Marketplace) -> DataFrame:
     Text is compared trimmed with its case kept, and a NULL never fails.
     """
     ds.require(*KEYS, "categories")
+    ensure_checkpoint_dir(ds.orders.sparkSession)
     parts = []
     for table in KEYS:
         rows = getattr(ds, table)
@@ -54,7 +59,8 @@ def failing_rows(ds: Marketplace) -> DataFrame:
         for check, (column, bad) in _bad_values(ds, table).items():
             value: Column = F.col(f"row.{column}")
             value = clean(value) if isinstance(rows.schema[column].dataType, StringType) else value
-            marked = marked.join(bad.withColumnRenamed("value", check), value == F.col(check), "left")
+            bad = bad.withColumnRenamed("value", check).checkpoint()
+            marked = marked.join(F.broadcast(bad) if bad.count() <= SENT_KEYS else bad, value == F.col(check), "left")
             failed.append(F.when(F.col(check).isNotNull(), F.lit(check)))
         if table == "orders":
             failed.append(F.when(F.col("row.completed_at") < F.col("row.created_at"), F.lit(EARLY)))

@@ -38,3 +38,13 @@ def test_each_fault_is_counted_and_set_aside(spark):
 def test_audit_matches_sql(spark, folder, request):
     root = request.getfixturevalue(folder)
     check_against_sql(jobs.audit_marketplace_tables(spark, root), root, audit.AUDIT_TABLES_SQL)
+
+
+def test_whole_rows_are_not_shuffled(spark, sf001):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")        # as if the bad keys were many
+    try:
+        plan = audit.failing_rows(jobs._ds(spark, sf001))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "hashpartitioning" not in plan
