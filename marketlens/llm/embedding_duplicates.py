@@ -8,8 +8,10 @@ inside one group, so links are then counted group by group with exact cosines,
 which also counts pairs that never shared a cell.
 
 Equal vectors collapse to one row with a weight first.  Crowded cells are walked
-in overlapping windows along another projection, and large groups are compared
-block against block, so no task holds a whole group and no list of pairs exists.
+in overlapping windows along another projection.  What the windows leave apart in
+such a cell is then compared with all of the cell.  Crowded cells and large groups
+are compared block against block, so no task holds a whole one and no list of
+pairs exists.
 """
 
 from __future__ import annotations
@@ -160,6 +162,57 @@ def _cell_walker(kind: type):
     return walk
 
 
+def _block_linker(kind: type):
+    """Links between the ``asks`` rows and the other rows of each group of rows that share a key."""
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def one(rows: list[dict]) -> pa.RecordBatch:
+            asks, ids = np.array([r["asks"] for r in rows]), np.array([r["id"] for r in rows])
+            vectors = _unit([r["vector"] for r in rows], kind)
+            near = vectors[asks] @ vectors[~asks].T >= SIMILAR
+            group = np.array([r["component"] for r in rows])
+            near &= group[asks][:, None] != group[~asks][None, :]
+            # One link joins an asking row to each group that it meets.
+            a, b = np.nonzero(near)
+            _, first = np.unique(np.stack([a, group[~asks][b]]), axis=1, return_index=True)
+            return pa.RecordBatch.from_arrays([pa.array(ids[asks][a[first]], pa.int64()), pa.array(ids[~asks][b[first]], pa.int64())],
+                                              names=["a", "b"])
+
+        key, held = None, []
+        for batch in batches:
+            for row in batch.to_pylist():
+                if key != (row["cell"], row["block"], row["part"]) and held:
+                    yield one(held)
+                    held = []
+                key = (row["cell"], row["block"], row["part"])
+                held.append(row)
+        if held:
+            yield one(held)
+
+    return link
+
+
+def _crowded_links(cells: DataFrame, groups: DataFrame, kind: type, parts: int) -> DataFrame:
+    """The links in cells of more than ``WINDOW`` rows that join different groups, from all pairs that can hold one.
+
+    The rows of a cell's largest group are linked already, so only the others ask, and they ask all rows of the cell.
+    """
+    crowded = cells.groupBy("cell").count().where(F.col("count") > WINDOW).select("cell")
+    members = (cells.join(crowded, "cell").join(groups.withColumnRenamed("node", "id"), "id", "left")
+               .select("cell", "id", "vector", F.coalesce("component", "id").alias("component")).checkpoint())
+    sizes = members.groupBy("cell", "component").agg(F.count("*").alias("n"))
+    largest = (sizes.groupBy("cell").agg(F.max(F.struct("n", "component")).alias("top"), F.sum("n").alias("n"))
+               .where("n > top.n").select("cell", F.col("top.component").alias("largest"), F.ceil(F.col("n") / BLOCK_ROWS).alias("blocks"),
+                                          F.ceil((F.col("n") - F.col("top.n")) / BLOCK_ROWS).alias("askers")))
+    rows = members.join(largest, "cell")
+    block, part = (F.pmod(F.xxhash64("id", F.lit(k)), F.col(n)) for k, n in enumerate(("blocks", "askers")))
+    columns = ["cell", "block", "part", "asks", "id", "component", "vector"]
+    asked = rows.withColumn("block", block).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("askers") - 1))).withColumn("asks", F.lit(False))
+    asking = (rows.where("component <> largest").withColumn("part", part)
+              .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumn("asks", F.lit(True)))
+    return (asked.select(columns).union(asking.select(columns)).repartition(parts, "cell", "block", "part")
+            .sortWithinPartitions("cell", "block", "part").mapInArrow(_block_linker(kind), "a long, b long").distinct())
+
+
 def _link_counter(kind: type):
     """Weighted links between the two blocks of each group of rows that share a key."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -211,8 +264,12 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
     cells = firsts.mapInArrow(_cell_maker(kind), "cell long, along double, id long, vector binary")
     ordered = (cells.repartitionByRange(parts, "cell", "along", "id")
                .sortWithinPartitions("cell", "along", "id").select("cell", "id", "vector"))
-    links = ordered.mapInArrow(_cell_walker(kind), "a long, b long").distinct()
-    groups = connected_components(links).withColumnRenamed("node", "first_id")
+    links = ordered.mapInArrow(_cell_walker(kind), "a long, b long").distinct().checkpoint()
+    groups = connected_components(links)
+    rest = _crowded_links(cells, groups, kind, parts).checkpoint()
+    if not rest.isEmpty():
+        groups = connected_components(links.union(rest))
+    groups = groups.withColumnRenamed("node", "first_id")
     grouped = classes.join(groups, "first_id").checkpoint()
     blocks = grouped.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
     own = F.pmod(F.xxhash64("first_id"), F.col("blocks"))

@@ -224,3 +224,17 @@ def test_pages_of_any_kind(spark):
     found = {r.id: r.text for r in page_text.extract_text(spark.createDataFrame(rows, "page_id long, html string")).collect()}
     assert (found[1], found[2], found[3], found[4], found[None]) == (None, "", "deep", "", "z")
     assert re.match(r"a < b.*<e>$", found[5])
+
+
+def test_crowded_cells_lose_no_links(spark, monkeypatch):
+    monkeypatch.setattr(embedding_duplicates, "SCALE", 0.02)             # all vectors share one cell
+    monkeypatch.setattr(embedding_duplicates, "TABLES", 1)
+    monkeypatch.setattr(embedding_duplicates, "NEIGHBOURS", 0)
+    monkeypatch.setattr(embedding_duplicates, "WINDOW", 4)
+    monkeypatch.setattr(embedding_duplicates, "BLOCK_ROWS", 50)
+    size = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "5")  # no cell arrives whole
+    try:
+        test_embedding_groups_match_brute_force(spark)
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
