@@ -16,6 +16,7 @@ successful attempt are listed.  :func:`read_token_files` reads documents back.
 
 from __future__ import annotations
 
+import functools
 import json
 import os
 import uuid
@@ -78,40 +79,52 @@ class TextEncoder:
     special tokens are ordinary text.
     """
 
-    SIMPLE = r"^ ?[!-~\p{L}]+$"
-    JOINED = 4096   # simple pieces that are encoded as lines of one text
+    SIMPLE = r"^[ \n]?[!-~\p{L}]+$"
+    JOINED = 4096   # simple pieces that are encoded as one text
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"   # a task has one core
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         parts = json.loads(definition)
         splitter = parts.get("pre_tokenizer") or {}
-        self.line_end = self._encode(["\n"])[0]
-        self.in_pieces = (splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and len(self.line_end) == 1
+        model = parts["model"]
+        self.in_pieces = (splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
                           and not splitter.get("add_prefix_space") and not parts.get("normalizer")
-                          and all(t["special"] for t in parts.get("added_tokens") or []))
+                          and all(t["special"] for t in parts.get("added_tokens") or [])
+                          and model.get("type") == "BPE" and set(ByteLevel.alphabet()) <= model["vocab"].keys()
+                          and not model.get("continuing_subword_prefix") and not model.get("end_of_word_suffix"))
+        if self.in_pieces:   # every letter of the vocabulary stands for one byte
+            self.sizes = np.zeros(max(model["vocab"].values()) + 1, np.int64)
+            self.sizes[list(model["vocab"].values())] = [len(token) for token in model["vocab"]]
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _encode_pieces(self, different: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids, and the first place and the number of those of each piece."""
+        """All ids, and the first place and the number of those of each piece.
+
+        A simple piece that begins with white space starts anew after any other one;
+        the rest of them are put after a line end.  The bytes that each id stands for tell where a piece ends.
+        """
         simple = pc.match_substring_regex(different, self.SIMPLE).to_numpy(zero_copy_only=False)
-        pieces = different.to_pylist()
         order = np.concatenate([np.flatnonzero(simple), np.flatnonzero(~simple)])
         n = int(simple.sum())
-        lines = ["\n".join(pieces[i] for i in order[k:min(k + self.JOINED, n)]) + "\n" for k in range(0, n, self.JOINED)]
-        ids = np.concatenate([np.zeros(0, np.uint32), *self._encode(lines)])
-        ends = np.flatnonzero(ids == self.line_end[0])
-        others = self._encode([pieces[i] for i in order[n:]])
-        counts = np.zeros(len(pieces), np.int64)
-        counts[order[:n]] = np.diff(ends, prepend=-1) - 1
+        plain = different.filter(pa.array(simple))
+        broken = pc.invert(pc.match_substring_regex(plain, r"^[ \n]"))
+        text = pc.binary_join_element_wise(pc.if_else(broken, "\n", "").cast(pa.large_string()), plain, pa.scalar("", pa.large_string()))
+        ends = np.cumsum(pc.binary_length(text).to_numpy(zero_copy_only=False))
+        texts = ["".join(text.slice(k, self.JOINED).to_pylist()) for k in range(0, n, self.JOINED)]
+        ids = np.concatenate([np.zeros(0, np.uint32), *self._encode(texts)])
+        closed = np.searchsorted(np.cumsum(self.sizes[ids]), ends) + 1
+        others = self._encode(different.filter(pa.array(~simple)).to_pylist())
+        begins, counts = np.zeros((2, len(different)), np.int64)
+        begins[order[:n]] = np.append(0, closed)[:n] + broken.to_numpy(zero_copy_only=False)
+        counts[order[:n]] = closed - begins[order[:n]]
         counts[order[n:]] = [len(o) for o in others]
-        begins = np.zeros(len(pieces), np.int64)
-        begins[order[:n]] = ends - counts[order[:n]]
         begins[order[n:]] = len(ids) + np.cumsum(counts[order[n:]]) - counts[order[n:]]
         return np.concatenate([ids, *others]), np.stack([begins, counts])
 
@@ -130,6 +143,12 @@ class TextEncoder:
         return ids[take], ends[np.searchsorted(starts, offsets)]
 
 
+@functools.lru_cache(maxsize=1)
+def text_encoder(definition: str) -> TextEncoder:
+    """The encoder of a tokenizer, which the tasks of a worker process share."""
+    return TextEncoder(definition)
+
+
 # Ids to levels and back --------------------------------------------------------------
 
 def levels_of(ids: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -223,7 +242,7 @@ FILES_SCHEMA = "part int, piece int, name string, n_docs long, n_tokens long"
 def _writer(folder: str, definition: str, end_id: int):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, base = fs.FileSystem.from_uri(folder)
-        encode = TextEncoder(definition)
+        encode = text_encoder(definition)
         part, piece, size = TaskContext.get().partitionId(), 0, 0
         held: list[tuple[pa.Array, np.ndarray, np.ndarray]] = []
 

@@ -99,6 +99,22 @@ def whole_text_ids(tokenizer: str, text: str | None) -> list[int]:
     return whole.encode(text or "", add_special_tokens=False).ids
 
 
+def test_simple_pieces_are_encoded_together_without_separators(tokenizer, monkeypatch):
+    with open(tokenizer, encoding="utf-8") as source:
+        encode = token_files.TextEncoder(source.read())
+    sent = []
+    monkeypatch.setattr(encode, "_encode", lambda texts, inner=encode._encode: sent.extend(texts) or inner(texts))
+    # Made-up texts whose pieces begin with a space, a line end, a letter or a sign.
+    texts = ["One two, three's (four)\nFive été <P> 12 3.5", "", "two\n\nOne  two\t\u00a0x\r\nFive", "(four) naïve\u2028two 'll 🔧 -x"]
+    data = "".join(texts).encode()
+    offsets = np.cumsum([0, *[len(t.encode()) for t in texts]])
+    ids, bounds = encode(np.frombuffer(data, np.uint8), offsets)
+    assert [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:])] == [whole_text_ids(tokenizer, t) for t in texts]
+    sent.clear()
+    encode(np.frombuffer(b"one two three\nfour", np.uint8), np.array([0, 18]))
+    assert sent == ["\none two three\nfour"]
+
+
 def test_token_files_hold_whole_encodings(spark, docs, tokenizer, tmp_path, monkeypatch):
     monkeypatch.setattr(token_files, "FILE_TOKENS", 500)
     monkeypatch.setattr(token_files, "ENCODE_BYTES", 1000)
