@@ -13,7 +13,7 @@ newlines need ``multiline=True``, which reads each file in one task.
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,15 +67,19 @@ def normalize_headers(df: DataFrame) -> DataFrame:
     return df.toDF(*[header_name(c) for c in df.columns])
 
 
+def _called(function: Callable[[Column], Column], name: str) -> Column:
+    """``function`` of a column, kept as a function: written out per column, wide tables get code too long to be compiled."""
+    return F.transform(F.array(F.col(f"`{name}`")), function)[0].alias(name)
+
+
 def clean_cells(df: DataFrame) -> DataFrame:
     """Every text column trimmed, with missing-value markers turned into NULL."""
-    return df.select(*[cell_text(F.col(f"`{c}`")).alias(c) for c in df.columns])
+    return df.select(*[_called(cell_text, c) for c in df.columns])
 
 
 def type_columns(df: DataFrame, types: Mapping[str, str] = COLUMN_TYPES) -> DataFrame:
     """Type the known columns by name; unknown columns stay text."""
-    return df.select(*[_PARSERS[types[c]](F.col(f"`{c}`")).alias(c) if c in types else F.col(f"`{c}`")
-                       for c in df.columns])
+    return df.select(*[_called(_PARSERS[types[c]], c) if c in types else F.col(f"`{c}`") for c in df.columns])
 
 
 def drop_unnamed_columns(df: DataFrame) -> DataFrame:

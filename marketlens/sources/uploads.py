@@ -88,15 +88,20 @@ def normalize_header(name: Column) -> Column:
 
 
 def cell_text(cell: Column) -> Column:
-    """Trimmed cell text, NULL for a missing-value marker."""
+    """Trimmed cell text, NULL for a missing-value marker.
+
+    Most cells begin and end with a visible character and are longer than any
+    marker, which costs less to see than trimming and comparing them.
+    """
+    visible = (F.ascii(cell) > 32) & (F.ascii(F.substring(cell, -1, 1)) > 32)
     text = clean(cell)
-    return F.when(~F.lower(text).isin(MISSING_MARKERS), text)
+    return (F.when(visible & (F.octet_length(cell) > max(map(len, MISSING_MARKERS))), cell)
+            .when(~F.lower(text).isin(MISSING_MARKERS), text))
 
 
 def parse_integer(text: Column) -> Column:
     """Integer text, or an integer-valued decimal such as '123.0'; otherwise NULL."""
-    whole = F.regexp_extract(text, r"^([+-]?\d+)(\.0*)?$", 1)
-    return F.when(text.rlike(r"^[+-]?\d+(\.0*)?$"), whole.try_cast("bigint"))
+    return F.regexp_extract(text, r"^([+-]?\d+)(\.0*)?$", 1).try_cast("bigint")   # '' without a match, which is no number
 
 
 def parse_decimal(text: Column) -> Column:

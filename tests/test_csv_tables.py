@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 import tempfile
 
 from marketlens.operators import services
-from marketlens.sources.csv_tables import convert_csv_tables, load_csv_dataset, read_csv_table
+from marketlens.sources.csv_tables import clean_cells, convert_csv_tables, load_csv_dataset, read_csv_table
 
 
 def _write(folder: str, name: str, text: str) -> str:
@@ -73,3 +74,15 @@ def test_exported_tables_come_back_unchanged(spark):
     assert {tuple(r) for r in report.collect()} == {
         ("members", "id", "bigint", 3, 2, 1), ("members", "name", "string", 3, 3, 3), ("members", "phone", "string", 3, 1, 1),
         ("members", "is_active", "boolean", 3, 2, 2), ("members", "date_joined", "timestamp_ntz", 3, 2, 2)}
+
+
+def test_cleaning_cells_of_wide_tables_is_compiled(spark, capsys):
+    # Made-up cells with white space, markers and other control characters at their ends.
+    cells = {"a b": "a b", " \tx\r\n": "x", "سباكة ": "سباكة", "\x0bNull\x0c": None, "NaN": None, "n/a": None, "nan?": "nan?", "N/A N/A": "N/A N/A",
+             "": None, "  ": None, "\x01abcdef": "\x01abcdef", "\u00a0abcdef\u00a0": "\u00a0abcdef\u00a0", "abcdef\n": "abcdef", "🔧": "🔧"}
+    wide = spark.createDataFrame([tuple(cells)] * 2, ", ".join(f"c{i} string" for i in range(len(cells))))
+    cleaned = clean_cells(wide)
+    assert [tuple(r) for r in cleaned.collect()] == [tuple(cells.values())] * 2
+    clean_cells(spark.range(9).selectExpr(*[f"string(id + {i}) AS c{i}" for i in range(40)])).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000   # bytes; the JVM only interprets longer methods
